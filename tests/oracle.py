@@ -1,0 +1,58 @@
+"""Runs reference SQL in DuckDB over the Parquet tables and compares it with a Spark result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("articles", "excluded_editors", "article_uploads", "run_requests")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, places=6):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        r = round(v, places)
+        return 0.0 if r == 0 else r
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_sql(data_dir, sql):
+    con = duck(data_dir)
+    rel = con.sql(sql)
+    return rel.columns, sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+
+
+def assert_same(df, data_dir, sql, rel_tol=1e-9):
+    cols, expected = rows_of_sql(data_dir, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    got = rows_of_spark(df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    assert not mismatches, mismatches[:5]
