@@ -65,7 +65,9 @@ def exclude_listed_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.exclude_editors(df, tables.excluded_editors(spark, data_dir))
 
 
-EXCLUDE_LISTED_EDITORS_SQL = f"""WITH {R.EXCLUDED}, c AS (
+EXCLUDE_LISTED_EDITORS_SQL = f"""WITH excl AS (
+  SELECT DISTINCT {R.strip('name')} AS xname FROM excluded_editors WHERE {R.strip('name')} <> ''
+), c AS (
   SELECT * REPLACE ({R.fold('editor')} AS editor, {R.fold('author')} AS author) FROM articles
 )
 SELECT * FROM c WHERE editor IS NULL OR editor NOT IN (SELECT xname FROM excl)"""

@@ -60,68 +60,65 @@ COMPLETE = " AND ".join(present(c) for c in REQUIRED)
 VALID = " AND ".join(f"{c}_num IS NOT NULL" for c in METRICS)
 M = DEFAULT.min_articles
 
-# Raw rows with their row-level stage results (complete, folded names, parsed metrics).
-FLAGGED = f"""flagged AS (
+def clean_ctes(by: tuple = (), source: str = "articles") -> str:
+    """CTEs ``flagged2``, ``excl``, ``gate``, ``staged`` and ``clean`` over ``source``, per run key ``by``."""
+    k = "".join(f"{c}, " for c in by)
+    on = "".join(f" AND f.{c} = g.{c}" for c in by)
+    return f"""flagged AS (
   SELECT *, editor AS raw_editor, {COMPLETE} AS complete,
     {fold('editor')} AS editor_f, {fold('author')} AS author_f,
     {', '.join(f"{number(c)} AS {c}_num" for c in METRICS)},
     {date('published_at')} AS published_ts
-  FROM articles
-), flagged2 AS (SELECT *, {VALID} AS valid FROM flagged)"""
-
-# Distinct stripped, non-blank exclusion entries.
-EXCLUDED = f"""excl AS (
+  FROM {source}
+), flagged2 AS (SELECT *, {VALID} AS valid FROM flagged),
+excl AS (
   SELECT DISTINCT {strip('name')} AS xname FROM excluded_editors WHERE {strip('name')} <> ''
-)"""
-
-# Per folded editor: complete rows and whether stages 3 and 4 keep it.
-GATE = f"""gate AS (
-  SELECT editor_f, count(*) AS n_complete, count(*) FILTER (WHERE valid) AS n_valid,
+), gate AS (
+  SELECT {k}editor_f, count(*) AS n_complete, count(*) FILTER (WHERE valid) AS n_valid,
     count(*) >= {M} AS enough, editor_f IN (SELECT xname FROM excl) AS excluded
-  FROM flagged2 WHERE complete GROUP BY editor_f
-)"""
-
-# Every raw row with the first stage that removes it (NULL for clean rows).
-STAGED = f"""staged AS (
+  FROM flagged2 WHERE complete GROUP BY ALL
+), staged AS (
   SELECT f.*, CASE WHEN NOT f.complete THEN 1 WHEN NOT g.enough THEN 3
     WHEN g.excluded THEN 4 WHEN NOT f.valid THEN 5 END AS stage
-  FROM flagged2 f LEFT JOIN gate g ON f.editor_f = g.editor_f
-)"""
-
-# Clean article rows.
-CLEAN = f"""clean AS (
-  SELECT article_id, export_id, exported_at, editor_f AS editor, author_f AS author,
+  FROM flagged2 f LEFT JOIN gate g ON f.editor_f = g.editor_f{on}
+), clean AS (
+  SELECT {"".join(f"{c}, " for c in by if c not in ("article_id", "export_id"))}article_id, export_id,
+    exported_at, editor_f AS editor, author_f AS author,
     signups_num AS signups, pageviews_num AS pageviews, scroll_num AS scroll,
     rfv_num AS rfv, ads_per_page_num AS ads_per_page, published_ts AS published_at, topic, entity
   FROM staged WHERE stage IS NULL
 )"""
 
-CLEAN_CTES = ",\n".join([FLAGGED, EXCLUDED, GATE, STAGED, CLEAN])
 
-# Per-editor features of the clean rows.
-FEATURES = f"""agg AS (
-  SELECT editor, count(*) AS n_articles, sum(signups) AS signups, sum(pageviews) AS pageviews,
+def feature_ctes(by: tuple = (), source: str = "articles") -> str:
+    """``clean_ctes`` plus ``agg``, ``tc``, ``ent``, ``metrics`` and ``features`` per run key ``by``."""
+    k = "".join(f"{c}, " for c in by)
+    ka = "".join(f"a.{c}, " for c in by)
+    on = "".join(f" AND a.{c} = e.{c}" for c in by)
+    mm_on = " AND ".join(f"m.{c} = mm.{c}" for c in by) or "TRUE"
+    return clean_ctes(by, source) + f""", agg AS (
+  SELECT {k}editor, count(*) AS n_articles, sum(signups) AS signups, sum(pageviews) AS pageviews,
     avg(scroll) AS scroll, avg(rfv) AS rfv, avg(ads_per_page) AS ads_per_page,
     avg(signups) AS s_mean, stddev_samp(signups) AS s_std,
     count(*) FILTER (WHERE editor = author) AS own
-  FROM clean GROUP BY editor
+  FROM clean GROUP BY ALL
 ), tc AS (
-  SELECT editor, topic, count(*) AS c FROM clean GROUP BY editor, topic
+  SELECT {k}editor, topic, count(*) AS c FROM clean GROUP BY ALL
 ), ent AS (
-  SELECT editor, CASE WHEN count(*) <= 1 THEN 0.0
+  SELECT {k}editor, CASE WHEN count(*) <= 1 THEN 0.0
     ELSE log2(sum(c)) - sum(c * log2(c)) / sum(c) END AS topic_diversity
-  FROM tc GROUP BY editor
+  FROM tc GROUP BY ALL
 ), metrics AS (
-  SELECT a.editor, n_articles, signups, pageviews, scroll, rfv, ads_per_page,
+  SELECT {ka}a.editor, n_articles, signups, pageviews, scroll, rfv, ads_per_page,
     CASE WHEN pageviews > 0 THEN signups / pageviews * 1000.0 ELSE 0.0 END AS efficiency,
     CASE WHEN s_mean <= 0 THEN 0.0 WHEN s_std IS NULL THEN NULL
       WHEN 1.0 - s_std / s_mean > 0 THEN 1.0 - s_std / s_mean ELSE 0.0 END AS consistency,
     own / n_articles AS originality, e.topic_diversity
-  FROM agg a JOIN ent e ON a.editor = e.editor
+  FROM agg a JOIN ent e ON a.editor = e.editor{on}
 ), mm AS (
-  SELECT min(signups) a1, max(signups) b1, min(pageviews) a2, max(pageviews) b2,
+  SELECT {k}min(signups) a1, max(signups) b1, min(pageviews) a2, max(pageviews) b2,
     min(scroll) a3, max(scroll) b3, min(rfv) a4, max(rfv) b4, min(efficiency) a5, max(efficiency) b5
-  FROM metrics
+  FROM metrics GROUP BY ALL
 ), normed AS (
   SELECT m.*,
     CASE WHEN b1 = a1 THEN 0.0 ELSE (signups - a1) / (b1 - a1) END AS signups_norm,
@@ -129,11 +126,13 @@ FEATURES = f"""agg AS (
     CASE WHEN b3 = a3 THEN 0.0 ELSE (scroll - a3) / (b3 - a3) END AS scroll_norm,
     CASE WHEN b4 = a4 THEN 0.0 ELSE (rfv - a4) / (b4 - a4) END AS rfv_norm,
     CASE WHEN b5 = a5 THEN 0.0 ELSE (efficiency - a5) / (b5 - a5) END AS efficiency_norm
-  FROM metrics m CROSS JOIN mm
+  FROM metrics m JOIN mm ON {mm_on}
 ), features AS (
   SELECT *, 100.0 * (0.35 * signups_norm + 0.25 * pageviews_norm + 0.2 * scroll_norm
     + 0.15 * rfv_norm + 0.05 * efficiency_norm) AS score
   FROM normed
 )"""
 
-FEATURE_CTES = CLEAN_CTES + ",\n" + FEATURES
+
+CLEAN_CTES = clean_ctes()
+FEATURE_CTES = feature_ctes()

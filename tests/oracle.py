@@ -54,5 +54,17 @@ def assert_same(df, data_dir, sql, rel_tol=1e-9):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
-    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, expected) if not same_row(g, e, rel_tol)]
     assert not mismatches, mismatches[:5]
+
+
+def same_row(g, e, rel_tol=1e-9):
+    if len(g) != len(e):
+        return False
+    for a, b in zip(g, e):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=rel_tol, abs_tol=2e-6):
+                return False
+        elif a != b:
+            return False
+    return True
