@@ -24,7 +24,7 @@ from byline.config import DEFAULT, METRICS, REQUIRED, Settings
 from byline.functions.dates import parse_publish_date
 from byline.functions.numbers import parse_number
 from byline.functions.text import fold_name, is_present, strip_edges
-from byline.operators.util import bounded_broadcast, group
+from byline.operators.util import group
 
 
 def complete_flag(tokens=DEFAULT.null_tokens) -> F.Column:
@@ -62,7 +62,7 @@ def exclusion_names(excluded: DataFrame, name_col: str = "name") -> DataFrame:
 
 def exclude_editors(df: DataFrame, excluded: DataFrame) -> DataFrame:
     """Stage 4: drops rows whose editor equals an exclusion entry; null editors stay."""
-    names = bounded_broadcast(exclusion_names(excluded))
+    names = exclusion_names(excluded)
     return df.join(names, df["editor"] == names["_excluded_name"], "left_anti")
 
 
@@ -119,7 +119,7 @@ def editor_gate(
     large share of the rows costs no more than any other.
     """
     keys = list(keys)
-    names = bounded_broadcast(exclusion_names(excluded))
+    names = exclusion_names(excluded)
     counts = group(flagged.where("_complete"), keys, "editor").agg(
         F.count(F.lit(1)).alias("_n_complete"),
         F.count_if("_valid").alias("_n_valid"),

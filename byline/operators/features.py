@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from byline.config import DEFAULT, METRICS, Settings
 from byline.operators.cleaning import exclusion_names, flagged_rows
-from byline.operators.util import attach, bounded_broadcast, group
+from byline.operators.util import attach, group
 
 TOTALS_COLUMNS = ("editor", "n_articles", "signups", "pageviews", "scroll", "rfv", "ads_per_page")
 
@@ -46,18 +46,23 @@ def consistency(mean: F.Column, std: F.Column) -> F.Column:
 
 def _editor_rows(flagged: DataFrame, excluded: DataFrame) -> DataFrame:
     """Complete rows of editors not on the exclusion list (stages 1, 2 and 4)."""
-    names = bounded_broadcast(exclusion_names(excluded))
+    names = exclusion_names(excluded)
     rows = flagged.where("_complete")
     return rows.join(names, rows["editor"] == names["_excluded_name"], "left_anti")
 
 
-def editor_aggregates(
+def editor_topic_stats(
     flagged: DataFrame,
     excluded: DataFrame,
     keys: Sequence[str] = (),
-    settings: Settings = DEFAULT,
+    column: str = "topic",
 ) -> DataFrame:
-    """One row per clean editor (and run) with totals, means and the per-article statistics."""
+    """Partial statistics per (run, editor, value of ``column``) from one scan of the rows.
+
+    Holds the complete-row count (for the minimum-rows rule) and, over rows with valid
+    metrics, the count, metric sums, own-authored count and the signups mean and sum
+    of squared deviations. Null values of ``column`` form their own group.
+    """
     keys = list(keys)
     rows = _editor_rows(flagged, excluded)
     valid = F.col("_valid")
@@ -65,21 +70,82 @@ def editor_aggregates(
     def clean(c: str) -> F.Column:
         return F.when(valid, F.col(c))
 
-    agg = group(rows, keys, "editor").agg(
+    stats = group(rows, keys, "editor", column).agg(
         F.count(F.lit(1)).alias("_n_complete"),
         F.count_if(valid).alias("n_articles"),
         F.sum(clean("signups")).alias("signups"),
         F.sum(clean("pageviews")).alias("pageviews"),
-        F.avg(clean("scroll")).alias("scroll"),
-        F.avg(clean("rfv")).alias("rfv"),
-        F.avg(clean("ads_per_page")).alias("ads_per_page"),
-        F.avg(clean("signups")).alias("_signups_mean"),
-        F.stddev_samp(clean("signups")).alias("_signups_std"),
+        F.sum(clean("scroll")).alias("_scroll_sum"),
+        F.sum(clean("rfv")).alias("_rfv_sum"),
+        F.sum(clean("ads_per_page")).alias("_ads_sum"),
+        F.avg(clean("signups")).alias("_s_mean"),
+        F.var_pop(clean("signups")).alias("_s_var"),
         F.count_if(valid & (F.col("editor") == F.col("author"))).alias("_own"),
     )
-    return agg.where(
+    return stats.withColumn("_s_m2", F.col("_s_var") * F.col("n_articles")).drop("_s_var")
+
+
+def editor_aggregates(
+    flagged: DataFrame,
+    excluded: DataFrame,
+    keys: Sequence[str] = (),
+    settings: Settings = DEFAULT,
+    stats: DataFrame | None = None,
+) -> DataFrame:
+    """One row per clean editor (and run) with totals, means, signups statistics and topic entropy.
+
+    Rolls the per-topic partial statistics (written once as a checkpoint) up to editors. The signups variance is
+    combined exactly from the per-topic groups (sum of within-group squared
+    deviations plus the between-group term), so no large sums of squares cancel.
+    """
+    keys = list(keys)
+    if stats is None:
+        # The per-(editor, topic) table feeds several branches below; checkpointing it
+        # to the shared folder means the article rows are scanned exactly once.
+        stats = editor_topic_stats(flagged, excluded, keys).checkpoint()
+    by_editor = keys + ["editor"]
+    n = F.col("n_articles").cast("double")
+    first = group(stats, keys, "editor").agg(
+        F.sum("_n_complete").alias("_n_complete"),
+        F.sum("n_articles").alias("n_articles"),
+        F.sum("signups").alias("signups"),
+        F.sum("pageviews").alias("pageviews"),
+        F.sum("_scroll_sum").alias("_scroll_sum"),
+        F.sum("_rfv_sum").alias("_rfv_sum"),
+        F.sum("_ads_sum").alias("_ads_sum"),
+        F.sum("_own").alias("_own"),
+        F.sum(F.when(n > 0, n * F.log2(n))).alias("_nlogn"),
+        F.count_if(n > 0).alias("_categories"),
+    )
+    first = first.where(
         (F.col("_n_complete") >= settings.min_articles) & (F.col("n_articles") > 0)
-    ).drop("_n_complete")
+    )
+    mean = F.col("signups") / F.col("n_articles")
+    first = first.withColumn("_signups_mean", mean)
+    parts = stats.where(F.col("n_articles") > 0).select(*by_editor, "n_articles", "_s_mean", "_s_m2")
+    parts = parts.withColumnsRenamed({"n_articles": "_n_t"})
+    joined = parts.join(first.select(*by_editor, "_signups_mean"), by_editor)
+    dev = F.col("_s_mean") - F.col("_signups_mean")
+    m2 = group(joined, keys, "editor").agg(
+        F.sum(F.col("_s_m2") + F.col("_n_t") * dev * dev).alias("_m2")
+    )
+    out = first.join(m2, by_editor)
+    total = F.col("n_articles").cast("double")
+    entropy = F.log2(total) - F.col("_nlogn") / total
+    std = F.when(F.col("n_articles") > 1, F.sqrt(F.col("_m2") / (total - 1)))
+    return out.select(
+        *by_editor,
+        F.col("n_articles").cast("long").alias("n_articles"),
+        "signups",
+        "pageviews",
+        (F.col("_scroll_sum") / total).alias("scroll"),
+        (F.col("_rfv_sum") / total).alias("rfv"),
+        (F.col("_ads_sum") / total).alias("ads_per_page"),
+        "_signups_mean",
+        std.alias("_signups_std"),
+        "_own",
+        F.when(F.col("_categories") <= 1, F.lit(0.0)).otherwise(entropy).alias("topic_diversity"),
+    )
 
 
 def topic_counts(
@@ -94,16 +160,14 @@ def topic_counts(
     Values are compared exactly as stored. Only editors that pass the cleaning are kept.
     """
     keys = list(keys)
-    rows = _editor_rows(flagged, excluded)
-    gate = group(rows, keys, "editor").agg(
-        F.count(F.lit(1)).alias("_n_complete"), F.count_if("_valid").alias("_n_valid")
+    stats = editor_topic_stats(flagged, excluded, keys, column)
+    gate = group(stats, keys, "editor").agg(
+        F.sum("_n_complete").alias("_n_complete"), F.sum("n_articles").alias("_n_valid")
     )
     gate = gate.where(
         (F.col("_n_complete") >= settings.min_articles) & (F.col("_n_valid") > 0)
     ).select(*keys, "editor")
-    counts = group(rows.where("_valid"), keys, "editor", column).agg(
-        F.count(F.lit(1)).alias("n_articles")
-    )
+    counts = stats.where(F.col("n_articles") > 0).select(*keys, "editor", column, "n_articles")
     return counts.join(gate, keys + ["editor"], "left_semi")
 
 
@@ -129,17 +193,17 @@ def editor_totals(aggregates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return aggregates.select(*keys, *TOTALS_COLUMNS)
 
 
-def editor_metrics(aggregates: DataFrame, entropy: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def editor_metrics(aggregates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Totals plus efficiency, consistency, originality and topic diversity."""
     keys = list(keys)
-    out = aggregates.select(
+    return aggregates.select(
         *keys,
         *TOTALS_COLUMNS,
         efficiency(F.col("signups"), F.col("pageviews")).alias("efficiency"),
         consistency(F.col("_signups_mean"), F.col("_signups_std")).alias("consistency"),
         (F.col("_own") / F.col("n_articles")).alias("originality"),
+        "topic_diversity",
     )
-    return out.join(entropy, keys + ["editor"], "inner")
 
 
 def minmax_normalize(
@@ -196,8 +260,7 @@ def editor_features(
     keys = list(keys)
     flagged = flagged if flagged is not None else flagged_rows(articles, settings)
     aggregates = editor_aggregates(flagged, excluded, keys, settings)
-    entropy = topic_entropy(topic_counts(flagged, excluded, keys, settings), keys)
-    metrics = editor_metrics(aggregates, entropy, keys)
+    metrics = editor_metrics(aggregates, keys)
     scored = editor_scores(metrics, keys, settings)
     return scored.select(*keys, *FEATURE_COLUMNS)
 

@@ -69,7 +69,7 @@ ORIGINALITY_INDEX_SQL = f"WITH {R.FEATURE_CTES} SELECT editor, originality FROM
 def topic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean editor: Shannon entropy in bits of the topics of their articles."""
     flagged, excluded = _inputs(spark, data_dir)
-    return feat.topic_entropy(feat.topic_counts(flagged, excluded))
+    return feat.editor_aggregates(flagged, excluded).select("editor", "topic_diversity")
 
 
 TOPIC_DIVERSITY_SQL = f"WITH {R.FEATURE_CTES} SELECT editor, topic_diversity FROM ent"
