@@ -248,7 +248,8 @@ def kmeans_restarts(
     points holding each run's ``k``. Runs whose point count is not above ``k`` are
     skipped. Returns ``(assignments, runs)``: assignments of the kept restart for each
     (run keys, ``k``) with ``cluster`` and ``dist``; and one row per (run keys, ``k``)
-    with its ``inertia`` and the number of non-empty clusters.
+    with its ``inertia`` and the number of non-empty clusters. The ``k`` column is
+    present only for a list of cluster counts.
     """
     keys = list(keys)
     dims = len(features)
@@ -290,10 +291,10 @@ def kmeans_restarts(
         F.col("_b._nonempty").cast("int").alias("clusters"),
     ).checkpoint()
     kept = assigned.join(best.select(*keys, "_k", "_restart"), keys + ["_k", "_restart"], "left_semi")
-    out = kept.select(
-        *keys, F.col("_k").alias("k"), id_col, F.col("cluster").cast("int"), F.sqrt("_d2").alias("dist")
-    )
-    return out, best.select(*keys, F.col("_k").alias("k"), "inertia", "clusters")
+    # With a per-run k column the runs are already identified by their keys.
+    kcols = [] if isinstance(ks, str) else [F.col("_k").alias("k")]
+    out = kept.select(*keys, *kcols, id_col, F.col("cluster").cast("int"), F.sqrt("_d2").alias("dist"))
+    return out, best.select(*keys, *kcols, "inertia", "clusters")
 
 
 def inertia(assigned: DataFrame, points: DataFrame, features: Sequence[str], keys: Sequence[str] = (),

@@ -106,9 +106,11 @@ def segment(
     if deterministic:
         assigned = kmeans.kmeans_deterministic(points, cols, keys, k=k, steps=settings.deterministic_steps)
     else:
-        ks = k if isinstance(k, str) else [k]
-        assigned, _ = kmeans.kmeans_restarts(points, cols, keys, ks, settings)
-        assigned = assigned.drop("k")
+        if isinstance(k, str):
+            assigned, _ = kmeans.kmeans_restarts(points, cols, keys, k, settings)
+        else:
+            assigned, _ = kmeans.kmeans_restarts(points, cols, keys, [k], settings)
+            assigned = assigned.drop("k")
     assigned = assigned.checkpoint()
     scored = assigned.join(features.select(*keys, "editor", "score"), keys + ["editor"])
     labels = segment_labels(scored, keys, settings.segment_names)

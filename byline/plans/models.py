@@ -293,3 +293,18 @@ def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     points, assigned = _deterministic(spark, data_dir)
     out = sil.sampled_silhouette(assigned.join(points, "editor"), scaled_columns())
     return out.select(F.col("clusters").alias("k"), "silhouette")
+
+
+def segment_editors_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible segmentation of every monthly export on its own (one job keyed by export)."""
+    keys = ["export_id"]
+    features = feat.editor_features(
+        tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir), keys=keys
+    )
+    points = scaled_points(features, keys)
+    assigned = kmeans.kmeans_deterministic(points, scaled_columns(), keys, k=DEFAULT.k).checkpoint()
+    scored = assigned.join(points.select(*keys, "editor", "score"), keys + ["editor"])
+    labels = seg.segment_labels(scored, keys)
+    out = scored.join(labels.select(*keys, "cluster", "segment"), keys + ["cluster"], "left")
+    return out.select("export_id", "editor", "score", "cluster", "segment")
+
