@@ -240,11 +240,11 @@ SEGMENT_PROFILE_SQL = f"""WITH {_SEG_CTE},
 pm AS (SELECT segment, avg(scroll) AS scroll, avg(rfv) AS rfv, avg(efficiency) AS efficiency,
   avg(originality) AS originality, avg(topic_diversity) AS topic_diversity
   FROM segd WHERE segment IS NOT NULL GROUP BY segment),
-mm AS (SELECT {', '.join(f'min({c}) AS lo_{c}, max({c}) AS hi_{c}' for c in seg.PROFILE_METRICS)} FROM pm)
+pmm AS (SELECT {', '.join(f'min({c}) AS lo_{c}, max({c}) AS hi_{c}' for c in seg.PROFILE_METRICS)} FROM pm)
 SELECT segment, {', '.join(
     f'CASE WHEN hi_{c} = lo_{c} THEN 0.0 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) * 100.0 END AS {c}'
     for c in seg.PROFILE_METRICS)}
-FROM pm CROSS JOIN mm"""
+FROM pm CROSS JOIN pmm"""
 
 def top_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best editors by score with their segment from the best-of-ten segmentation."""
