@@ -38,9 +38,13 @@ def _exact_distances(q: np.ndarray, r: np.ndarray) -> np.ndarray:
 
 
 def silhouette_values(
-    xq: np.ndarray, lq: np.ndarray, xr: np.ndarray, lr: np.ndarray, self_in_reference: bool = True
+    xq: np.ndarray, lq: np.ndarray, xr: np.ndarray, lr: np.ndarray, self_in_reference=True
 ) -> np.ndarray:
-    """Silhouette of each query point against the reference points (cluster ids 0..k-1)."""
+    """Silhouette of each query point against the reference points (cluster ids 0..k-1).
+
+    ``self_in_reference`` says, for all points or per point, whether the query point is
+    itself one of the reference points (its zero self-distance is then not counted).
+    """
     k = int(max(lq.max(initial=-1), lr.max(initial=-1))) + 1
     counts = np.bincount(lr, minlength=k).astype(float)
     sums = np.zeros((len(xq), k))
@@ -51,7 +55,7 @@ def silhouette_values(
     for start in range(0, len(xq), step):
         d = _exact_distances(xq[start:start + step], xr)
         sums[start:start + step] = d @ onehot
-    own_n = counts[lq] - (1.0 if self_in_reference else 0.0)
+    own_n = counts[lq] - np.asarray(self_in_reference, dtype=float)
     own_sum = sums[np.arange(len(xq)), lq]
     with np.errstate(divide="ignore", invalid="ignore"):
         a = np.where(own_n > 0, own_sum / np.maximum(own_n, 1.0), 0.0)
@@ -98,9 +102,14 @@ def silhouette(
 
 
 def _against_reference(
-    pts: DataFrame, reference: DataFrame, keys: Sequence[str], dims: int, self_in_reference: bool
+    pts: DataFrame, reference: DataFrame, keys: Sequence[str], dims: int, self_in_reference: bool,
+    id_col: str | None = None,
 ) -> DataFrame:
-    """Scores every point of ``pts`` against the broadcast ``reference`` points of its run."""
+    """Scores every point of ``pts`` against the broadcast ``reference`` points of its run.
+
+    With ``self_in_reference`` every point is one of the reference points; otherwise,
+    given ``id_col``, points found among the reference ids are treated as such.
+    """
     keys = list(keys)
     spark = pts.sparkSession
     ref = reference.toPandas()
@@ -108,8 +117,9 @@ def _against_reference(
     tables = {}
     for run, part in (ref.groupby(keys, sort=False) if keys else [((), ref)]):
         run = run if isinstance(run, tuple) else (run,)
+        ids = frozenset(part[id_col].tolist()) if id_col else frozenset()
         tables[tuple(run)] = (
-            part[fcols].to_numpy(dtype=float), part["cluster"].to_numpy(dtype=np.int64)
+            part[fcols].to_numpy(dtype=float), part["cluster"].to_numpy(dtype=np.int64), ids
         )
     shared = spark.sparkContext.broadcast(tables)
 
@@ -120,10 +130,16 @@ def _against_reference(
             groups = pdf.groupby(keys, sort=False).indices if keys else {(): np.arange(len(pdf))}
             for run, idx in groups.items():
                 run = run if isinstance(run, tuple) else (run,)
-                xr, lr = ref_tables[tuple(run)]
+                xr, lr, ids = ref_tables[tuple(run)]
                 xq = pdf[fcols].to_numpy(dtype=float)[idx]
                 lq = pdf["cluster"].to_numpy(dtype=np.int64)[idx]
-                out[idx] = silhouette_values(xq, lq, xr, lr, self_in_reference)
+                if self_in_reference:
+                    member = True
+                elif id_col:
+                    member = np.array([v in ids for v in pdf[id_col].to_numpy()[idx]], dtype=bool)
+                else:
+                    member = False
+                out[idx] = silhouette_values(xq, lq, xr, lr, member)
             yield pd.DataFrame({**{c: pdf[c] for c in keys}, "cluster": pdf["cluster"], "_s": out})
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pts.schema.fields if f.name in keys])
@@ -154,5 +170,5 @@ def sampled_silhouette(
     ranked = pts.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*keys, "cluster").orderBy(h, F.col(id_col)))
     )
-    sample = ranked.where(F.col("_r") <= per_cluster).drop("_r", id_col)
-    return _against_reference(pts.drop(id_col), sample, keys, len(features), self_in_reference=False)
+    sample = ranked.where(F.col("_r") <= per_cluster).drop("_r")
+    return _against_reference(pts, sample, keys, len(features), self_in_reference=False, id_col=id_col)
