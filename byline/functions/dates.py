@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# YYYY-MM-DD, optionally followed by a space or 'T' and HH:MM:SS, optionally ending in Z.
-DATE_PATTERN = (
-    r"^[\t\n\x{0B}\f\r ]*([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?Z?[\t\n\x{0B}\f\r ]*$"
-)
+from byline.functions.numbers import ASCII_SPACE
+
+# YYYY-MM-DD, optionally followed by a space or 'T' and HH:MM:SS, optionally ending in Z
+# (matched after edge spaces are removed).
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?Z?$"
 
 
 def parse_publish_date(c: str | Column) -> Column:
     """The text as a timestamp without zone, or null when it is not an existing ISO date-time.
 
     A trailing 'Z' is dropped without shifting the time. Impossible dates such as
-    2024-02-30 or year 0000, and any other layout, give null.
+    2024-02-30 or year 0000, and any other layout, give null. One pattern match
+    checks the layout; the fields are then fixed-position substrings.
     """
     c = F.col(c) if isinstance(c, str) else c
-    part = [F.regexp_extract(c, DATE_PATTERN, i) for i in range(1, 7)]
-    year, month, day = (p.try_cast("int") for p in part[:3])
-    has_time = part[3] != F.lit("")
-    hour = F.when(has_time, part[3].try_cast("int")).otherwise(0)
-    minute = F.when(has_time, part[4].try_cast("int")).otherwise(0)
-    second = F.when(has_time, part[5].try_cast("int")).otherwise(0)
+    t = F.btrim(c, F.lit(ASCII_SPACE))
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    has_time = F.length(t) >= 19
+    year, month, day = part(1, 4), part(6, 2), part(9, 2)
+    hour = F.when(has_time, part(12, 2)).otherwise(0)
+    minute = F.when(has_time, part(15, 2)).otherwise(0)
+    second = F.when(has_time, part(18, 2)).otherwise(0)
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    ok = c.rlike(DATE_PATTERN) & (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
+    ok = t.rlike(DATE_PATTERN) & (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, ts)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 # decimal commas, suffixes, hexadecimal and underscores do not match.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ASCII white space removed from both ends before matching.
-EDGE_ASCII_SPACE = r"^[\t\n\x{0B}\f\r ]+|[\t\n\x{0B}\f\r ]+$"
+ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
 def parse_number(c: str | Column) -> Column:
     """The value as a double, or null unless it is a finite decimal number."""
     c = F.col(c) if isinstance(c, str) else c
-    text = F.regexp_replace(c, EDGE_ASCII_SPACE, "")
+    text = F.btrim(c, F.lit(ASCII_SPACE))
     v = text.try_cast("double")
     return F.when(text.rlike(NUMBER_PATTERN) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 

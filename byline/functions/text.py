@@ -9,11 +9,11 @@ from byline.config import NULL_TOKENS
 
 # Unicode White_Space code points plus the ASCII separators U+001C to U+001F,
 # which Python-style stripping also treats as white space.
-EDGE_SPACE_CLASS = (
-    r"[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}"
-    r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+EDGE_SPACE_CODES = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-EDGE_SPACE = f"^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$"
+EDGE_SPACE_CHARS = "".join(chr(c) for c in EDGE_SPACE_CODES)
 
 
 def _col(c: str | Column) -> Column:
@@ -34,7 +34,7 @@ def is_present(c: str | Column, tokens=NULL_TOKENS) -> Column:
 
 def strip_edges(c: str | Column) -> Column:
     """Removes leading and trailing white space (Unicode aware); inner spaces stay."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def fold_name(c: str | Column, tokens=NULL_TOKENS) -> Column:
