@@ -96,7 +96,8 @@ def run_pipeline(
     settings: Settings = DEFAULT,
 ) -> PipelineResult:
     """Cleans, scores and segments editors; writes the reports when ``out_dir`` is given."""
-    flagged = flagged_rows(as_text(articles), settings)
+    articles = as_text(articles)
+    flagged = flagged_rows(articles, settings)
     features = feat.editor_features(articles, excluded, settings=settings, flagged=flagged).checkpoint()
     result = segment(features, k=k, settings=settings)
     editors = result.editors.checkpoint()
