@@ -1,10 +1,14 @@
 """Outlier-resistant scaling of the editor features: winsorizing and robust scaling.
 
 Quantiles are linearly interpolated between order statistics (position
-``p * (n - 1)``), which is what Spark's exact ``percentile`` computes. The exact
-aggregate keeps each run's distinct values in one task; for editor tables too
-large for that, the ``approx_*`` operators use ``percentile_approx`` with a
-rank-error guarantee instead.
+``p * (n - 1)``). Spark's exact ``percentile`` aggregate computes that but keeps
+every distinct value of a run in one task, so it is used only while the largest
+run is below ``ONE_TASK_LIMIT`` values. Larger runs use a distributed exact
+selection: ``percentile_approx`` (rank error at most ``n / accuracy``) brackets
+each wanted order statistic, the values below the bracket are counted, and only
+the values inside it (about ``6 n / accuracy`` per quantile, grouped by value)
+are sorted to pick the exact ones. The ``approx_*`` operators return
+``percentile_approx`` results directly.
 """
 
 from __future__ import annotations
@@ -17,6 +21,11 @@ from pyspark.sql import functions as F
 from byline.config import DEFAULT, Settings
 from byline.operators.util import attach, group
 
+# Largest run (values per column) whose exact quantiles are computed in one task.
+ONE_TASK_LIMIT = 2_000_000
+# Rank accuracy of the bracketing pass of the distributed exact selection.
+BRACKET_ACCURACY = 10_000
+
 
 def quantiles(
     df: DataFrame,
@@ -32,6 +41,10 @@ def quantiles(
     ``n / accuracy``).
     """
     keys = list(keys)
+    if accuracy is None:
+        largest = group(df, keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        if largest > ONE_TASK_LIMIT:
+            return distributed_quantiles(df, columns, probs, keys)
     ps = F.array(*[F.lit(float(p)) for p in probs])
     aggs = []
     for c in columns:
@@ -47,6 +60,82 @@ def quantiles(
     return stats.select(*cols)
 
 
+def distributed_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    keys: Sequence[str] = (),
+    accuracy: int = BRACKET_ACCURACY,
+) -> DataFrame:
+    """Exact interpolated quantiles without holding a run's values in one task.
+
+    Same output as :func:`quantiles`. The rows are viewed as (run, feature, value);
+    for each wanted probability the approximate pass gives a bracket that contains
+    the two order statistics around position ``p * (n - 1)``; counting the values
+    below it and ranking the values inside it gives them exactly.
+    """
+    keys = list(keys)
+    spark = df.sparkSession
+    long = df.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
+                            for c in columns])).alias("_kv"),
+    ).select(*keys, "_kv.feature", "_kv.v").where(F.col("v").isNotNull())
+    margin = 3.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    bounds = group(long, keys, "feature").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_edges"),
+    )
+    wanted = spark.createDataFrame(
+        [(i, float(p), edges.index(min(1.0, max(0.0, p - margin))), edges.index(min(1.0, max(0.0, p + margin))))
+         for i, p in enumerate(probs)],
+        "_i int, _p double, _lo_at int, _hi_at int",
+    )
+    # One row per (run, feature, probability): a small table, broadcast by its size.
+    targets = bounds.crossJoin(F.broadcast(wanted)).select(
+        *keys, "feature", "_i", "_n",
+        (F.col("_p") * (F.col("_n") - 1)).alias("_h"),
+        F.when(F.col("_lo_at") == 0, F.lit(float("-inf"))).otherwise(F.col("_edges")[F.col("_lo_at")]).alias("_b_lo"),
+        F.when(F.col("_hi_at") == len(edges) - 1, F.lit(float("inf")))
+        .otherwise(F.col("_edges")[F.col("_hi_at")]).alias("_b_hi"),
+    )
+    joined = long.join(targets, keys + ["feature"])
+    below = group(joined, keys, "feature", "_i").agg(
+        F.count_if(F.col("v") < F.col("_b_lo")).alias("_below")
+    )
+    inside = (
+        joined.where((F.col("v") >= F.col("_b_lo")) & (F.col("v") <= F.col("_b_hi")))
+        .groupBy(*keys, "feature", "_i", "v").agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy(*keys, "feature", "_i").agg(F.array_sort(F.collect_list(F.struct("v", "_c"))).alias("_vals"))
+    )
+    picked = targets.join(below, keys + ["feature", "_i"]).join(inside, keys + ["feature", "_i"], "left")
+    lo_rank = F.floor(F.col("_h")).cast("long")
+    hi_rank = F.least(lo_rank + 1, F.col("_n") - 1)
+
+    def at_rank(rank):
+        start = F.struct(F.col("_below").alias("cum"), F.lit(None).cast("double").alias("val"))
+        found = F.aggregate(
+            F.coalesce(F.col("_vals"), F.array().cast("array<struct<v:double,_c:bigint>>")),
+            start,
+            lambda acc, x: F.struct(
+                (acc["cum"] + x["_c"]).alias("cum"),
+                F.when(acc["val"].isNull() & (acc["cum"] + x["_c"] > rank), x["v"]).otherwise(acc["val"]).alias("val"),
+            ),
+        )
+        return found["val"]
+
+    v_lo, v_hi = at_rank(lo_rank), at_rank(hi_rank)
+    frac = F.col("_h") - F.floor(F.col("_h"))
+    q = F.when(frac == 0, v_lo).otherwise(v_lo + frac * (v_hi - v_lo))
+    values = picked.select(*keys, "feature", "_i", q.alias("_q"))
+    cols = []
+    for c in columns:
+        for i in range(len(probs)):
+            cols.append(F.max(F.when((F.col("feature") == c) & (F.col("_i") == i), F.col("_q"))).alias(f"_q{i}_{c}"))
+    return group(values, keys).agg(*cols)
+
+
 def winsor_bounds(
     df: DataFrame,
     columns: Sequence[str],

@@ -152,3 +152,22 @@ def test_pca_matches_numpy(spark):
     ratios = pca.variance_ratios(model, 4).first()
     assert ratios.ratio_1 == pytest.approx(vals[order[0]] / vals.sum())
     assert ratios.total == pytest.approx((vals[order[0]] + vals[order[1]]) / vals.sum())
+
+
+def test_distributed_quantiles_equal_exact(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for run in range(3):
+        vals = np.concatenate([rng.normal(size=3000), np.zeros(500), rng.integers(0, 5, size=500)])
+        rows += [(run, float(v), float(v * v)) for v in vals]
+    df = spark.createDataFrame(rows, "run int, a double, b double")
+    probs = (0.05, 0.25, 0.5, 0.75, 0.95)
+    exact = {r.run: r for r in scaling.quantiles(df, ["a", "b"], probs, ["run"]).collect()}
+    dist = {r.run: r for r in scaling.distributed_quantiles(df, ["a", "b"], probs, ["run"], accuracy=100).collect()}
+    for run in range(3):
+        for c in ("a", "b"):
+            for i in range(len(probs)):
+                assert dist[run][f"_q{i}_{c}"] == pytest.approx(exact[run][f"_q{i}_{c}"], rel=1e-12, abs=1e-12)
+    one = scaling.distributed_quantiles(df.where("run = 0"), ["a"], (0.05, 0.95), accuracy=50).first()
+    ref = scaling.quantiles(df.where("run = 0"), ["a"], (0.05, 0.95)).first()
+    assert one["_q0_a"] == pytest.approx(ref["_q0_a"]) and one["_q1_a"] == pytest.approx(ref["_q1_a"])
