@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from byline.config import DEFAULT, Settings
 from byline.operators.util import attach, group
@@ -59,10 +60,41 @@ class CentroidTable:
         self.local = len(rows) <= LOCAL_CENTROID_LIMIT
         if self.local:
             self.rows = {self._key(r): r["_c"] for r in rows}
-            self.df = self._frame()
+            self._df = None
         else:
             self.rows = None
-            self.df = cents.select(*self.runs, "cluster", "_c").checkpoint()
+            self._df = cents.select(*self.runs, "cluster", "_c").checkpoint()
+
+    @property
+    def df(self) -> DataFrame:
+        """The centroids as a DataFrame ``(run keys, cluster, _c)``."""
+        return self._frame() if self.local else self._df
+
+    def attach_to(self, points: DataFrame) -> DataFrame:
+        """Adds ``_cents`` (the run's centroids as an array) to every point.
+
+        A small single-run table becomes a literal array, so assignment is a plain
+        projection; a small keyed table becomes one local row per run, joined on the run
+        keys; a large table is gathered and joined.
+        """
+        if not self.local:
+            return attach(points, _gather(self.df, self.runs), self.runs)
+        per_run = {}
+        for key, vec in sorted(self.rows.items(), key=lambda kv: kv[0][-1]):
+            per_run.setdefault(key[:-1], []).append((key[-1], list(vec)))
+        if not self.runs:
+            cents = per_run.get((), [])
+            literal = F.array(*[
+                F.struct(F.lit(j).alias("j"), F.array(*[F.lit(float(v)) for v in vec]).alias("c"))
+                for j, vec in cents
+            ])
+            return points.withColumn("_cents", literal)
+        key_fields = [f for f in self.schema.fields if f.name in self.runs]
+        schema = T.StructType(key_fields + [T.StructField(
+            "_cents", T.ArrayType(T.StructType([T.StructField("j", T.IntegerType()),
+                                                T.StructField("c", T.ArrayType(T.DoubleType()))])))])
+        data = [(*run, [(j, vec) for j, vec in cents]) for run, cents in per_run.items()]
+        return points.join(F.broadcast(self.spark.createDataFrame(data, schema)), self.runs)
 
     def _key(self, r) -> tuple:
         return tuple(r[c] for c in self.runs) + (r["cluster"],)
@@ -80,7 +112,6 @@ class CentroidTable:
                 if key in self.rows and list(self.rows[key]) != list(r["_c"]):
                     self.rows[key] = r["_c"]
                     moved = True
-            self.df = self._frame()
             return moved
         new = means.withColumnRenamed("_c", "_new")
         out = self.df.join(new, self.runs + ["cluster"], "left")
@@ -88,7 +119,7 @@ class CentroidTable:
         out = out.select(*self.runs, "cluster", F.coalesce("_new", "_c").alias("_c"), changed.alias("_moved"))
         out = out.checkpoint()
         moved = out.where("_moved").limit(1).count() > 0
-        self.df = out.drop("_moved")
+        self._df = out.drop("_moved")
         return moved
 
     def add(self, extra: DataFrame) -> None:
@@ -96,9 +127,8 @@ class CentroidTable:
         if self.local:
             for r in extra.collect():
                 self.rows[self._key(r)] = r["_c"]
-            self.df = self._frame()
         else:
-            self.df = self.df.unionByName(extra.select(*self.runs, "cluster", "_c")).checkpoint()
+            self._df = self._df.unionByName(extra.select(*self.runs, "cluster", "_c")).checkpoint()
 
 
 def _gather(cents: DataFrame, runs: Sequence[str]) -> DataFrame:
@@ -119,10 +149,16 @@ def _nearest(x: F.Column, cents: F.Column) -> F.Column:
     )
 
 
-def assign(points: DataFrame, cents: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """Adds ``cluster`` and ``_d2`` (squared distance to its centroid) to every point."""
+def assign(points: DataFrame, cents, runs: Sequence[str]) -> DataFrame:
+    """Adds ``cluster`` and ``_d2`` (squared distance to its centroid) to every point.
+
+    ``cents`` is a :class:`CentroidTable` or a centroid DataFrame.
+    """
     runs = list(runs)
-    joined = attach(points, _gather(cents, runs), runs)
+    if isinstance(cents, CentroidTable):
+        joined = cents.attach_to(points)
+    else:
+        joined = attach(points, _gather(cents, runs), runs)
     best = _nearest(F.col("_x"), F.col("_cents"))
     return joined.withColumn("_best", best).select(
         *points.columns, F.col("_best.j").alias("cluster"), F.col("_best.d2").alias("_d2")
@@ -197,7 +233,7 @@ def kmeans_deterministic(
     cents = CentroidTable(_means(pts.withColumnRenamed("_bucket", "cluster"), keys, dims), keys)
     work = pts.drop("_bucket")
     for step in range(1, steps + 1):
-        assigned = assign(work, cents.df, keys)
+        assigned = assign(work, cents, keys)
         if step == steps:
             break
         cents.update(_means(assigned, keys, dims))
@@ -223,7 +259,7 @@ def _seed_plusplus(
     cents = CentroidTable(first.select(*runs, F.lit(0).alias("cluster"), "_c"), runs)
     for s in range(1, max_k):
         active = pts.where(F.col("_k") > s)
-        joined = attach(active, _gather(cents.df, runs), runs)
+        joined = cents.attach_to(active)
         d2 = _nearest(F.col("_x"), F.col("_cents"))["d2"]
         keyed = joined.withColumn("_d2", d2).where(F.col("_d2") > 0)
         # Exponential race: the point with the smallest -ln(u) / d2 is drawn with
@@ -274,9 +310,9 @@ def kmeans_restarts(
         max_k = max(max_k, pts.agg(F.max("_k")).first()[0] or 2)
     cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed)
     for _ in range(settings.max_iter):
-        if not cents.update(_means(assign(pts, cents.df, runs), runs, dims)):
+        if not cents.update(_means(assign(pts, cents, runs), runs, dims)):
             break
-    assigned = assign(pts, cents.df, runs)
+    assigned = assign(pts, cents, runs)
     stats = group(assigned, runs).agg(
         F.sum("_d2").alias("inertia"), F.count_distinct("cluster").alias("_nonempty")
     )
