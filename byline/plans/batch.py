@@ -24,6 +24,7 @@ from byline.operators import ranking
 from byline.operators import segments as seg
 from byline.operators.cleaning import flagged_rows
 from byline.operators.segmentation import SEGMENT_COLUMNS, Segmentation, segment
+from byline.plans.models import SEGMENTED_EDITORS_CTES
 from byline.session import work_dir
 from byline.sources import csv_files, tables
 
@@ -146,3 +147,7 @@ def editor_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     report_headers = dict((field, name) for name, field in REPORT_HEADERS)
     csv_files.write_csv_file(editor_report(editors), path, report_headers)
     return csv_files.read_csv_file(spark, path, REPORT_SCHEMA)
+
+
+EDITOR_REPORT_CSV_SQL = f"""WITH {SEGMENTED_EDITORS_CTES}
+SELECT {', '.join(REPORT_COLUMNS)} FROM segd"""

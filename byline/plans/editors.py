@@ -10,7 +10,7 @@ from byline.operators import features as feat
 from byline.operators import ranking
 from byline.operators.cleaning import flagged_rows
 from byline.operators.snapshots import latest_snapshots
-from byline.plans import reference_sql as R
+from byline.plans import duckdb_sql as R
 from byline.sources import tables
 
 

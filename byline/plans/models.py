@@ -12,7 +12,7 @@ from byline.operators import segments as seg
 from byline.operators.cleaning import clean_articles
 from byline.operators.segmentation import scaled_columns, scaled_points, segment, sweep, winsorized
 from byline.operators import silhouette as sil
-from byline.plans import reference_sql as R
+from byline.plans import duckdb_sql as R
 from byline.sources import tables
 
 FEATURES = list(DEFAULT.cluster_features)
@@ -90,33 +90,94 @@ def kmeans_deterministic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deterministic(spark, data_dir)[1]
 
 
-def _kmeans_sql(k: int = DEFAULT.k, steps: int = DEFAULT.deterministic_steps) -> str:
-    """Unrolled reproducible k-means in DuckDB over CTE ``s`` (points) producing ``a{steps}``."""
+def _kmeans_sql(k="4", steps: int = DEFAULT.deterministic_steps, by: tuple = (), source: str = "s") -> str:
+    """Unrolled reproducible k-means in DuckDB over points ``source``, per run columns ``by``.
+
+    ``k`` is a SQL expression (a number or a column of the points). Produces CTE
+    ``a{steps}`` with the run columns, editor, features, ``cluster`` and ``d2``.
+    """
     cols = [f"{c}_s" for c in FEATURES]
     d2 = " + ".join(f"(p.{c} - c.c_{c}) * (p.{c} - c.c_{c})" for c in cols)
+    part = f"PARTITION BY {', '.join(by)} " if by else ""
+    run = "".join(f"{c}, " for c in by)
+    prun = "".join(f"p.{c}, " for c in by)
+    orun = "".join(f"o.{c}, " for c in by)
+    on_c = " AND ".join([f"p.{c} = c.{c}" for c in by]) or "TRUE"
+    on_m = "".join(f" AND o.{c} = m.{c}" for c in by)
     parts = [f"""pos AS (
-  SELECT *, row_number() OVER (ORDER BY score DESC, editor) - 1 AS i, count(*) OVER () AS n FROM s
+  SELECT *, row_number() OVER ({part}ORDER BY score DESC, editor) - 1 AS i, count(*) OVER ({part.strip()}) AS n
+  FROM {source}
+), pts AS (SELECT * FROM pos WHERE n >= {k}
 ), c0 AS (
-  SELECT CAST(floor(i * {k} / n) AS INT) AS j, {', '.join(f'avg({c}) AS c_{c}' for c in cols)}
-  FROM pos GROUP BY 1
+  SELECT {run}CAST(floor(i * {k} / n) AS INT) AS j, {', '.join(f'avg({c}) AS c_{c}' for c in cols)}
+  FROM pts GROUP BY ALL
 )"""]
     for t in range(1, steps + 1):
         parts.append(f"""a{t} AS (
-  SELECT p.editor, {', '.join(f'p.{c}' for c in cols)},
+  SELECT {prun}p.editor, {', '.join(f'p.{c}' for c in cols)},
     arg_min(c.j, ({d2}, c.j)) AS cluster, min({d2}) AS d2
-  FROM s p CROSS JOIN c{t - 1} c GROUP BY ALL
+  FROM pts p JOIN c{t - 1} c ON {on_c} GROUP BY ALL
 )""")
         if t < steps:
             parts.append(f"""m{t} AS (
-  SELECT cluster AS j, {', '.join(f'avg({c}) AS c_{c}' for c in cols)} FROM a{t} GROUP BY cluster
+  SELECT {run}cluster AS j, {', '.join(f'avg({c}) AS c_{c}' for c in cols)} FROM a{t} GROUP BY ALL
 ), c{t} AS (
-  SELECT o.j, {', '.join(f'coalesce(m.c_{c}, o.c_{c}) AS c_{c}' for c in cols)}
-  FROM c{t - 1} o LEFT JOIN m{t} m ON o.j = m.j
+  SELECT {orun}o.j, {', '.join(f'coalesce(m.c_{c}, o.c_{c}) AS c_{c}' for c in cols)}
+  FROM c{t - 1} o LEFT JOIN m{t} m ON o.j = m.j{on_m}
 )""")
     return ",\n".join(parts)
 
 
-KMEANS_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {_W_CTE}, {_S_CTE}, {_kmeans_sql()}
+def _scaled_sql(by: tuple = ()) -> str:
+    """CTEs ``w`` (winsorized) and ``s`` (robust-scaled) per run columns ``by`` over ``features``."""
+    run = "".join(f"{c}, " for c in by)
+    on = " AND ".join(f"f.{c} = q.{c}" for c in by) or "TRUE"
+    on_w = " AND ".join(f"w.{c} = rq.{c}" for c in by) or "TRUE"
+    frun = "".join(f"f.{c}, " for c in by)
+    wrun = "".join(f"w.{c}, " for c in by)
+    return f"""q AS (
+  SELECT {run}{', '.join(f"quantile_cont({c}, 0.05) AS lo_{c}, quantile_cont({c}, 0.95) AS hi_{c}" for c in FEATURES)}
+  FROM features GROUP BY ALL
+), w AS (
+  SELECT {frun}f.editor, f.score, {', '.join(f"least(greatest(f.{c}, lo_{c}), hi_{c}) AS {c}_w" for c in FEATURES)}
+  FROM features f JOIN q ON {on}
+), rq AS (
+  SELECT {run}{', '.join(f"quantile_cont({c}_w, 0.25) AS a_{c}, quantile_cont({c}_w, 0.5) AS m_{c}, "
+                        f"quantile_cont({c}_w, 0.75) AS b_{c}" for c in FEATURES)}
+  FROM w GROUP BY ALL
+), s AS (
+  SELECT {wrun}w.editor, w.score, {', '.join(
+      f"({c}_w - m_{c}) / CASE WHEN b_{c} - a_{c} = 0 THEN 1.0 ELSE b_{c} - a_{c} END AS {c}_s" for c in FEATURES)}
+  FROM w JOIN rq ON {on_w}
+)"""
+
+
+def _silhouette_sql(by: tuple, assigned: str) -> str:
+    """CTE ``sil`` (run columns, clusters, silhouette) for the assignments in CTE ``assigned``."""
+    cols = [f"{c}_s" for c in FEATURES]
+    on = "".join(f"p.{c} = q.{c} AND " for c in by)
+    run = "".join(f"{c}, " for c in by)
+    prun = "".join(f"p.{c}, " for c in by)
+    dist = " + ".join(f"(p.{c} - q.{c}) * (p.{c} - q.{c})" for c in cols)
+    return f"""pairs AS (
+  SELECT {prun}p.editor, p.cluster AS own, q.cluster AS oc, sqrt({dist}) AS dist
+  FROM {assigned} p JOIN {assigned} q ON {on}p.editor <> q.editor
+), md AS (SELECT {run}editor, own, oc, avg(dist) AS md FROM pairs GROUP BY ALL
+), ab AS (
+  SELECT {run}editor, max(CASE WHEN oc = own THEN md END) AS a, min(CASE WHEN oc <> own THEN md END) AS b
+  FROM md GROUP BY ALL
+), sv AS (
+  SELECT {prun}CASE WHEN ab.a IS NULL OR ab.b IS NULL OR greatest(ab.a, ab.b) = 0 THEN 0.0
+    ELSE (ab.b - ab.a) / greatest(ab.a, ab.b) END AS sv
+  FROM {assigned} p LEFT JOIN ab ON {"".join(f"p.{c} = ab.{c} AND " for c in by)}p.editor = ab.editor
+), sil AS (
+  SELECT {run}CAST((SELECT count(DISTINCT cluster) FROM {assigned} x
+      WHERE {" AND ".join(f"x.{c} = sv.{c}" for c in by) or "TRUE"}) AS INT) AS clusters,
+    avg(sv) AS mean_s, count(*) AS n FROM sv GROUP BY ALL
+)"""
+
+
+KMEANS_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()}
 SELECT editor, CAST(cluster AS INT) AS cluster, sqrt(d2) AS dist FROM a{DEFAULT.deterministic_steps}"""
 
 
@@ -137,13 +198,27 @@ def k_sweep_deterministic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(scaled_points(_features(spark, data_dir)), deterministic=True)
 
 
+K_SWEEP_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()},
+sk AS (SELECT s.*, g.k FROM s CROSS JOIN range({DEFAULT.k_min}, {DEFAULT.k_max + 1}) g(k)
+  WHERE g.k < (SELECT count(*) FROM s)),
+{_kmeans_sql(k="k", by=("k",), source="sk")},
+fin AS (SELECT * FROM a{DEFAULT.deterministic_steps}),
+cm AS (SELECT k, cluster, {', '.join(f'avg({c}_s) AS m_{c}' for c in FEATURES)} FROM fin GROUP BY ALL),
+inert AS (SELECT f.k, sum({' + '.join(f'(f.{c}_s - cm.m_{c}) * (f.{c}_s - cm.m_{c})' for c in FEATURES)}) AS inertia
+  FROM fin f JOIN cm ON f.k = cm.k AND f.cluster = cm.cluster GROUP BY f.k),
+{_silhouette_sql(("k",), "fin")}
+SELECT CAST(i.k AS INT) AS k, i.inertia,
+  CASE WHEN sil.clusters >= 2 AND sil.clusters < sil.n THEN sil.mean_s END AS silhouette
+FROM inert i JOIN sil ON i.k = sil.k"""
+
+
 def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of the reproducible model ranked by mean editor score and named."""
     points, assigned = _deterministic(spark, data_dir)
     return seg.segment_labels(assigned.join(points.select("editor", "score"), "editor"))
 
 
-SEGMENT_LABELS_SQL = f"""WITH {R.FEATURE_CTES}, {_W_CTE}, {_S_CTE}, {_kmeans_sql()},
+SEGMENT_LABELS_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},
 ms AS (SELECT cluster, avg(score) AS mean_score FROM a{DEFAULT.deterministic_steps} a JOIN features f USING (editor)
   GROUP BY cluster),
 r AS (SELECT *, row_number() OVER (ORDER BY mean_score DESC, cluster) AS rank FROM ms)
@@ -213,7 +288,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.segment_profile(_deterministic_editors(spark, data_dir))
 
 
-_SEG_CTE = f"""{R.FEATURE_CTES}, {_W_CTE}, {_S_CTE}, {_kmeans_sql()},
+SEGMENTED_EDITORS_CTES = f"""{R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},
 ms AS (SELECT cluster, avg(score) AS mean_score FROM a{DEFAULT.deterministic_steps} a JOIN features f USING (editor)
   GROUP BY cluster),
 r AS (SELECT *, row_number() OVER (ORDER BY mean_score DESC, cluster) AS rank FROM ms),
@@ -222,21 +297,21 @@ lab AS (SELECT cluster, CASE rank WHEN 1 THEN '{DEFAULT.segment_names[0]}' WHEN
 segd AS (SELECT f.*, a.cluster, l.segment FROM features f JOIN a{DEFAULT.deterministic_steps} a USING (editor)
   JOIN lab l USING (cluster))"""
 
-SEGMENT_SUMMARY_SQL = f"""WITH {_SEG_CTE}
+SEGMENT_SUMMARY_SQL = f"""WITH {SEGMENTED_EDITORS_CTES}
 SELECT segment, count(*) AS editors, CAST(sum(n_articles) AS BIGINT) AS n_articles_sum, sum(signups) AS signups_sum,
   avg(signups) AS signups_mean, sum(pageviews) AS pageviews_sum, avg(pageviews) AS pageviews_mean,
   avg(score) AS score_mean
 FROM segd WHERE segment IS NOT NULL GROUP BY segment"""
 
-SEGMENT_OVERVIEW_SQL = f"""WITH {_SEG_CTE}
+SEGMENT_OVERVIEW_SQL = f"""WITH {SEGMENTED_EDITORS_CTES}
 SELECT segment, count(*) AS editors, round_even(avg(score), 1) AS score_mean,
   round_even(sum(pageviews), 1) AS pageviews_total, round_even(sum(signups), 1) AS signups_total
 FROM segd WHERE segment IS NOT NULL GROUP BY segment"""
 
-SEGMENT_DISTRIBUTION_SQL = f"""WITH {_SEG_CTE}
+SEGMENT_DISTRIBUTION_SQL = f"""WITH {SEGMENTED_EDITORS_CTES}
 SELECT segment, count(*) AS editors FROM segd WHERE segment IS NOT NULL GROUP BY segment"""
 
-SEGMENT_PROFILE_SQL = f"""WITH {_SEG_CTE},
+SEGMENT_PROFILE_SQL = f"""WITH {SEGMENTED_EDITORS_CTES},
 pm AS (SELECT segment, avg(scroll) AS scroll, avg(rfv) AS rfv, avg(efficiency) AS efficiency,
   avg(originality) AS originality, avg(topic_diversity) AS topic_diversity
   FROM segd WHERE segment IS NOT NULL GROUP BY segment),
@@ -288,6 +363,11 @@ def approx_editors_by_month(spark: SparkSession, data_dir: str, exact_below: int
     return out.select("month", F.coalesce("_exact", "editors").cast("long").alias("editors"))
 
 
+SILHOUETTE_SCORE_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},
+fin AS (SELECT * FROM a{DEFAULT.deterministic_steps}), {_silhouette_sql((), "fin")}
+SELECT clusters AS k, CASE WHEN clusters >= 2 AND clusters < n THEN mean_s END AS silhouette FROM sil"""
+
+
 def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the reproducible clustering estimated against a bounded sample per cluster."""
     points, assigned = _deterministic(spark, data_dir)
@@ -308,3 +388,14 @@ def segment_editors_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scored.join(labels.select(*keys, "cluster", "segment"), keys + ["cluster"], "left")
     return out.select("export_id", "editor", "score", "cluster", "segment")
 
+
+SEGMENT_EDITORS_PER_EXPORT_SQL = f"""WITH {R.feature_ctes(by=("export_id",))}, {_scaled_sql(("export_id",))},
+{_kmeans_sql(by=("export_id",))},
+fin AS (SELECT * FROM a{DEFAULT.deterministic_steps}),
+ms AS (SELECT export_id, cluster, avg(score) AS mean_score FROM fin JOIN s USING (export_id, editor) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY export_id ORDER BY mean_score DESC, cluster) AS rank FROM ms)
+SELECT f.export_id, f.editor, s.score, CAST(f.cluster AS INT) AS cluster,
+  CASE r.rank WHEN 1 THEN '{DEFAULT.segment_names[0]}' WHEN 2 THEN '{DEFAULT.segment_names[1]}'
+    WHEN 3 THEN '{DEFAULT.segment_names[2]}' WHEN 4 THEN '{DEFAULT.segment_names[3]}' END AS segment
+FROM fin f JOIN s USING (export_id, editor) JOIN r ON f.export_id = r.export_id AND f.cluster = r.cluster"""
+

@@ -1,6 +1,6 @@
 """Data-quality jobs over the raw exports: copies, re-exports, arrivals, spellings, exclusions, metrics.
 
-They rely on the export contract that rows equal in (article_id, export_id) are
+They rely on the export format guaranteeing that rows equal in (article_id, export_id) are
 exact copies, so copies are found by grouping on those two columns instead of
 shuffling whole rows.
 """
@@ -14,7 +14,7 @@ from byline.config import DEFAULT, METRICS
 from byline.functions import fold_name, parse_number, parse_publish_date, strip_edges
 from byline.functions.text import is_present
 from byline.operators.snapshots import latest_snapshots
-from byline.plans import reference_sql as R
+from byline.plans import duckdb_sql as R
 from byline.sources import tables
 
 

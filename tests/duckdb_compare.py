@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables and compares it with a Spark result."""
+"""Runs SQL in DuckDB over the Parquet tables and compares it with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
-"""Every job that has reference SQL agrees with DuckDB over the odd tables and the smallest scale.
+"""Every job that has DuckDB SQL agrees with DuckDB over the odd tables and the smallest scale.
 
-The odd tables hold nulls, repeated rows and repeated keys; the reference SQL
+The odd tables hold nulls, repeated rows and repeated keys; the SQL
 states each result directly from the definitions.
 """
 
@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from byline.plans import articles, editors, models, quality
-from tests.oracle import assert_same
+from byline.plans import articles, batch, editors, models, quality
+from tests.duckdb_compare import assert_same
 
-MODULES = (articles, editors, models, quality)
+MODULES = (articles, batch, editors, models, quality)
 CASES = sorted(
     (mod.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for mod in MODULES
@@ -27,7 +27,7 @@ def _job(module_name, query):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("module_name, query", CASES)
-def test_job_matches_reference_sql(spark, data_root, folder, module_name, query):
+def test_job_matches_duckdb_sql(spark, data_root, folder, module_name, query):
     data_dir = os.path.join(data_root, folder)
     job, sql = _job(module_name, query)
     assert_same(job(spark, data_dir), data_dir, sql)
