@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
+from byline.functions import parse_publish_date
 from byline.operators import features as feat
 from byline.operators import ranking
 from byline.operators.cleaning import flagged_rows
@@ -179,3 +180,24 @@ def export_editor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORT_EDITOR_SCORES_SQL = f"""WITH {R.feature_ctes(by=("export_id",))}
 SELECT export_id, editor, n_articles, signups, pageviews, efficiency, score FROM features"""
+
+
+def editor_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editor scores per publication month, each month cleaned and scored as its own run.
+
+    Rows without a valid publication date are left out. The minimum-rows rule and the
+    score ranges apply within the month, so this is the month-by-month trend of who
+    leads, computed in one job keyed by month.
+    """
+    articles = tables.articles(spark, data_dir)
+    month = F.trunc(F.to_date(parse_publish_date("published_at")), "month")
+    dated = articles.withColumn("month", month).where(F.col("month").isNotNull())
+    scored = feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"])
+    return scored.select("month", "editor", "n_articles", "signups", "pageviews", "efficiency", "score")
+
+
+EDITOR_MONTHLY_SCORES_SQL = f"""WITH src AS (
+  SELECT *, CAST(date_trunc('month', {R.date('published_at')}) AS DATE) AS month FROM articles
+  WHERE {R.date('published_at')} IS NOT NULL
+), {R.feature_ctes(by=("month",), source="src")}
+SELECT month, editor, n_articles, signups, pageviews, efficiency, score FROM features"""

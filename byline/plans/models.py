@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
@@ -399,3 +399,42 @@ SELECT f.export_id, f.editor, s.score, CAST(f.cluster AS INT) AS cluster,
     WHEN 3 THEN '{DEFAULT.segment_names[2]}' WHEN 4 THEN '{DEFAULT.segment_names[3]}' END AS segment
 FROM fin f JOIN s USING (export_id, editor) JOIN r ON f.export_id = r.export_id AND f.cluster = r.cluster"""
 
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per editor and export, the segment in that export and in the editor's previous export.
+
+    Builds on the per-export reproducible segmentation; exports are ordered by their
+    landing time. ``rank_change`` is the previous segment rank minus the current one
+    (positive when the editor moved to a better segment). The window runs over one
+    editor's exports, a few dozen rows.
+    """
+    per_export = segment_editors_per_export(spark, data_dir)
+    landed = tables.articles(spark, data_dir).groupBy("export_id").agg(F.max("exported_at").alias("exported_at"))
+    names = F.array(*[F.lit(n) for n in DEFAULT.segment_names])
+    rank = F.array_position(names, F.col("segment")).cast("int")
+    rows = per_export.join(landed, "export_id").withColumn("_rank", F.when(F.col("segment").isNotNull(), rank))
+    w = Window.partitionBy("editor").orderBy("exported_at", "export_id")
+    out = rows.select(
+        "editor", "export_id", "segment", "_rank",
+        F.lag("export_id").over(w).alias("previous_export_id"),
+        F.lag("segment").over(w).alias("previous_segment"),
+        F.lag("_rank").over(w).alias("_prev_rank"),
+    )
+    return out.select(
+        "editor", "export_id", "previous_export_id", "previous_segment", "segment",
+        (F.col("_prev_rank") - F.col("_rank")).cast("int").alias("rank_change"),
+    )
+
+
+SEGMENT_TRANSITIONS_SQL = f"""WITH pe AS ({SEGMENT_EDITORS_PER_EXPORT_SQL}),
+landed AS (SELECT export_id, max(exported_at) AS exported_at FROM articles GROUP BY export_id),
+r AS (
+  SELECT pe.*, landed.exported_at,
+    CASE segment WHEN '{DEFAULT.segment_names[0]}' THEN 1 WHEN '{DEFAULT.segment_names[1]}' THEN 2
+      WHEN '{DEFAULT.segment_names[2]}' THEN 3 WHEN '{DEFAULT.segment_names[3]}' THEN 4 END AS rank
+  FROM pe JOIN landed USING (export_id)
+)
+SELECT editor, export_id, lag(export_id) OVER w AS previous_export_id, lag(segment) OVER w AS previous_segment,
+  segment, CAST(lag(rank) OVER w - rank AS INT) AS rank_change
+FROM r WINDOW w AS (PARTITION BY editor ORDER BY exported_at, export_id)"""
