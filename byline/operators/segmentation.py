@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +51,27 @@ def scaled_columns(settings: Settings = DEFAULT) -> list[str]:
 
 @dataclass
 class Segmentation:
-    """Segmented editors with the model's diagnostics."""
+    """Segmented editors with the model's diagnostics.
+
+    The silhouette is computed on first access: it is the one diagnostic that needs
+    pairwise distances, so callers that only want the segments never pay for it.
+    """
 
     editors: DataFrame
     points: DataFrame
     labels: DataFrame
-    silhouette: DataFrame
+    assigned: DataFrame
     variance: DataFrame
     sweep: DataFrame | None
+    settings: Settings = DEFAULT
+    keys: tuple = ()
+
+    @cached_property
+    def silhouette(self) -> DataFrame:
+        cols = scaled_columns(self.settings)
+        keys = list(self.keys)
+        return silhouette(self.assigned.join(self.points, keys + ["editor"]), cols, keys,
+                          self.settings.exact_silhouette_limit, self.settings.silhouette_sample_per_cluster)
 
 
 def sweep(points: DataFrame, keys: Sequence[str] = (), deterministic: bool = False,
@@ -124,8 +138,7 @@ def segment(
         .join(coords.select(*keys, "editor", "pca_1", "pca_2"), keys + ["editor"])
     )
     editors = editors.select(*keys, *SEGMENT_COLUMNS)
-    sil = silhouette(assigned.join(points, keys + ["editor"]), cols, keys,
-                     settings.exact_silhouette_limit, settings.silhouette_sample_per_cluster)
     variance = pca.variance_ratios(model, len(cols), keys)
     sw = sweep(points, keys, deterministic, settings) if with_sweep else None
-    return Segmentation(editors, points, labels, sil, variance, sw)
+    return Segmentation(editors, points, labels, assigned.select(*keys, "editor", "cluster"), variance, sw,
+                        settings, tuple(keys))

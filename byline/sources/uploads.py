@@ -113,14 +113,19 @@ def parse(uploads: DataFrame, recs: DataFrame | None = None, tokens=DEFAULT.null
     """Article rows of every valid upload: ``upload_id``, ``line_no`` and the ten canonical columns.
 
     Columns are matched by header name; absent optional columns and missing trailing
-    fields are null; extra columns are dropped; null tokens become null.
+    fields are null; extra columns are dropped; null tokens become null. The header
+    reaches every record of its upload through a window over the upload's records
+    (already partitioned by upload), so no join back is needed.
     """
     recs = recs if recs is not None else records(uploads)
-    head = headers(recs)
+    whole = Window.partitionBy("upload_id").orderBy("record_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    head = F.transform(F.first("fields").over(whole), _canonical)
+    data = recs.withColumn("header", head)
     required = F.array(*[F.lit(c) for c in REQUIRED])
     ok = F.size(F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))) == 0
-    valid_heads = head.where(ok).select("upload_id", "header")
-    data = recs.where(F.col("record_no") > 0).join(valid_heads, "upload_id", "inner")
+    data = data.where((F.col("record_no") > 0) & ok)
     cols = {}
     for c in ARTICLE_FIELDS:
         idx = F.array_position(F.col("header"), F.lit(c)).cast("int")
