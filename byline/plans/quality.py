@@ -103,7 +103,7 @@ EDITOR_NAME_VARIANTS_SQL = f"""WITH s AS (
   SELECT {R.fold('editor')} AS folded, editor AS raw, count(*) AS n FROM articles
   WHERE {R.fold('editor')} IS NOT NULL GROUP BY ALL
 )
-SELECT folded AS editor, sum(n) AS n_rows, count(*) AS n_spellings, arg_min(raw, (-n, raw)) AS top_spelling
+SELECT folded AS editor, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_spellings, arg_min(raw, (-n, raw)) AS top_spelling
 FROM s GROUP BY folded"""
 
 
