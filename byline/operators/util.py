@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that operators broadcast after counting it.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attaches per-run statistics to every row of ``df``.
@@ -24,13 +21,6 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.crossJoin(F.broadcast(stats))
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast when a count proves it has at most ``limit`` rows."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def group(df: DataFrame, keys: Sequence[str], *more: str):
     """``groupBy`` over the run keys plus further columns (a global group when none)."""
     return df.groupBy(*list(keys), *more)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline.config import METRICS
-from byline.functions import fold_name, parse_number, parse_publish_date
+from byline.functions import fold_name, parse_publish_date
 from byline.operators import cleaning
 from byline.plans import duckdb_sql as R
 from byline.session import work_dir
