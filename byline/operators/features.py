@@ -154,13 +154,14 @@ def topic_counts(
     keys: Sequence[str] = (),
     settings: Settings = DEFAULT,
     column: str = "topic",
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Clean rows per (run, editor, value of ``column``), null values as their own group.
 
     Values are compared exactly as stored. Only editors that pass the cleaning are kept.
     """
     keys = list(keys)
-    stats = editor_topic_stats(flagged, excluded, keys, column)
+    stats = stats if stats is not None else editor_topic_stats(flagged, excluded, keys, column)
     gate = group(stats, keys, "editor").agg(
         F.sum("_n_complete").alias("_n_complete"), F.sum("n_articles").alias("_n_valid")
     )
@@ -255,11 +256,15 @@ def editor_features(
     keys: Sequence[str] = (),
     settings: Settings = DEFAULT,
     flagged: DataFrame | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
-    """The full per-editor feature table from raw article rows (one row per clean editor and run)."""
+    """The full per-editor feature table from raw article rows (one row per clean editor and run).
+
+    ``stats`` may pass in an already computed :func:`editor_topic_stats` table.
+    """
     keys = list(keys)
     flagged = flagged if flagged is not None else flagged_rows(articles, settings)
-    aggregates = editor_aggregates(flagged, excluded, keys, settings)
+    aggregates = editor_aggregates(flagged, excluded, keys, settings, stats)
     metrics = editor_metrics(aggregates, keys)
     scored = editor_scores(metrics, keys, settings)
     return scored.select(*keys, *FEATURE_COLUMNS)

@@ -24,6 +24,7 @@ Two variants:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -38,9 +39,13 @@ def vector(columns: Sequence[str]) -> F.Column:
     return F.array(*[F.col(c).cast("double") for c in columns])
 
 
+LOG = logging.getLogger(__name__)
+
 # Largest centroid table (runs times k) kept on the driver between steps; larger
 # tables stay distributed and are checkpointed after every step.
 LOCAL_CENTROID_LIMIT = 50_000
+# Largest local table that enters a step as a literal map instead of a broadcast table.
+LITERAL_CENTROID_LIMIT = 2_000
 
 
 class CentroidTable:
@@ -83,12 +88,20 @@ class CentroidTable:
         for key, vec in sorted(self.rows.items(), key=lambda kv: kv[0][-1]):
             per_run.setdefault(key[:-1], []).append((key[-1], list(vec)))
         if not self.runs:
-            cents = per_run.get((), [])
-            literal = F.array(*[
-                F.struct(F.lit(j).alias("j"), F.array(*[F.lit(float(v)) for v in vec]).alias("c"))
-                for j, vec in cents
-            ])
-            return points.withColumn("_cents", literal)
+            return points.withColumn("_cents", F.expr(_centroid_sql(per_run.get((), []))))
+        if len(self.rows) <= LITERAL_CENTROID_LIMIT:
+            # Few runs: one literal map from run key to that run's centroids, so a step
+            # needs no join and no broadcast job.
+            entries = []
+            for run, cents in per_run.items():
+                key = ", ".join(
+                    f"'{c}', CAST({_sql_literal(v)} AS {self.schema[c].dataType.simpleString()})"
+                    for c, v in zip(self.runs, run)
+                )
+                entries.append(f"named_struct({key}), {_centroid_sql(cents)}")
+            run_key = ", ".join(f"'{c}', `{c}`" for c in self.runs)
+            lookup = F.expr(f"element_at(map({', '.join(entries)}), named_struct({run_key}))")
+            return points.withColumn("_cents", lookup).where(F.col("_cents").isNotNull())
         key_fields = [f for f in self.schema.fields if f.name in self.runs]
         schema = T.StructType(key_fields + [T.StructField(
             "_cents", T.ArrayType(T.StructType([T.StructField("j", T.IntegerType()),
@@ -131,6 +144,23 @@ class CentroidTable:
             self._df = self._df.unionByName(extra.select(*self.runs, "cluster", "_c")).checkpoint()
 
 
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(v, float):
+        return f"{v!r}D"
+    return str(v)
+
+
+def _centroid_sql(cents) -> str:
+    """SQL literal ``array(named_struct('j', j, 'c', array(...)), ...)`` of one run's centroids."""
+    items = [
+        f"named_struct('j', {j}, 'c', array({', '.join(f'{float(x)!r}D' for x in vec)}))"
+        for j, vec in cents
+    ]
+    return f"array({', '.join(items)})"
+
+
 def _gather(cents: DataFrame, runs: Sequence[str]) -> DataFrame:
     """One row per run with ``_cents``: array of (cluster, vector) structs."""
     return group(cents, runs).agg(
@@ -293,15 +323,17 @@ def kmeans_restarts(
     base = points.select(*keys, id_col, vector(features).alias("_x"), *([ks] if isinstance(ks, str) else []))
     n = group(base, keys).agg(F.count(F.lit(1)).alias("_n"))
     if isinstance(ks, str):
-        grid = spark.range(settings.restarts).select(F.col("id").cast("int").alias("_restart"))
-        pts = base.withColumn("_k", F.col(ks).cast("int")).drop(ks).crossJoin(F.broadcast(grid))
+        # Each point is fitted by every restart of its run: a fixed fan-out generated per row.
+        restarts = F.explode(F.array(*[F.lit(r) for r in range(settings.restarts)])).alias("_restart")
+        pts = base.select("*", F.col(ks).cast("int").alias("_k"), restarts).drop(ks)
         max_k = settings.k_max
     else:
-        # The sweep grid (values of k times restarts) is tiny and broadcast to the points.
-        grid = spark.createDataFrame(
-            [(int(kk), r) for kk in ks for r in range(settings.restarts)], "_k int, _restart int"
-        )
-        pts = base.crossJoin(F.broadcast(grid))
+        # Each point is fitted once per (k, restart) of the sweep: a fixed fan-out per row.
+        grid = F.explode(F.array(*[
+            F.struct(F.lit(int(kk)).alias("_k"), F.lit(r).alias("_restart"))
+            for kk in ks for r in range(settings.restarts)
+        ])).alias("_g")
+        pts = base.select("*", grid).select(*base.columns, "_g._k", "_g._restart")
         max_k = max(ks)
     pts = attach(pts, n, keys).where(F.col("_n") > F.col("_k")).drop("_n")
     runs = keys + ["_k", "_restart"]
@@ -309,9 +341,10 @@ def kmeans_restarts(
     if isinstance(ks, str):
         max_k = max(max_k, pts.agg(F.max("_k")).first()[0] or 2)
     cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed)
-    for _ in range(settings.max_iter):
+    for iteration in range(settings.max_iter):
         if not cents.update(_means(assign(pts, cents, runs), runs, dims)):
             break
+    LOG.info("k-means restarts converged after %d steps", iteration + 1)
     assigned = assign(pts, cents, runs)
     stats = group(assigned, runs).agg(
         F.sum("_d2").alias("inertia"), F.count_distinct("cluster").alias("_nonempty")

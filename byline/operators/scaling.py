@@ -75,7 +75,6 @@ def distributed_quantiles(
     below it and ranking the values inside it gives them exactly.
     """
     keys = list(keys)
-    spark = df.sparkSession
     long = df.select(
         *keys,
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
@@ -87,13 +86,14 @@ def distributed_quantiles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_edges"),
     )
-    wanted = spark.createDataFrame(
-        [(i, float(p), edges.index(min(1.0, max(0.0, p - margin))), edges.index(min(1.0, max(0.0, p + margin))))
-         for i, p in enumerate(probs)],
-        "_i int, _p double, _lo_at int, _hi_at int",
-    )
-    # One row per (run, feature, probability): a small table, broadcast by its size.
-    targets = bounds.crossJoin(F.broadcast(wanted)).select(
+    wanted = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p"),
+                 F.lit(edges.index(min(1.0, max(0.0, p - margin)))).alias("_lo_at"),
+                 F.lit(edges.index(min(1.0, max(0.0, p + margin)))).alias("_hi_at"))
+        for i, p in enumerate(probs)
+    ])).alias("_w")
+    # One row per (run, feature, probability).
+    targets = bounds.select("*", wanted).select(*keys, "feature", "_n", "_edges", "_w.*").select(
         *keys, "feature", "_i", "_n",
         (F.col("_p") * (F.col("_n") - 1)).alias("_h"),
         F.when(F.col("_lo_at") == 0, F.lit(float("-inf"))).otherwise(F.col("_edges")[F.col("_lo_at")]).alias("_b_lo"),

@@ -20,6 +20,7 @@ from byline.operators import kmeans, pca
 from byline.operators.scaling import robust_scale, winsorize
 from byline.operators.segments import segment_labels
 from byline.operators.silhouette import silhouette
+from byline.operators.util import attach
 
 SEGMENT_COLUMNS = (
     "editor", "n_articles", "signups", "pageviews", "scroll", "rfv", "ads_per_page", "efficiency",
@@ -62,10 +63,15 @@ class Segmentation:
     labels: DataFrame
     assigned: DataFrame
     variance: DataFrame
-    sweep: DataFrame | None
+    deterministic: bool = False
     settings: Settings = DEFAULT
     keys: tuple = ()
 
+    @cached_property
+    def sweep(self) -> DataFrame:
+        """The elbow table (inertia and silhouette for each k of the sweep), fitted on first access."""
+        return sweep(self.points, list(self.keys), self.deterministic, self.settings)
+
     @cached_property
     def silhouette(self) -> DataFrame:
         cols = scaled_columns(self.settings)
@@ -81,10 +87,9 @@ def sweep(points: DataFrame, keys: Sequence[str] = (), deterministic: bool = Fal
     cols = scaled_columns(settings)
     ks = list(range(settings.k_min, settings.k_max + 1))
     if deterministic:
-        grid = points.sparkSession.createDataFrame([(k,) for k in ks], "k int")
         n = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        pts = points.crossJoin(F.broadcast(grid))
-        pts = (pts.join(n, keys) if keys else pts.crossJoin(n)).where(F.col("k") < F.col("_n")).drop("_n")
+        pts = points.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
+        pts = attach(pts, n, keys).where(F.col("k") < F.col("_n")).drop("_n")
         assigned = kmeans.kmeans_deterministic(pts, cols, keys + ["k"], k="k", steps=settings.deterministic_steps)
         fitted = kmeans.inertia(assigned, pts, cols, keys + ["k"])
     else:
@@ -139,6 +144,8 @@ def segment(
     )
     editors = editors.select(*keys, *SEGMENT_COLUMNS)
     variance = pca.variance_ratios(model, len(cols), keys)
-    sw = sweep(points, keys, deterministic, settings) if with_sweep else None
-    return Segmentation(editors, points, labels, assigned.select(*keys, "editor", "cluster"), variance, sw,
-                        settings, tuple(keys))
+    result = Segmentation(editors, points, labels, assigned.select(*keys, "editor", "cluster"), variance,
+                          deterministic, settings, tuple(keys))
+    if with_sweep:
+        result.sweep.checkpoint()
+    return result

@@ -99,10 +99,13 @@ def run_pipeline(
     """Cleans, scores and segments editors; writes the reports when ``out_dir`` is given."""
     articles = as_text(articles)
     flagged = flagged_rows(articles, settings)
-    features = feat.editor_features(articles, excluded, settings=settings, flagged=flagged).checkpoint()
+    # One scan of the articles: the per-(editor, topic) table feeds features and top topics.
+    stats = feat.editor_topic_stats(flagged, excluded).checkpoint()
+    features = feat.editor_features(articles, excluded, settings=settings, flagged=flagged, stats=stats)
+    features = features.checkpoint()
     result = segment(features, k=k, settings=settings)
     editors = result.editors.checkpoint()
-    counts = feat.topic_counts(flagged, excluded, settings=settings)
+    counts = feat.topic_counts(flagged, excluded, settings=settings, stats=stats)
     topics = ranking.top_values(counts, "topic", settings.top_topics, with_share=True)
     summary = seg.segment_summary(editors)
     model = result.silhouette.select("silhouette").crossJoin(
