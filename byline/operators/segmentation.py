@@ -137,10 +137,11 @@ def segment(
     coords = pca.project(points.select(*keys, "editor", *cols), model, cols, keys)
     if isinstance(k, str):
         points = points.drop(k)
+    # Editors of runs too small for the model keep their features, with null model columns.
     editors = (
-        features.join(assigned.select(*keys, "editor", "cluster"), keys + ["editor"])
+        features.join(assigned.select(*keys, "editor", "cluster"), keys + ["editor"], "left")
         .join(labels.select(*keys, "cluster", "segment"), keys + ["cluster"], "left")
-        .join(coords.select(*keys, "editor", "pca_1", "pca_2"), keys + ["editor"])
+        .join(coords.select(*keys, "editor", "pca_1", "pca_2"), keys + ["editor"], "left")
     )
     editors = editors.select(*keys, *SEGMENT_COLUMNS)
     variance = pca.variance_ratios(model, len(cols), keys)

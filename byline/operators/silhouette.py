@@ -87,13 +87,20 @@ def silhouette(
 ) -> DataFrame:
     """Mean silhouette per run: ``clusters`` (non-empty ones) and ``silhouette`` (null unless 2 <= clusters < n).
 
-    ``assigned`` holds the run keys, ``cluster`` and the feature columns. Exact when the
-    points of all runs together are at most ``exact_limit``; otherwise estimated with
+    ``assigned`` holds the run keys, ``cluster`` and the feature columns. A single run
+    is exact up to ``exact_limit`` points (broadcast once, scored in parallel slices);
+    keyed runs are exact when the largest has at most ``exact_limit`` points (each run
+    scored in its own grouped call). Larger runs are estimated with
     :func:`sampled_silhouette`.
     """
     keys = list(keys)
     pts = assigned.select(*keys, F.col("cluster").cast("int").alias("cluster"),
                           *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(features)])
+    if keys:
+        largest = pts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= exact_limit:
+            return _per_run(pts, keys, len(features))
+        return sampled_silhouette(assigned, features, keys, sample_per_cluster)
     total = pts.limit(exact_limit + 1).count()
     if total > exact_limit:
         return sampled_silhouette(assigned, features, keys, sample_per_cluster)
@@ -101,6 +108,24 @@ def silhouette(
     return _against_reference(query, pts, keys, len(features), self_in_reference=True)
 
 
+def _per_run(pts: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
+    """Exact silhouette of many small runs: each run's points (at most the exact limit,
+    checked by the caller) are scored together in one grouped Pandas call, so runs
+    spread over all tasks and nothing is broadcast."""
+    keys = list(keys)
+    fcols = [f"_f{i}" for i in range(dims)]
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[fcols].to_numpy(dtype=float)
+        lab = pdf["cluster"].to_numpy(dtype=np.int64)
+        out = silhouette_values(x, lab, x, lab, True)
+        return pd.DataFrame({**{c: pdf[c] for c in keys}, "cluster": pdf["cluster"], "_s": out})
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pts.schema.fields if f.name in keys])
+    schema += ", cluster int, _s double"
+    return _result(pts.groupBy(*keys).applyInPandas(score, schema), keys)
+
+
 def _against_reference(
     pts: DataFrame, reference: DataFrame, keys: Sequence[str], dims: int, self_in_reference: bool,
     id_col: str | None = None,
