@@ -89,6 +89,8 @@ class CentroidTable:
             per_run.setdefault(key[:-1], []).append((key[-1], list(vec)))
         if not self.runs:
             return points.withColumn("_cents", F.expr(_centroid_sql(per_run.get((), []))))
+        if not per_run:
+            return points.withColumn("_cents", F.expr(f"CAST(NULL AS {CENTROIDS_TYPE})")).where("false")
         if len(self.rows) <= LITERAL_CENTROID_LIMIT:
             # Few runs: one literal map from run key to that run's centroids, so a step
             # needs no join and no broadcast job.
@@ -152,8 +154,13 @@ def _sql_literal(v) -> str:
     return str(v)
 
 
+CENTROIDS_TYPE = "array<struct<j:int,c:array<double>>>"
+
+
 def _centroid_sql(cents) -> str:
     """SQL literal ``array(named_struct('j', j, 'c', array(...)), ...)`` of one run's centroids."""
+    if not cents:
+        return f"CAST(NULL AS {CENTROIDS_TYPE})"
     items = [
         f"named_struct('j', {j}, 'c', array({', '.join(f'{float(x)!r}D' for x in vec)}))"
         for j, vec in cents

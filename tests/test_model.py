@@ -171,3 +171,16 @@ def test_distributed_quantiles_equal_exact(spark):
     one = scaling.distributed_quantiles(df.where("run = 0"), ["a"], (0.05, 0.95), accuracy=50).first()
     ref = scaling.quantiles(df.where("run = 0"), ["a"], (0.05, 0.95)).first()
     assert one["_q0_a"] == pytest.approx(ref["_q0_a"]) and one["_q1_a"] == pytest.approx(ref["_q1_a"])
+
+
+def test_runs_too_small_for_the_model_keep_their_editors(spark):
+    from byline.operators.features import editor_features
+    from byline.operators.segmentation import segment
+    from tests.test_cleaning import excluded, frame, rows
+
+    data = []
+    for i in range(3):
+        data += rows(f"ed.{i}", 12, start=100 * i, signups=str(10 * (i + 1)))
+    features = editor_features(frame(spark, data), excluded(spark, []))
+    out = segment(features, k=4).editors.collect()
+    assert len(out) == 3 and all(r.cluster is None and r.segment is None for r in out)
