@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -26,14 +27,74 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
+def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the sub-folders named ``{prefix}=<n>`` (none when the folder is absent)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def compacted_root(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "_compacted"
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """All batch folders of a table (an empty table before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """The table's rows: the latest compacted base plus every batch folder written after it.
+
+    Batch folders are partitions named ``batch=<id>``, so the batches already folded into
+    the base are pruned from the scan. Before the first batch the table is empty.
+    """
+    cols = schema.fieldNames()
+    bases = _numbered_dirs(spark, compacted_root(table_dir), "upto")
+    batches = _numbered_dirs(spark, table_dir, "batch")
+    parts = []
+    upto = -1
+    if bases:
+        upto = bases[-1]
+        parts.append(spark.read.schema(schema).parquet(
+            os.path.join(compacted_root(table_dir), f"upto={upto:012d}")).select(*cols))
+    if any(b > upto for b in batches):
+        rows = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+        parts.append(rows.where(F.col("batch") > upto).select(*cols))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def compact(spark: SparkSession, table_dir: str, schema: StructType, fold) -> str | None:
+    """Folds the base and all batches so far into a new base; later reads skip those batches.
+
+    ``fold`` is the table's reduction (for example the latest snapshot per key, or sums of
+    partial aggregates); it must be associative, so folding a base again is harmless.
+    Earlier bases and batch folders are left in place.
+    """
+    batches = _numbered_dirs(spark, table_dir, "batch")
+    if not batches:
+        return None
+    upto = batches[-1]
+    rows = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+    bases = _numbered_dirs(spark, compacted_root(table_dir), "upto")
+    if bases:
+        base = spark.read.schema(schema).parquet(
+            os.path.join(compacted_root(table_dir), f"upto={bases[-1]:012d}")).select(*schema.fieldNames())
+        current = base.unionByName(rows.where(
+            (F.col("batch") > bases[-1]) & (F.col("batch") <= upto)).select(*schema.fieldNames()))
+    else:
+        current = rows.where(F.col("batch") <= upto).select(*schema.fieldNames())
+    target = os.path.join(compacted_root(table_dir), f"upto={upto:012d}")
+    fold(current).select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
+    return target
 
 
 def run_available(stream: DataFrame, handler, checkpoint_dir: str, name: str | None = None) -> StreamingQuery:

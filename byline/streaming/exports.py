@@ -12,7 +12,7 @@ from byline.config import DEFAULT, Settings
 from byline.functions import parse_publish_date
 from byline.operators.cleaning import exclusion_names, flagged_rows
 from byline.operators.snapshots import latest_snapshots
-from byline.streaming.common import file_stream, read_batches, run_available, write_batch
+from byline.streaming.common import compact, file_stream, read_batches, run_available, write_batch
 
 ARTICLE_SCHEMA = T.StructType(
     [
@@ -174,3 +174,25 @@ def run_snapshot_stream(
 
     stream = file_stream(spark, source_dir, ARTICLE_SCHEMA, files_per_batch)
     run_available(stream, handle, checkpoint_dir, None)
+
+
+def _sum_partials(parts: DataFrame, keys) -> DataFrame:
+    value_cols = [c for c in parts.columns if c not in keys]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+
+
+def compact_editor_tables(spark: SparkSession, table_dir: str) -> None:
+    """Folds the editor and monthly partial tables into bases, so reads stay proportional to editors."""
+    compact(spark, os.path.join(table_dir, "editors"), EDITOR_PARTIALS,
+            lambda df: _sum_partials(df, ["editor"]).select(
+                "editor", *[F.col(c).cast(EDITOR_PARTIALS[c].dataType) for c in EDITOR_PARTIALS.fieldNames()[1:]]))
+    compact(spark, os.path.join(table_dir, "months"), MONTH_PARTIALS,
+            lambda df: _sum_partials(df, ["editor", "month"]).select(
+                "editor", "month",
+                *[F.col(c).cast(MONTH_PARTIALS[c].dataType) for c in MONTH_PARTIALS.fieldNames()[2:]]))
+
+
+def compact_snapshots(spark: SparkSession, table_dir: str) -> None:
+    """Folds the snapshot batches into a base holding one row per article."""
+    compact(spark, os.path.join(table_dir, "snapshots"), ARTICLE_SCHEMA,
+            lambda df: latest_snapshots(df).select(*ARTICLE_SCHEMA.fieldNames()))

@@ -30,6 +30,8 @@ def test_snapshot_and_editor_streams(spark):
     exports.run_snapshot_stream(spark, os.path.join(landing, "*"), table, ckpt + "s", files_per_batch=1)
     exports.run_editor_stream(spark, os.path.join(landing, "*"), excluded(spark, []), table, ckpt + "e",
                               files_per_batch=1)
+    exports.compact_snapshots(spark, table)
+    exports.compact_editor_tables(spark, table)
     land(a, landing, "p2")
     exports.run_snapshot_stream(spark, os.path.join(landing, "*"), table, ckpt + "s", files_per_batch=1)
     exports.run_snapshot_stream(spark, os.path.join(landing, "*"), table, ckpt + "s", files_per_batch=1)
