@@ -40,3 +40,20 @@ def test_clean_rows_do_not_depend_on_partitioning(spark, data_root):
     a = cleaning.clean_articles(raw.coalesce(1), excluded).count()
     b = cleaning.clean_articles(raw.repartition(11), excluded).count()
     assert a == b
+
+
+def test_scans_read_only_needed_columns(spark, data_root):
+    df = articles.coerce_metrics(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "signups" in read_schema and "topic" not in read_schema and "entity" not in read_schema
+
+
+def test_editor_features_scan_the_articles_once(spark, data_root):
+    from byline.operators.features import editor_topic_stats
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    stats = editor_topic_stats(cleaning.flagged_rows(tables.articles(spark, data_dir)),
+                               tables.excluded_editors(spark, data_dir))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("articles.parquet") == 1
