@@ -276,6 +276,7 @@ __all__ = [
     "editor_aggregates",
     "editor_features",
     "editor_metrics",
+    "editor_topic_stats",
     "editor_scores",
     "editor_totals",
     "minmax_normalize",

@@ -210,20 +210,17 @@ def _means(assigned: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
 def _run_positions(points: DataFrame, runs: Sequence[str], order: Sequence[F.Column]) -> DataFrame:
     """Adds ``_pos`` (0-based rank in ``order`` within the run) and ``_n`` (points of the run).
 
-    With run keys a window per run ranks the points. A single global run is ranked
-    without moving all points to one task: the points are range-partitioned and
-    sorted, each partition numbers its rows, and per-partition counts (one row per
-    partition) give the offsets.
+    No run is ranked inside a single task: the points are range-partitioned on (run
+    keys, order) and sorted, each partition numbers its rows, and per-partition counts
+    (one row per partition) give global offsets. Runs are contiguous in that order, so
+    a point's rank in its run is its global rank minus the run's first global rank
+    (one row per run).
     """
     runs = list(runs)
-    if runs:
-        w = Window.partitionBy(*runs)
-        return points.withColumn("_pos", F.row_number().over(w.orderBy(*order)) - 1).withColumn(
-            "_n", F.count(F.lit(1)).over(w)
-        )
     spark = points.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = points.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    full_order = [F.asc(r) for r in runs] + list(order)
+    ranged = points.repartitionByRange(parts, *full_order).sortWithinPartitions(*full_order)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)
@@ -232,9 +229,13 @@ def _run_positions(points: DataFrame, runs: Sequence[str], order: Sequence[F.Col
     # One row per partition: the offsets table is bounded by the partition count.
     offsets = counts.withColumn(
         "_off", F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"), F.sum("_cnt").over(Window.partitionBy()).alias("_n"))
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn("_pos", F.col("_off") + F.col("_local")).drop("_mid", "_pid", "_local", "_off")
+    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
+    out = ranged.join(F.broadcast(offsets), "_pid").withColumn("_gpos", F.col("_off") + F.col("_local"))
+    starts = group(out, runs).agg(F.min("_gpos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    out = attach(out, starts, runs)
+    return out.withColumn("_pos", F.col("_gpos") - F.col("_start")).drop(
+        "_mid", "_pid", "_local", "_off", "_gpos", "_start"
+    )
 
 
 def kmeans_deterministic(
