@@ -18,20 +18,21 @@ def top_values(
     """Each editor's ``n`` most frequent non-null values of ``column``.
 
     ``counts`` has one row per (run, editor, value) with ``n_articles``; it is already
-    aggregated, so the window below ranks at most the distinct values of one editor.
-    Ties go to the smaller value in binary order. With ``with_share``, ``pct`` is the
-    count over all the editor's rows (null values included) times 100.
+    aggregated. Ties go to the smaller value in binary order. With ``with_share``,
+    ``pct`` is the count over all the editor's rows (null values included) times 100.
     """
     keys = list(keys)
     part = Window.partitionBy(*keys, "editor")
-    ranked = counts
-    if with_share:
-        ranked = ranked.withColumn("_total", F.sum("n_articles").over(part))
-    ranked = ranked.where(F.col(column).isNotNull()).withColumn(
+    # A rank-only window under a rank filter lets Spark keep each task's top n per
+    # editor before the shuffle, so an editor with very many distinct values stays cheap.
+    ranked = counts.where(F.col(column).isNotNull()).withColumn(
         "rank",
         F.row_number().over(part.orderBy(F.desc("n_articles"), F.asc(column))).cast("int"),
     )
     ranked = ranked.where(F.col("rank") <= n)
+    if with_share:
+        totals = counts.groupBy(*keys, "editor").agg(F.sum("n_articles").alias("_total"))
+        ranked = ranked.join(totals, keys + ["editor"])
     cols = [*keys, "editor", "rank", column, F.col("n_articles").cast("long").alias("n_articles")]
     if with_share:
         cols.append((F.col("n_articles") / F.col("_total") * F.lit(100.0)).alias("pct"))
