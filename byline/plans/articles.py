@@ -134,27 +134,26 @@ FROM staged"""
 def write_clean_and_rejects(articles: DataFrame, excluded: DataFrame, out_dir: str) -> dict:
     """Writes the clean rows and the quarantined rejects side by side and returns both paths.
 
-    The staged rows are computed once and persisted, so both tables come from the same
-    pass. Existing tables at those paths are replaced, so a rerun never appends.
+    The rows are staged once and written in one pass as a single table partitioned by
+    outcome (``clean`` or ``rejected``), so neither a cache nor a second computation is
+    needed; the two tables are the two partitions. An existing table at that path is
+    replaced, so a rerun never appends.
     """
-    staged = cleaning.staged_rows(articles, excluded).persist()
-    try:
-        clean = staged.where(F.col("_stage").isNull()).withColumn(
-            "published_at", parse_publish_date("published_at")
-        ).select(*articles.columns)
-        rejects = staged.where(F.col("_stage").isNotNull()).select(
-            "article_id", "export_id", F.col("_raw_editor").alias("editor"),
-            F.col("_stage").cast("int").alias("stage"),
-        )
-        paths = {
-            "clean_articles": os.path.join(out_dir, "clean_articles"),
-            "cleaning_rejects": os.path.join(out_dir, "cleaning_rejects"),
-        }
-        clean.write.mode("overwrite").parquet(paths["clean_articles"])
-        rejects.write.mode("overwrite").parquet(paths["cleaning_rejects"])
-        return paths
-    finally:
-        staged.unpersist()
+    staged = cleaning.staged_rows(articles, excluded)
+    outcome = F.when(F.col("_stage").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+    rows = staged.select(
+        *[parse_publish_date("published_at").alias("published_at") if c == "published_at" else F.col(c)
+          for c in articles.columns],
+        F.col("_raw_editor").alias("raw_editor"),
+        F.col("_stage").cast("int").alias("stage"),
+        outcome.alias("outcome"),
+    )
+    table = os.path.join(out_dir, "staged_articles")
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(table)
+    return {
+        "clean_articles": os.path.join(table, "outcome=clean"),
+        "cleaning_rejects": os.path.join(table, "outcome=rejected"),
+    }
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +162,8 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_clean_and_rejects(
         tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir), out
     )
-    return spark.read.parquet(paths["cleaning_rejects"])
+    rejects = spark.read.parquet(paths["cleaning_rejects"])
+    return rejects.select("article_id", "export_id", F.col("raw_editor").alias("editor"), "stage")
 
 
 CLEANING_REJECTS_SQL = f"""WITH {R.CLEAN_CTES}

@@ -91,3 +91,18 @@ def test_empty_input_gives_empty_features(spark):
     assert editor_features(empty, excluded(spark, [])).count() == 0
     f = cleaning.cleaning_funnel(empty, excluded(spark, [])).first()
     assert f.rows_in == 0 and f.pct_lost is None
+
+
+def test_quarantine_table_holds_clean_and_rejected_rows(spark):
+    import tempfile
+
+    from byline.plans.articles import write_clean_and_rejects
+
+    data = rows("ed.a", 12) + rows("ed.b", 3, start=50) + rows("ed.a", 1, start=80, rfv="x")
+    df, names = frame(spark, data), excluded(spark, [])
+    paths = write_clean_and_rejects(df, names, tempfile.mkdtemp(prefix="byline-quarantine-"))
+    clean = spark.read.parquet(paths["clean_articles"])
+    rejected = spark.read.parquet(paths["cleaning_rejects"])
+    expected = cleaning.clean_articles(df, names)
+    assert sorted(map(tuple, clean.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    assert sorted(r.stage for r in rejected.collect()) == [3, 3, 3, 5]
