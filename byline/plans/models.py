@@ -9,7 +9,8 @@ from byline.config import DEFAULT
 from byline.operators import features as feat
 from byline.operators import kmeans, pca, ranking, scaling
 from byline.operators import segments as seg
-from byline.operators.cleaning import clean_articles
+from byline.functions import parse_publish_date
+from byline.operators.cleaning import editor_gate, flagged_rows
 from byline.operators.segmentation import scaled_columns, scaled_points, segment, sweep, winsorized
 from byline.operators import silhouette as sil
 from byline.plans import duckdb_sql as R
@@ -345,19 +346,28 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_editors_by_month(spark: SparkSession, data_dir: str, exact_below: int = 1000) -> DataFrame:
     """Distinct active editors per publication month: HyperLogLog++ estimates (about 1% error).
 
-    Months whose estimate is under ``exact_below`` are recounted exactly, from the
-    (editor, month) pairs of those months only.
+    Clean dated rows are first reduced to distinct (editor, month) pairs by partial
+    aggregation; the editor-level cleaning rules (minimum rows, exclusion list) are
+    applied to those pairs, never to article rows. Months whose estimate is under
+    ``exact_below`` are recounted exactly from their pairs.
     """
     articles = tables.articles(spark, data_dir)
     excluded = tables.excluded_editors(spark, data_dir)
-    clean = clean_articles(articles, excluded).where(F.col("published_at").isNotNull())
-    monthly = clean.select("editor", F.trunc(F.to_date("published_at"), "month").alias("month"))
-    approx = monthly.groupBy("month").agg(F.approx_count_distinct("editor", 0.01).alias("editors"))
+    flagged = flagged_rows(articles)
+    gate = editor_gate(flagged, excluded).where(F.col("_enough") & ~F.col("_excluded")).select("editor")
+    month = F.trunc(F.to_date(parse_publish_date("published_at")), "month")
+    pairs = (
+        flagged.where(F.col("_complete") & F.col("_valid"))
+        .select("editor", month.alias("month"))
+        .where(F.col("month").isNotNull())
+        .groupBy("editor", "month").agg(F.count(F.lit(1)).alias("_rows"))
+        .join(gate, "editor", "left_semi")
+    )
+    approx = pairs.groupBy("month").agg(F.approx_count_distinct("editor", 0.01).alias("editors"))
+    # At most one row per calendar month of the publication span.
     small = approx.where(F.col("editors") < exact_below).select("month")
-    exact = (
-        monthly.join(F.broadcast(small), "month", "left_semi")
-        .groupBy("month", "editor").agg(F.lit(1).alias("_one"))
-        .groupBy("month").agg(F.count(F.lit(1)).alias("_exact"))
+    exact = pairs.join(F.broadcast(small), "month", "left_semi").groupBy("month").agg(
+        F.count(F.lit(1)).alias("_exact")
     )
     out = approx.join(exact, "month", "left")
     return out.select("month", F.coalesce("_exact", "editors").cast("long").alias("editors"))

@@ -65,3 +65,19 @@ def test_pca_matches_numpy_on_tables(spark, data_root):
         assert got[e] == pytest.approx(tuple(proj[i]), abs=1e-9)
     var = models.pca_variance(spark, data_dir).first()
     assert var.total == pytest.approx((vals[order[0]] + vals[order[1]]) / vals.sum())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approx_editors_by_month_within_bounds(spark, data_root, folder):
+    from byline.plans import duckdb_sql as R
+    from tests.duckdb_compare import rows_of_sql
+
+    data_dir = os.path.join(data_root, folder)
+    got = {r.month: r.editors for r in models.approx_editors_by_month(spark, data_dir).collect()}
+    _, exact = rows_of_sql(data_dir, f"""WITH {R.CLEAN_CTES}
+        SELECT CAST(date_trunc('month', published_at) AS DATE), count(DISTINCT editor) FROM clean
+        WHERE published_at IS NOT NULL GROUP BY 1""")
+    exact = dict(exact)
+    assert set(got) == set(exact)
+    for month, n in exact.items():
+        assert got[month] == n if n < 100 else abs(got[month] - n) <= 0.05 * n
