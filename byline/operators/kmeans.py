@@ -334,7 +334,7 @@ def kmeans_restarts(
         # Each point is fitted by every restart of its run: a fixed fan-out generated per row.
         restarts = F.explode(F.array(*[F.lit(r) for r in range(settings.restarts)])).alias("_restart")
         pts = base.select("*", F.col(ks).cast("int").alias("_k"), restarts).drop(ks)
-        max_k = settings.k_max
+        max_k = 0
     else:
         # Each point is fitted once per (k, restart) of the sweep: a fixed fan-out per row.
         grid = F.explode(F.array(*[
@@ -347,7 +347,7 @@ def kmeans_restarts(
     runs = keys + ["_k", "_restart"]
     pts = pts.checkpoint()
     if isinstance(ks, str):
-        max_k = max(max_k, pts.agg(F.max("_k")).first()[0] or 2)
+        max_k = pts.agg(F.max("_k")).first()[0] or 2
     cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed)
     for iteration in range(settings.max_iter):
         if not cents.update(_means(assign(pts, cents, runs), runs, dims)):
