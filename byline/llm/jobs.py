@@ -38,9 +38,9 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and positions of the secrets in every document."""
     found = secret_scan.scan(read_table(spark, data_dir, "documents"))
     text = F.concat_ws(",", F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))
+    kinds = F.transform("findings", lambda f: f["kind"])
     counts = [
-        F.size(F.filter("findings", lambda f, kind=kind: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in ("assign", "access", "hex")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")
     ]
     return found.select("doc_id", *counts, F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))
 
