@@ -90,8 +90,6 @@ class Settings:
     top_topics: int = 5
     top_entities: int = 10
     top_editors: int = 20
-    # Largest editor count for which the exact, quadratic silhouette is computed.
-    exact_silhouette_limit: int = 20000
     # Reference points per cluster used by the sampled silhouette estimate.
     silhouette_sample_per_cluster: int = 2000
     null_tokens: tuple = NULL_TOKENS

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from byline.config import DEFAULT, METRICS, REQUIRED, Settings
 from byline.functions.dates import parse_publish_date
 from byline.functions.numbers import parse_number
-from byline.functions.text import fold_name, is_present, strip_edges
+from byline.functions.text import fold_name, is_present, null_if_token, strip_edges
 from byline.operators.util import group
 
 
@@ -90,7 +90,7 @@ def flagged_rows(articles: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     """Raw rows with the row-level stage results, without any join or shuffle.
 
     Adds ``_raw_editor`` (the editor as delivered) and ``_complete`` (stage 1), folds
-    editor and author (stage 2), parses the metrics into doubles and sets ``_valid``
+    editor and author (stage 2), turns null tokens of topic and entity into null, parses the metrics into doubles and sets ``_valid``
     (stage 5).
     """
     rows = articles.withColumns(
@@ -100,6 +100,8 @@ def flagged_rows(articles: DataFrame, settings: Settings = DEFAULT) -> DataFrame
         }
     )
     rows = normalize_names(rows, settings)
+    labels = [c for c in ("topic", "entity") if c in rows.columns]
+    rows = rows.withColumns({c: null_if_token(c, settings.null_tokens) for c in labels})
     rows = rows.withColumns({c: parse_number(c) for c in METRICS})
     valid = F.lit(True)
     for c in METRICS:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from byline.config import DEFAULT, METRICS, Settings
 from byline.operators.cleaning import exclusion_names, flagged_rows
 from byline.operators.util import attach, group
+from byline.session import cut
 
 TOTALS_COLUMNS = ("editor", "n_articles", "signups", "pageviews", "scroll", "rfv", "ads_per_page")
 
@@ -102,7 +103,7 @@ def editor_aggregates(
     if stats is None:
         # The per-(editor, topic) table feeds several branches below; checkpointing it
         # to the shared folder means the article rows are scanned exactly once.
-        stats = editor_topic_stats(flagged, excluded, keys).checkpoint()
+        stats = cut(editor_topic_stats(flagged, excluded, keys))
     by_editor = keys + ["editor"]
     n = F.col("n_articles").cast("double")
     first = group(stats, keys, "editor").agg(

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from byline.config import DEFAULT, Settings
 from byline.operators.util import attach, group
+from byline.session import cut
 
 
 def vector(columns: Sequence[str]) -> F.Column:
@@ -68,7 +69,7 @@ class CentroidTable:
             self._df = None
         else:
             self.rows = None
-            self._df = cents.select(*self.runs, "cluster", "_c").checkpoint()
+            self._df = cut(cents.select(*self.runs, "cluster", "_c"))
 
     @property
     def df(self) -> DataFrame:
@@ -132,7 +133,7 @@ class CentroidTable:
         out = self.df.join(new, self.runs + ["cluster"], "left")
         changed = F.col("_new").isNotNull() & (F.col("_new") != F.col("_c"))
         out = out.select(*self.runs, "cluster", F.coalesce("_new", "_c").alias("_c"), changed.alias("_moved"))
-        out = out.checkpoint()
+        out = cut(out)
         moved = out.where("_moved").limit(1).count() > 0
         self._df = out.drop("_moved")
         return moved
@@ -143,7 +144,7 @@ class CentroidTable:
             for r in extra.collect():
                 self.rows[self._key(r)] = r["_c"]
         else:
-            self._df = self._df.unionByName(extra.select(*self.runs, "cluster", "_c")).checkpoint()
+            self._df = cut(self._df.unionByName(extra.select(*self.runs, "cluster", "_c")))
 
 
 def _sql_literal(v) -> str:
@@ -221,7 +222,7 @@ def _run_positions(points: DataFrame, runs: Sequence[str], order: Sequence[F.Col
     parts = max(1, spark.sparkContext.defaultParallelism)
     full_order = [F.asc(r) for r in runs] + list(order)
     ranged = points.repartitionByRange(parts, *full_order).sortWithinPartitions(*full_order)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ranged = cut(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)
     )
@@ -267,7 +268,7 @@ def kmeans_deterministic(
     pts = _run_positions(pts, keys, [F.desc(order_col), F.asc(id_col)])
     pts = pts.where(F.col("_n") >= F.col("_k"))
     pts = pts.withColumn("_bucket", F.floor(F.col("_pos") * F.col("_k") / F.col("_n")).cast("int"))
-    pts = pts.select(*keys, id_col, "_x", "_bucket").checkpoint()
+    pts = cut(pts.select(*keys, id_col, "_x", "_bucket"))
     cents = CentroidTable(_means(pts.withColumnRenamed("_bucket", "cluster"), keys, dims), keys)
     work = pts.drop("_bucket")
     for step in range(1, steps + 1):
@@ -345,7 +346,7 @@ def kmeans_restarts(
         max_k = max(ks)
     pts = attach(pts, n, keys).where(F.col("_n") > F.col("_k")).drop("_n")
     runs = keys + ["_k", "_restart"]
-    pts = pts.checkpoint()
+    pts = cut(pts)
     if isinstance(ks, str):
         max_k = pts.agg(F.max("_k")).first()[0] or 2
     cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed)
@@ -363,10 +364,10 @@ def kmeans_restarts(
             F.struct((F.col("_nonempty") != F.col("_k")).alias("_short"), "inertia", "_restart"),
         ).alias("_b")
     )
-    best = best.select(
+    best = cut(best.select(
         *keys, "_k", F.col("_b._restart").alias("_restart"), F.col("_b.inertia").alias("inertia"),
         F.col("_b._nonempty").cast("int").alias("clusters"),
-    ).checkpoint()
+    ))
     kept = assigned.join(best.select(*keys, "_k", "_restart"), keys + ["_k", "_restart"], "left_semi")
     # With a per-run k column the runs are already identified by their keys.
     kcols = [] if isinstance(ks, str) else [F.col("_k").alias("k")]

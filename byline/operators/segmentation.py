@@ -21,6 +21,7 @@ from byline.operators.scaling import robust_scale, winsorize
 from byline.operators.segments import segment_labels
 from byline.operators.silhouette import silhouette
 from byline.operators.util import attach
+from byline.session import cut
 
 SEGMENT_COLUMNS = (
     "editor", "n_articles", "signups", "pageviews", "scroll", "rfv", "ads_per_page", "efficiency",
@@ -43,7 +44,7 @@ def scaled_points(features: DataFrame, keys: Sequence[str] = (), settings: Setti
     s = robust_scale(w, [f"{c}_w" for c in cols], keys, out_names=[f"{c}_s" for c in cols])
     out = s.select(*keys, "editor", F.col("score").alias("_score"), *[f"{c}_s" for c in cols])
     out = out.withColumnRenamed("_score", "score")
-    return out.checkpoint() if checkpoint else out
+    return cut(out) if checkpoint else out
 
 
 def scaled_columns(settings: Settings = DEFAULT) -> list[str]:
@@ -76,8 +77,7 @@ class Segmentation:
     def silhouette(self) -> DataFrame:
         cols = scaled_columns(self.settings)
         keys = list(self.keys)
-        return silhouette(self.assigned.join(self.points, keys + ["editor"]), cols, keys,
-                          self.settings.exact_silhouette_limit, self.settings.silhouette_sample_per_cluster)
+        return silhouette(self.assigned.join(self.points, keys + ["editor"]), cols, keys)
 
 
 def sweep(points: DataFrame, keys: Sequence[str] = (), deterministic: bool = False,
@@ -96,8 +96,7 @@ def sweep(points: DataFrame, keys: Sequence[str] = (), deterministic: bool = Fal
         assigned, fitted = kmeans.kmeans_restarts(points, cols, keys, ks, settings)
         fitted = fitted.select(*keys, "k", "inertia")
     with_x = assigned.join(points, keys + ["editor"])
-    sil = silhouette(with_x, cols, keys + ["k"], settings.exact_silhouette_limit,
-                     settings.silhouette_sample_per_cluster)
+    sil = silhouette(with_x, cols, keys + ["k"])
     return fitted.join(sil.select(*keys, "k", "silhouette"), keys + ["k"], "left").select(
         *keys, F.col("k").cast("int"), "inertia", "silhouette"
     )
@@ -130,7 +129,7 @@ def segment(
         else:
             assigned, _ = kmeans.kmeans_restarts(points, cols, keys, [k], settings)
             assigned = assigned.drop("k")
-    assigned = assigned.checkpoint()
+    assigned = cut(assigned)
     scored = assigned.join(features.select(*keys, "editor", "score"), keys + ["editor"])
     labels = segment_labels(scored, keys, settings.segment_names)
     model = pca.fit(points, cols, keys)
@@ -148,5 +147,5 @@ def segment(
     result = Segmentation(editors, points, labels, assigned.select(*keys, "editor", "cluster"), variance,
                           deterministic, settings, tuple(keys))
     if with_sweep:
-        result.sweep.checkpoint()
+        cut(result.sweep)
     return result

@@ -5,12 +5,11 @@ and ``b`` the smallest mean distance to the members of another non-empty cluster
 ``s = (b - a) / max(a, b)``, and 0 for a point alone in its cluster (or when
 ``a = b = 0``). The score is the mean of ``s`` over all points.
 
-The exact score needs every pairwise distance. Points are never paired up in a
-DataFrame: the reference points (at most ``exact_limit`` of them, checked by a
-count) are broadcast once as NumPy arrays and every task measures its own slice
-of query points against them in vectorised blocks. Larger clusterings use
-:func:`sampled_silhouette`, which measures every point against a bounded,
-hash-chosen sample of each cluster.
+The exact score needs every pairwise distance. The points of a run are dealt into
+blocks of bounded size; every pair of blocks is measured in its own vectorised call,
+which returns sums per point and cluster instead of pairs. For very large runs a
+caller can choose :func:`sampled_silhouette`, which measures every point against a
+bounded, hash-chosen sample of each cluster.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
 from byline.operators.shipping import ship_with_tasks
-from byline.operators.util import group
+from byline.operators.util import attach, group
+from byline.session import cut
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -78,52 +78,59 @@ def _result(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(*keys, "clusters", F.when(ok, F.col("_mean")).alias("silhouette"))
 
 
-def silhouette(
-    assigned: DataFrame,
-    features: Sequence[str],
-    keys: Sequence[str] = (),
-    exact_limit: int = DEFAULT.exact_silhouette_limit,
-    sample_per_cluster: int = DEFAULT.silhouette_sample_per_cluster,
-) -> DataFrame:
+def _distance_sums(dims: int):
+    """Summed distances of each query point of a block to the members of every cluster in another block."""
+
+    def run(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if not len(queries) or not len(others):
+            return pd.DataFrame({"_p": [], "other": [], "total": []})
+        q, r = (np.stack(side["_x"].to_numpy()).reshape(-1, dims) for side in (queries, others))
+        names, label = np.unique(others["cluster"].to_numpy(), return_inverse=True)
+        member = np.eye(len(names))[label]
+        step = max(1, 4_000_000 // max(1, r.size))
+        sums = np.concatenate([_exact_distances(q[i:i + step], r) @ member for i in range(0, len(q), step)])
+        return pd.DataFrame({
+            "_p": np.repeat(queries["_p"].to_numpy(), len(names)), "other": np.tile(names, len(q)), "total": sums.ravel()
+        })
+
+    return run
+
+
+def silhouette(assigned: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Mean silhouette per run: ``clusters`` (non-empty ones) and ``silhouette`` (null unless 2 <= clusters < n).
 
-    ``assigned`` holds the run keys, ``cluster`` and the feature columns. A single run
-    is exact up to ``exact_limit`` points (broadcast once, scored in parallel slices);
-    keyed runs are exact when the largest has at most ``exact_limit`` points (each run
-    scored in its own grouped call). Larger runs are estimated with
-    :func:`sampled_silhouette`.
+    ``assigned`` holds the run keys, ``cluster`` and the feature columns. Exact at every size:
+    the work grows with the square of a run's points.
     """
     keys = list(keys)
-    pts = assigned.select(*keys, F.col("cluster").cast("int").alias("cluster"),
-                          *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(features)])
-    if keys:
-        largest = pts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= exact_limit:
-            return _per_run(pts, keys, len(features))
-        return sampled_silhouette(assigned, features, keys, sample_per_cluster)
-    total = pts.limit(exact_limit + 1).count()
-    if total > exact_limit:
-        return sampled_silhouette(assigned, features, keys, sample_per_cluster)
-    query = pts.repartition(pts.sparkSession.sparkContext.defaultParallelism) if total > BLOCK else pts
-    return _against_reference(query, pts, keys, len(features), self_in_reference=True)
-
-
-def _per_run(pts: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
-    """Exact silhouette of many small runs: each run's points (at most the exact limit,
-    checked by the caller) are scored together in one grouped Pandas call, so runs
-    spread over all tasks and nothing is broadcast."""
-    keys = list(keys)
-    fcols = [f"_f{i}" for i in range(dims)]
-
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[fcols].to_numpy(dtype=float)
-        lab = pdf["cluster"].to_numpy(dtype=np.int64)
-        out = silhouette_values(x, lab, x, lab, True)
-        return pd.DataFrame({**{c: pdf[c] for c in keys}, "cluster": pdf["cluster"], "_s": out})
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pts.schema.fields if f.name in keys])
-    schema += ", cluster int, _s double"
-    return _result(pts.groupBy(*keys).applyInPandas(score, schema), keys)
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    pts = assigned.select(*keys, F.col("cluster").cast("int").alias("cluster"), x.alias("_x"))
+    pts = cut(pts.withColumn("_p", F.monotonically_increasing_id()))
+    blocks = group(pts, keys).agg(F.ceil(F.count("_p") / BLOCK).cast("int").alias("_blocks"))
+    dealt = attach(pts, blocks, keys).withColumn("_own", F.pmod(F.xxhash64("_p"), F.col("_blocks")).cast("int"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    queries = dealt.select(*keys, "_p", "_x", F.col("_own").alias("_q"), everywhere.alias("_r"))
+    fresh = [F.col(c).alias(c) for c in (*keys, "cluster", "_x")]  # new columns, so both sides can meet again
+    others = dealt.select(*fresh, everywhere.alias("_q"), F.col("_own").alias("_r"))
+    met = [*keys, "_q", "_r"]
+    sums = queries.groupBy(*met).cogroup(others.groupBy(*met)).applyInPandas(
+        _distance_sums(len(features)), "_p long, other int, total double"
+    )
+    sums = sums.groupBy("_p", "other").agg(F.sum("total").alias("total"))
+    sizes = group(pts, keys, "cluster").agg(F.count("_p").alias("_size"))
+    to_cluster = (
+        pts.select(*keys, "cluster", "_p").join(sums, "_p")
+        .join(sizes.withColumnRenamed("cluster", "other"), [*keys, "other"])
+    )
+    own = F.col("cluster") == F.col("other")
+    points = to_cluster.groupBy(*keys, "cluster", "_p").agg(
+        F.max(F.when(own, F.col("_size"))).alias("_size"),
+        F.max(F.when(own, F.col("total") / F.greatest(F.col("_size") - 1, F.lit(1)))).alias("a"),
+        F.min(F.when(~own, F.col("total") / F.col("_size"))).alias("b"),
+    )
+    larger = F.greatest("a", "b")
+    scored = F.when((F.col("_size") > 1) & F.col("b").isNotNull() & (larger > 0), (F.col("b") - F.col("a")) / larger)
+    return _result(points.withColumn("_s", F.coalesce(scored, F.lit(0.0))), keys)
 
 
 def _against_reference(

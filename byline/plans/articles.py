@@ -162,7 +162,9 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_clean_and_rejects(
         tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir), out
     )
-    rejects = spark.read.parquet(paths["cleaning_rejects"])
+    # Without rejects the table has no such folder, so the whole table is read by outcome.
+    table = spark.read.schema("article_id long, export_id long, raw_editor string, stage int, outcome string")
+    rejects = table.parquet(os.path.dirname(paths["cleaning_rejects"])).where("outcome = 'rejected'")
     return rejects.select("article_id", "export_id", F.col("raw_editor").alias("editor"), "stage")
 
 

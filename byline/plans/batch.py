@@ -25,7 +25,7 @@ from byline.operators import segments as seg
 from byline.operators.cleaning import flagged_rows
 from byline.operators.segmentation import SEGMENT_COLUMNS, Segmentation, segment
 from byline.plans.models import SEGMENTED_EDITORS_CTES
-from byline.session import work_dir
+from byline.session import cut, work_dir
 from byline.sources import csv_files, tables
 
 REPORT_FILES = {
@@ -100,11 +100,11 @@ def run_pipeline(
     articles = as_text(articles)
     flagged = flagged_rows(articles, settings)
     # One scan of the articles: the per-(editor, topic) table feeds features and top topics.
-    stats = feat.editor_topic_stats(flagged, excluded).checkpoint()
+    stats = cut(feat.editor_topic_stats(flagged, excluded))
     features = feat.editor_features(articles, excluded, settings=settings, flagged=flagged, stats=stats)
-    features = features.checkpoint()
+    features = cut(features)
     result = segment(features, k=k, settings=settings)
-    editors = result.editors.checkpoint()
+    editors = cut(result.editors)
     counts = feat.topic_counts(flagged, excluded, settings=settings, stats=stats)
     topics = ranking.top_values(counts, "topic", settings.top_topics, with_share=True)
     summary = seg.segment_summary(editors)

@@ -85,7 +85,8 @@ excl AS (
   SELECT {"".join(f"{c}, " for c in by if c not in ("article_id", "export_id"))}article_id, export_id,
     exported_at, editor_f AS editor, author_f AS author,
     signups_num AS signups, pageviews_num AS pageviews, scroll_num AS scroll,
-    rfv_num AS rfv, ads_per_page_num AS ads_per_page, published_ts AS published_at, topic, entity
+    rfv_num AS rfv, ads_per_page_num AS ads_per_page, published_ts AS published_at,
+    CASE WHEN topic NOT IN ({TOKENS}) THEN topic END AS topic, CASE WHEN entity NOT IN ({TOKENS}) THEN entity END AS entity
   FROM staged WHERE stage IS NULL
 )"""
 

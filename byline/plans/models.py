@@ -14,6 +14,7 @@ from byline.operators.cleaning import editor_gate, flagged_rows
 from byline.operators.segmentation import scaled_columns, scaled_points, segment, sweep, winsorized
 from byline.operators import silhouette as sil
 from byline.plans import duckdb_sql as R
+from byline.session import cut
 from byline.sources import tables
 
 FEATURES = list(DEFAULT.cluster_features)
@@ -82,7 +83,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deterministic(spark: SparkSession, data_dir: str):
     points = scaled_points(_features(spark, data_dir))
-    assigned = kmeans.kmeans_deterministic(points, scaled_columns(), k=DEFAULT.k).checkpoint()
+    assigned = cut(kmeans.kmeans_deterministic(points, scaled_columns(), k=DEFAULT.k))
     return points, assigned
 
 
@@ -392,7 +393,7 @@ def segment_editors_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir), keys=keys
     )
     points = scaled_points(features, keys)
-    assigned = kmeans.kmeans_deterministic(points, scaled_columns(), keys, k=DEFAULT.k).checkpoint()
+    assigned = cut(kmeans.kmeans_deterministic(points, scaled_columns(), keys, k=DEFAULT.k))
     scored = assigned.join(points.select(*keys, "editor", "score"), keys + ["editor"])
     labels = seg.segment_labels(scored, keys)
     out = scored.join(labels.select(*keys, "cluster", "segment"), keys + ["cluster"], "left")

@@ -68,7 +68,8 @@ def write_csv_file(df: DataFrame, path: str, headers=None, bom: bool = True) ->
 
     Rows keep the order of ``df``. ``headers`` maps column names to the names written
     in the header line. An existing file at ``path`` is replaced. Fields are quoted
-    when they hold a comma, a quote or a line break, and nulls are written empty.
+    when they hold a comma, a quote or a line break. Nulls are written empty and empty text
+    as two quotes; spaces at the edges are kept.
     The rows pass through one task, which is what a single file needs; large tables
     should be written partitioned with :meth:`DataFrame.write` instead.
     """
@@ -82,7 +83,8 @@ def write_csv_file(df: DataFrame, path: str, headers=None, bom: bool = True) ->
     (
         out.coalesce(1).write.mode("overwrite")
         .option("header", True).option("encoding", "UTF-8")
-        .option("quote", '"').option("escape", '"').option("emptyValue", "")
+        .option("quote", '"').option("escape", '"').option("emptyValue", '""').option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
     jvm = spark.sparkContext._jvm
@@ -106,6 +108,8 @@ def read_csv_file(spark: SparkSession, path: str, schema: T.StructType, headers=
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     df = (
         spark.read.schema(text_schema).option("header", True).option("encoding", "UTF-8")
-        .option("quote", '"').option("escape", '"').option("multiLine", True).csv(path)
+        .option("quote", '"').option("escape", '"').option("multiLine", True)
+        .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -23,7 +23,8 @@ from byline.functions.text import null_if_token
 
 # One field after a leading comma: a quoted field (commas, line breaks and "" escapes
 # allowed inside) or a run of characters without commas.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher from recursing, so fields may be of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 
 

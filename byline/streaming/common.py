@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -28,7 +27,10 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers of the sub-folders named ``{prefix}=<n>`` (none when the folder is absent)."""
+    """Numbers of the finished sub-folders named ``{prefix}=<n>`` (none when the folder is absent).
+
+    A folder without the writer's success mark is left from an interrupted run and doesn't count.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +39,8 @@ def _numbered_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
+        finished = status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if finished and name.startswith(prefix + "="):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -46,11 +49,11 @@ def compacted_root(table_dir: str) -> str:
     return table_dir.rstrip("/") + "_compacted"
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType, last: int | None = None) -> DataFrame:
     """The table's rows: the latest compacted base plus every batch folder written after it.
 
-    Batch folders are partitions named ``batch=<id>``, so the batches already folded into
-    the base are pruned from the scan. Before the first batch the table is empty.
+    Only finished folders are read, and those already folded into the base are left out;
+    ``last`` leaves out later batches too. Before the first batch the table is empty.
     """
     cols = schema.fieldNames()
     bases = _numbered_dirs(spark, compacted_root(table_dir), "upto")
@@ -61,9 +64,9 @@ def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
         upto = bases[-1]
         parts.append(spark.read.schema(schema).parquet(
             os.path.join(compacted_root(table_dir), f"upto={upto:012d}")).select(*cols))
-    if any(b > upto for b in batches):
-        rows = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
-        parts.append(rows.where(F.col("batch") > upto).select(*cols))
+    fresh = [batch_path(table_dir, b) for b in batches if b > upto and (last is None or b <= last)]
+    if fresh:
+        parts.append(spark.read.schema(schema).parquet(*fresh).select(*cols))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
@@ -82,16 +85,12 @@ def compact(spark: SparkSession, table_dir: str, schema: StructType, fold) -> st
     batches = _numbered_dirs(spark, table_dir, "batch")
     if not batches:
         return None
-    upto = batches[-1]
-    rows = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+    # A batch that stopped half-way is replayed under its number, so a base must end before it.
+    upto = next((b for b, following in zip(batches, batches[1:]) if following != b + 1), batches[-1])
     bases = _numbered_dirs(spark, compacted_root(table_dir), "upto")
-    if bases:
-        base = spark.read.schema(schema).parquet(
-            os.path.join(compacted_root(table_dir), f"upto={bases[-1]:012d}")).select(*schema.fieldNames())
-        current = base.unionByName(rows.where(
-            (F.col("batch") > bases[-1]) & (F.col("batch") <= upto)).select(*schema.fieldNames()))
-    else:
-        current = rows.where(F.col("batch") <= upto).select(*schema.fieldNames())
+    if bases and upto <= bases[-1]:
+        return None
+    current = read_batches(spark, table_dir, schema, upto)
     target = os.path.join(compacted_root(table_dir), f"upto={upto:012d}")
     fold(current).select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
     return target
