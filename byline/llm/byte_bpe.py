@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _MASK = (1 << 64) - 1
 _GONE = (1 << 32) - 1  # marks a byte that was merged into its left neighbour
 
@@ -83,7 +83,13 @@ class ByteBpe:
         self.whole = PerfectHash(ranks)
         self.split = regex.compile(pattern).findall
         self.single = [ranks[bytes([b])] for b in range(256)]
-        self.token = {rank: token for token, rank in ranks.items()}
+        # The tokens' bytes in a row, with the start and length of each id.
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.bytes = np.frombuffer(b"".join(tokens.values()), dtype=np.uint8)
+        self.length = np.zeros(max(tokens) + 1, dtype=np.int64)
+        self.length[list(tokens)] = [len(token) for token in tokens.values()]
+        self.start = np.zeros(len(self.length), dtype=np.int64)
+        self.start[list(tokens)] = np.cumsum([0, *map(len, tokens.values())])[:-1]
         # Every way to cut a token into two tokens is a possible merge of that pair.
         self.merge = {
             ranks[t[:i]] << 32 | ranks[t[i:]]: r
@@ -139,9 +145,13 @@ class ByteBpe:
         """Token ids of ``text``; no special tokens."""
         return np.frombuffer(self.pack(text), dtype=np.uint32).tolist()
 
-    def decode(self, ids: Iterable[int]) -> bytes:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> bytes:
         """The bytes behind ``ids``."""
-        return b"".join(map(self.token.__getitem__, ids))
+        ids = np.asarray(ids, dtype=np.int64)
+        length = self.length[ids]
+        ends = np.cumsum(length)
+        shift = np.repeat(self.start[ids] - ends + length, length)
+        return self.bytes[shift + np.arange(len(shift))].tobytes()
 
 
 class _Remembered(dict):
@@ -185,7 +195,7 @@ def round_trip(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     def digests(codec: ByteBpe, text: str) -> tuple:
         ids = np.frombuffer(codec.pack(text), dtype=np.uint32)
         packed = ids.astype("<u4").tobytes()
-        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(codec.decode(ids.tolist())).hexdigest()
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
 
     return _apply(df, ranks_path, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
