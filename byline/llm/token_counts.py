@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline.llm.byte_bpe import SPLIT_PATTERN
+from byline.llm.contents import addressed, bearers, texts_of
 from byline.session import cut, work_dir
 
 TOKEN_LIMIT = 1024
-CACHE_SCHEMA = "content_digest string, tokenizer_digest string, n_tokens long"
+CACHE_SCHEMA = "digest binary, tokenizer_digest string, n_tokens long"
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -107,26 +108,25 @@ def count_tokens(
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
     cached = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer_digest") == version)
 
-    texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("content_digest", F.sha2("text", 256))
-    keys = cut(texts.select("id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes")))
-    # Each content that the cache lacks is encoded where its first row lies; only digests are shuffled before that.
-    misses = keys.groupBy("content_digest").agg(F.min("id").alias("id")).join(cached, "content_digest", "left_anti")
-    to_encode = texts.join(misses, ["content_digest", "id"], "left_semi").select("content_digest", "text")
+    texts = addressed(df, id_col, text_col)
+    keys = cut(texts.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
+    # Only digests are shuffled to find what the cache lacks; then each of those contents is encoded once.
+    to_encode = texts_of(texts, bearers(keys).join(cached, "digest", "left_anti")).select("digest", "text")
     shared = spark.sparkContext.broadcast(content)  # one tokenizer file
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = counter(tokenizer_path, shared.value)
         for pdf in batches:
-            yield pd.DataFrame({"content_digest": pdf["content_digest"], "n_tokens": count(pdf["text"].tolist())})
+            yield pd.DataFrame({"digest": pdf["digest"], "n_tokens": count(pdf["text"].tolist())})
 
-    fresh = to_encode.mapInPandas(run, "content_digest string, n_tokens long")
-    fresh.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache_path)
-    # A content whose first row was stored twice, or two runs at once, may have left equal lines.
+    # A stored row may be repeated with its id, so the counts are made distinct before they are appended.
+    fresh = to_encode.mapInPandas(run, "digest binary, n_tokens long").dropDuplicates(["digest"])
+    fresh.select("digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache_path)
+    # Two runs at once may have appended the same content.
     counts = (
         spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer_digest") == version)
-        .groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
+        .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     )
-    return keys.join(counts, "content_digest").select(
+    return keys.join(counts, "digest").select(
         F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
