@@ -17,6 +17,7 @@ from byline.operators import segments as seg
 from byline.operators.segmentation import scaled_points, segment, sweep
 from byline.plans.editors import kpis
 from byline.plans.uploads import upload_features
+from byline.session import cut
 from byline.sources import tables
 
 # Fewest clean editors an upload needs before its editors are segmented.
@@ -29,6 +30,7 @@ class RequestRuns:
     """Requests with their status and, when fitted, the model run of each (upload, k)."""
 
     requests: DataFrame
+    features: DataFrame
     editors: DataFrame | None
     points: DataFrame | None
     silhouette: DataFrame | None
@@ -58,12 +60,13 @@ def _runs(spark: SparkSession, data_dir: str, with_model: bool = True) -> Reques
         "status",
         F.when(~F.col("_loaded"), F.lit("load_error")).when(model_ok, F.lit("ok")).otherwise(F.lit("model_error")),
     )
+    req = cut(req)
     if not with_model:
-        return RequestRuns(req, None, None, None, None)
+        return RequestRuns(req, features, None, None, None, None)
     runs = req.where(F.col("status") == "ok").select(*RUN).distinct()
     run_features = features.join(runs, "upload_id").withColumn("_run_k", F.col("k"))
     result = segment(run_features, RUN, k="_run_k")
-    return RequestRuns(req, result.editors, result.points, result.silhouette, result.variance)
+    return RequestRuns(req, features, result.editors, result.points, result.silhouette, result.variance)
 
 
 def upload_segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +107,9 @@ def request_segment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every successful request, its upload's elbow table for k = 2..10."""
-    features, _ = upload_features(spark, data_dir)
     runs = _runs(spark, data_dir, with_model=False)
     ok = runs.requests.where(F.col("status") == "ok").select("request_id", "upload_id")
     uploads = ok.select("upload_id").distinct()
-    points = scaled_points(features.join(uploads, "upload_id", "left_semi"), ["upload_id"])
+    points = scaled_points(runs.features.join(uploads, "upload_id", "left_semi"), ["upload_id"])
     table = sweep(points, ["upload_id"])
     return ok.join(table, "upload_id").select("request_id", "k", "inertia", "silhouette")

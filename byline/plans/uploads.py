@@ -14,6 +14,7 @@ from byline.functions import parse_publish_date
 from byline.operators import features as feat
 from byline.operators import ranking
 from byline.plans.editors import kpis
+from byline.session import cut
 from byline.sources import tables
 from byline.sources import uploads as up
 
@@ -38,9 +39,8 @@ def upload_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid upload: data records, header fields, first and last publication date."""
     uploads = tables.article_uploads(spark, data_dir)
-    recs = up.records(uploads)
-    valid = up.validation(uploads, recs).where("ok").select("upload_id", "n_columns")
-    rows = up.parse(uploads, recs)
+    valid = up.validation(uploads).where("ok").select("upload_id", "n_columns")
+    rows = up.parse(uploads)
     day = F.to_date(parse_publish_date("published_at"))
     per = rows.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
@@ -58,11 +58,10 @@ def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The editor feature table of every valid upload (keyed by ``upload_id``) and the valid uploads."""
     uploads = tables.article_uploads(spark, data_dir)
-    recs = up.records(uploads)
-    valid = up.validation(uploads, recs).where("ok").select("upload_id")
-    rows = up.parse(uploads, recs)
+    valid = up.validation(uploads).where("ok").select("upload_id")
+    rows = up.parse(uploads)
     features = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=KEYS)
-    return features, valid
+    return cut(features), valid
 
 
 def upload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,12 +93,13 @@ def write_csv_file(df: DataFrame, path: str, headers=None, bom: bool = True) ->
     fs = src_dir.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(target):
-        fs.delete(target, False)
-    if parts:
-        fs.rename(parts[0], target)
-    else:
-        fs.create(target, True).close()
+    options = jvm.org.apache.hadoop.fs.Options.Rename
+    replace = spark.sparkContext._gateway.new_array(options, 1)
+    replace[0] = options.OVERWRITE
+    fs.mkdirs(target.getParent())
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(parts[0]), fs.makeQualified(target), replace
+    )
     fs.delete(src_dir, True)
     return path
 

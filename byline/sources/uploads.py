@@ -1,26 +1,21 @@
 """Uploaded CSV files: encoding check, header validation and parsing into article rows.
 
-Each upload is one row holding the file's bytes. Parsing stays in the JVM:
-
-* the bytes are decoded as ISO-8859-1 (every byte decodes) and split into
-  physical lines;
-* a running count of double quotes per upload tells which line ends fall inside
-  a quoted field, so multi-line quoted fields are stitched back into one record;
-* fields are extracted with one regular expression (quoted fields may hold commas
-  and ``""`` escapes) and matched to the header by name.
-
-The window that numbers lines is partitioned by upload, so uploads are spread over
-all tasks and each task holds only the lines of the uploads it owns.
+Each upload is one row holding the file's bytes. Parsing stays in the JVM and inside that row:
+the bytes are decoded (as ISO-8859-1 every byte decodes), one regular expression splits
+the text into records and another one splits a record into fields, which are matched to
+the header by name. Only then does the row become one row per record, so no shuffle is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from byline.config import ARTICLE_FIELDS, DEFAULT, HEADER_NAMES, REQUIRED
 from byline.functions.text import null_if_token
 
+# One record that isn't empty: it ends at a line break outside quotes.
+RECORD_PATTERN = r'((?:[^"\n]++|"[^"]*+"?+)++)'
 # One field after a leading comma: a quoted field (commas, line breaks and "" escapes
 # allowed inside) or a run of characters without commas.
 # Possessive repeats keep the matcher from recursing, so fields may be of any length.
@@ -41,33 +36,16 @@ def encoding_check(uploads: DataFrame) -> DataFrame:
 
 
 def records(uploads: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Non-empty records of every upload: ``upload_id``, ``record_no`` (0 = header) and ``fields``."""
-    text = F.decode(F.col("content"), encoding)
-    lines = uploads.select("upload_id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    by_upload = Window.partitionBy("upload_id").orderBy("pos")
-    lines = lines.withColumn("_q", F.sum(quotes).over(by_upload.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = ((F.col("_q") - quotes) % 2 == 0).cast("int")
-    lines = lines.withColumn("_start", starts)
-    lines = lines.withColumn(
-        "_rec", F.sum("_start").over(by_upload.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    recs = lines.groupBy("upload_id", "_rec").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda s: s["line"]),
-            "\n",
-        ).alias("record")
-    )
-    recs = recs.withColumn("record", F.regexp_replace("record", "\r$", ""))
-    recs = recs.where(F.col("record") != "")
-    numbered = recs.withColumn(
-        "record_no", (F.row_number().over(Window.partitionBy("upload_id").orderBy("_rec")) - 1).cast("long")
-    )
-    return numbered.select("upload_id", "record_no", _fields("record").alias("fields"))
+    """Per upload ``header`` (canonical names; null without any record) and ``records`` (texts, header first)."""
+    found = F.regexp_extract_all(F.decode(F.col("content"), encoding), F.lit(RECORD_PATTERN), 1)
+    whole = F.filter(F.transform(found, lambda r: F.regexp_replace(r, "\r$", "")), lambda r: r != "")
+    split = uploads.select("upload_id", whole.alias("records"))
+    head = F.transform(_fields(F.try_element_at("records", F.lit(1))), _canonical)
+    return split.select("upload_id", head.alias("header"), "records")
 
 
-def _fields(record: str) -> F.Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col(record)), F.lit(FIELD_PATTERN), 1)
+def _fields(record: F.Column) -> F.Column:
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -84,49 +62,33 @@ def _canonical(name: F.Column) -> F.Column:
     return out
 
 
-def headers(recs: DataFrame) -> DataFrame:
-    """Per upload: the header names mapped to canonical names, and its field count."""
-    head = recs.where(F.col("record_no") == 0)
-    return head.select(
-        "upload_id",
-        F.transform("fields", _canonical).alias("header"),
-        F.size("fields").cast("int").alias("n_columns"),
-    )
+def _missing(header: F.Column) -> F.Column:
+    """The required columns that a header lacks, in order."""
+    return F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(header, c))
 
 
-def validation(uploads: DataFrame, recs: DataFrame | None = None) -> DataFrame:
+def validation(uploads: DataFrame) -> DataFrame:
     """Per upload: ``ok``, the required columns its header lacks (in order) and its field count."""
-    recs = recs if recs is not None else records(uploads)
-    head = headers(recs)
-    out = uploads.select("upload_id").join(head, "upload_id", "left")
-    required = F.array(*[F.lit(c) for c in REQUIRED])
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.filter(required, lambda c: ~F.array_contains(header, c))
-    return out.select(
+    heads = records(uploads).select("upload_id", header.alias("header"))
+    return heads.select(
         "upload_id",
-        (F.size(missing) == 0).alias("ok"),
-        missing.alias("missing_columns"),
-        F.coalesce(F.col("n_columns"), F.lit(0)).cast("int").alias("n_columns"),
+        (F.size(_missing(F.col("header"))) == 0).alias("ok"),
+        _missing(F.col("header")).alias("missing_columns"),
+        F.size("header").cast("int").alias("n_columns"),
     )
 
 
-def parse(uploads: DataFrame, recs: DataFrame | None = None, tokens=DEFAULT.null_tokens) -> DataFrame:
+def parse(uploads: DataFrame, tokens=DEFAULT.null_tokens) -> DataFrame:
     """Article rows of every valid upload: ``upload_id``, ``line_no`` and the ten canonical columns.
 
     Columns are matched by header name; absent optional columns and missing trailing
-    fields are null; extra columns are dropped; null tokens become null. The header
-    reaches every record of its upload through a window over the upload's records
-    (already partitioned by upload), so no join back is needed.
+    fields are null; extra columns are dropped; null tokens become null. ``line_no``
+    numbers the records after the header from 1.
     """
-    recs = recs if recs is not None else records(uploads)
-    whole = Window.partitionBy("upload_id").orderBy("record_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    head = F.transform(F.first("fields").over(whole), _canonical)
-    data = recs.withColumn("header", head)
-    required = F.array(*[F.lit(c) for c in REQUIRED])
-    ok = F.size(F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))) == 0
-    data = data.where((F.col("record_no") > 0) & ok)
+    valid = records(uploads).where(F.size(_missing(F.col("header"))) == 0)
+    lines = valid.select("upload_id", "header", F.posexplode("records").alias("line_no", "record"))
+    data = lines.where("line_no > 0").withColumn("fields", _fields(F.col("record")))
     cols = {}
     for c in ARTICLE_FIELDS:
         idx = F.array_position(F.col("header"), F.lit(c)).cast("int")
@@ -134,7 +96,7 @@ def parse(uploads: DataFrame, recs: DataFrame | None = None, tokens=DEFAULT.null
         cols[c] = null_if_token(value, tokens)
     return data.select(
         "upload_id",
-        F.col("record_no").alias("line_no"),
+        F.col("line_no").cast("long").alias("line_no"),
         *[cols[c].alias(c) for c in ARTICLE_FIELDS],
     )
 

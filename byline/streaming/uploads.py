@@ -53,10 +53,8 @@ def run_upload_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            recs = up.records(batch).persist()
-            write_batch(up.parse(batch, recs), os.path.join(table_dir, "rows"), batch_id)
-            write_batch(up.failed_uploads(up.validation(batch, recs)), os.path.join(table_dir, "quarantine"), batch_id)
-            recs.unpersist()
+            write_batch(up.parse(batch), os.path.join(table_dir, "rows"), batch_id)
+            write_batch(up.failed_uploads(up.validation(batch)), os.path.join(table_dir, "quarantine"), batch_id)
         finally:
             batch.unpersist()
 

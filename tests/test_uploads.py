@@ -73,3 +73,15 @@ def test_encoding_check(spark):
         except UnicodeDecodeError:
             valid = False
         assert got[uid] == (content[:3] == b"\xef\xbb\xbf", valid, "UTF-8" if valid else "ISO-8859-1"), uid
+
+
+def test_long_quoted_fields_parse_without_a_shuffle(spark):
+    # Made-up upload whose topic holds 300,000 characters with quotes, commas and line breaks.
+    topic = 'a ""b"",\n' * 30_000
+    content = (HEADER + f'\nana,ana,1,2,3,4,5,2024-01-01,"{topic}",X\n').encode("latin-1")
+    df = spark.createDataFrame([(1, "f", content), (2, "g", None)], "upload_id bigint, file_name string, content binary")
+    row = up.parse(df).first()
+    assert row.topic == topic.replace('""', '"') and row.entity == "X" and up.parse(df).count() == 1
+    assert [r.ok for r in up.validation(df).orderBy("upload_id").collect()] == [True, False]
+    for result in (up.parse(df), up.validation(df)):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
