@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from byline.config import DEFAULT
@@ -48,6 +49,11 @@ def main(argv=None) -> int:
     except csv_files.MissingColumnsError as err:
         print(f"cannot load {args.input}: {err}", file=sys.stderr)
         return 1
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"cannot load {args.input}: no such file or folder", file=sys.stderr)
+        return 1
     if args.excluded:
         excluded = (spark.read.parquet(args.excluded) if args.excluded.endswith(".parquet")
                     else spark.read.option("header", True).csv(args.excluded))

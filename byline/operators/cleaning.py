@@ -115,21 +115,23 @@ def editor_gate(
     keys: Sequence[str] = (),
     settings: Settings = DEFAULT,
 ) -> DataFrame:
-    """Per run and folded editor: complete rows, clean rows, and whether stages 3 and 4 keep it.
+    """Per run and folded editor: all rows, complete rows, clean rows, and whether stages 3 and 4 keep it.
 
     Partial aggregation reduces the rows before the shuffle, so one editor holding a
     large share of the rows costs no more than any other.
     """
     keys = list(keys)
     names = exclusion_names(excluded)
-    counts = group(flagged.where("_complete"), keys, "editor").agg(
-        F.count(F.lit(1)).alias("_n_complete"),
-        F.count_if("_valid").alias("_n_valid"),
+    counts = group(flagged, keys, "editor").agg(
+        F.count(F.lit(1)).alias("_n_rows"),
+        F.count_if("_complete").alias("_n_complete"),
+        F.count_if(F.col("_complete") & F.col("_valid")).alias("_n_valid"),
     )
     counts = counts.join(names, counts["editor"] == names["_excluded_name"], "left")
     return counts.select(
         *keys,
         "editor",
+        "_n_rows",
         "_n_complete",
         "_n_valid",
         (F.col("_n_complete") >= settings.min_articles).alias("_enough"),
@@ -168,7 +170,12 @@ def clean_articles(
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Clean article rows: all five stages, metrics as doubles, dates parsed."""
-    rows = staged_rows(articles, excluded, keys, settings).where(F.col("_stage").isNull())
+    keys = list(keys)
+    flagged = flagged_rows(articles, settings)
+    gate = editor_gate(flagged, excluded, keys, settings).where(F.col("_enough") & ~F.col("_excluded"))
+    rows = flagged.where(F.col("_complete") & F.col("_valid")).join(
+        gate.select(*keys, "editor"), keys + ["editor"], "left_semi"
+    )
     rows = rows.withColumn("published_at", parse_publish_date("published_at"))
     return rows.select(*articles.columns)
 
@@ -201,28 +208,22 @@ def cleaning_funnel(
     """
     keys = list(keys)
     rows = flagged_rows(articles, settings)
-    totals = group(rows, keys).agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if("_complete").alias("rows_complete"),
-    )
     gate = editor_gate(rows, excluded, keys, settings)
     kept = F.col("_enough") & ~F.col("_excluded") & (F.col("_n_valid") > 0)
     editors = group(gate, keys).agg(
+        F.coalesce(F.sum("_n_rows"), F.lit(0)).alias("rows_in"),
+        F.coalesce(F.sum("_n_complete"), F.lit(0)).alias("rows_complete"),
         F.count_if("_enough").alias("editors_min"),
         F.sum(F.when(F.col("_enough"), F.col("_n_complete")).otherwise(0)).alias("rows_min"),
         F.sum(F.when(kept, F.col("_n_valid")).otherwise(0)).alias("rows_clean"),
         F.count_if(kept).alias("editors_clean"),
     )
-    if keys:
-        funnel = totals.join(editors, keys, "left")
-    else:
-        funnel = totals.crossJoin(editors)
     pct = F.when(
         F.col("rows_in") > 0,
         F.lit(100.0) * (F.lit(1.0) - F.col("rows_complete") / F.col("rows_in")),
     )
     zero = F.lit(0)
-    return funnel.select(
+    return editors.select(
         *keys,
         F.col("rows_in").cast("long").alias("rows_in"),
         F.col("rows_complete").cast("long").alias("rows_complete"),

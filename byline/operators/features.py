@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from byline.config import DEFAULT, METRICS, Settings
 from byline.operators.cleaning import exclusion_names, flagged_rows
-from byline.operators.util import attach, group
+from byline.operators.util import attach, group, is_constant
 from byline.session import cut
 
 TOTALS_COLUMNS = ("editor", "n_articles", "signups", "pageviews", "scroll", "rfv", "ads_per_page")
@@ -173,23 +173,6 @@ def topic_counts(
     return counts.join(gate, keys + ["editor"], "left_semi")
 
 
-def topic_entropy(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Shannon entropy in bits of each editor's category counts; exactly 0.0 for one category."""
-    keys = list(keys)
-    n = F.col("n_articles").cast("double")
-    per_editor = group(counts, keys, "editor").agg(
-        F.sum(n).alias("_n"),
-        F.sum(n * F.log2(n)).alias("_nlogn"),
-        F.count(F.lit(1)).alias("_categories"),
-    )
-    entropy = F.log2(F.col("_n")) - F.col("_nlogn") / F.col("_n")
-    return per_editor.select(
-        *keys,
-        "editor",
-        F.when(F.col("_categories") <= 1, F.lit(0.0)).otherwise(entropy).alias("topic_diversity"),
-    )
-
-
 def editor_totals(aggregates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Article count, summed signups and pageviews, mean scroll, reader score and ads per page."""
     return aggregates.select(*keys, *TOTALS_COLUMNS)
@@ -215,7 +198,8 @@ def minmax_normalize(
     suffix: str = "_norm",
     scale: float = 1.0,
 ) -> DataFrame:
-    """``(x - min) / (max - min) * scale`` per run; exactly 0 for a constant column.
+    """``(x - min) / (max - min) * scale`` per run; exactly 0 for a column that is
+    constant up to rounding.
 
     The minimum and maximum are one aggregation per run, attached with a join on the
     run keys (a broadcast single row when there are none), never an unpartitioned window.
@@ -231,7 +215,7 @@ def minmax_normalize(
         value = (F.col(c) - lo) / (hi - lo)
         if scale != 1.0:
             value = value * F.lit(scale)
-        out = out.withColumn(f"{c}{suffix}", F.when(hi == lo, F.lit(0.0)).otherwise(value))
+        out = out.withColumn(f"{c}{suffix}", F.when(is_constant(lo, hi), F.lit(0.0)).otherwise(value))
     return out.drop(*[f"_min_{c}" for c in columns], *[f"_max_{c}" for c in columns])
 
 
@@ -282,5 +266,4 @@ __all__ = [
     "editor_totals",
     "minmax_normalize",
     "topic_counts",
-    "topic_entropy",
 ]

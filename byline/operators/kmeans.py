@@ -7,8 +7,9 @@ array, joins it to the run's points (a broadcast single row for a global run),
 assigns every point to its nearest centroid with higher-order array functions,
 and averages the members per (run, cluster) with a partially aggregated
 ``groupBy``. Only per-cluster sums cross the network; the points never shuffle.
-The centroid table is checkpointed to the shared checkpoint folder after each
-step, which cuts the lineage of the loop and survives lost executors.
+Clusterings that differ only in ``k`` and restart are few, so their centroids pass through
+the driver between steps; those of many runs stay in a table that is checkpointed to the
+shared checkpoint folder after each step, which cuts the lineage of the loop.
 
 Two variants:
 
@@ -17,7 +18,7 @@ Two variants:
   so every assignment is reproducible;
 * :func:`kmeans_restarts` seeds with k-means++ (the random draws come from a hash
   of the seed, the restart and the point id) and runs Lloyd steps until no
-  centroid moves, for several restarts at once, keeping the run with the lowest
+  point changes its cluster, for several restarts at once, keeping the run with the lowest
   inertia. Every value of ``k`` of a sweep and every restart advance together in
   the same job.
 """
@@ -27,11 +28,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from byline.config import DEFAULT, Settings
+from byline.operators.positions import with_positions
 from byline.operators.util import attach, group
 from byline.session import cut
 
@@ -42,109 +43,78 @@ def vector(columns: Sequence[str]) -> F.Column:
 
 LOG = logging.getLogger(__name__)
 
-# Largest centroid table (runs times k) kept on the driver between steps; larger
-# tables stay distributed and are checkpointed after every step.
-LOCAL_CENTROID_LIMIT = 50_000
-# Largest local table that enters a step as a literal map instead of a broadcast table.
-LITERAL_CENTROID_LIMIT = 2_000
-
 
 class CentroidTable:
     """The centroids ``(run keys, cluster, _c)`` between steps of the loop.
 
-    When the table is small (at most ``LOCAL_CENTROID_LIMIT`` rows, checked when it is
-    first built) it is collected after each step and re-enters the next step as a
-    local relation: one job per step, and no lineage grows. Otherwise each step's
-    table is checkpointed to the shared checkpoint folder.
+    ``few`` says that the run keys only tell apart the cluster counts and restarts of one
+    clustering, whose number the settings bound: the centroids are then kept on the driver and
+    enter each step as literals, one job per step. Otherwise each step's table is
+    checkpointed. ``_members`` identifies the members of a cluster: the loop is done
+    when no cluster's members change, which no order of summation can upset.
     """
 
-    def __init__(self, cents: DataFrame, runs: Sequence[str]):
+    def __init__(self, cents: DataFrame, runs: Sequence[str], few: bool):
         self.runs = list(runs)
-        self.spark = cents.sparkSession
-        self.schema = cents.select(*self.runs, "cluster", "_c").schema
-        rows = cents.select(*self.runs, "cluster", "_c").limit(LOCAL_CENTROID_LIMIT + 1).collect()
-        self.local = len(rows) <= LOCAL_CENTROID_LIMIT
-        if self.local:
-            self.rows = {self._key(r): r["_c"] for r in rows}
-            self._df = None
+        self.few = few
+        cents = cents.select(*self.runs, "cluster", "_c", F.lit(None).cast("string").alias("_members"))
+        self.schema = cents.schema
+        if few:
+            self.rows = {self._key(r): (r["_c"], None) for r in cents.collect()}
         else:
-            self.rows = None
-            self._df = cut(cents.select(*self.runs, "cluster", "_c"))
-
-    @property
-    def df(self) -> DataFrame:
-        """The centroids as a DataFrame ``(run keys, cluster, _c)``."""
-        return self._frame() if self.local else self._df
+            self._df = cut(cents)
 
     def attach_to(self, points: DataFrame) -> DataFrame:
-        """Adds ``_cents`` (the run's centroids as an array) to every point.
-
-        A small single-run table becomes a literal array, so assignment is a plain
-        projection; a small keyed table becomes one local row per run, joined on the run
-        keys; a large table is gathered and joined.
-        """
-        if not self.local:
-            return attach(points, _gather(self.df, self.runs), self.runs)
+        """Adds ``_cents`` (the run's centroids as an array) to every point."""
+        if not self.few:
+            return attach(points, _gather(self._df, self.runs), self.runs)
         per_run = {}
-        for key, vec in sorted(self.rows.items(), key=lambda kv: kv[0][-1]):
+        for key, (vec, _) in sorted(self.rows.items(), key=lambda kv: kv[0][-1]):
             per_run.setdefault(key[:-1], []).append((key[-1], list(vec)))
         if not self.runs:
             return points.withColumn("_cents", F.expr(_centroid_sql(per_run.get((), []))))
         if not per_run:
             return points.withColumn("_cents", F.expr(f"CAST(NULL AS {CENTROIDS_TYPE})")).where("false")
-        if len(self.rows) <= LITERAL_CENTROID_LIMIT:
-            # Few runs: one literal map from run key to that run's centroids, so a step
-            # needs no join and no broadcast job.
-            entries = []
-            for run, cents in per_run.items():
-                key = ", ".join(
-                    f"'{c}', CAST({_sql_literal(v)} AS {self.schema[c].dataType.simpleString()})"
-                    for c, v in zip(self.runs, run)
-                )
-                entries.append(f"named_struct({key}), {_centroid_sql(cents)}")
-            run_key = ", ".join(f"'{c}', `{c}`" for c in self.runs)
-            lookup = F.expr(f"element_at(map({', '.join(entries)}), named_struct({run_key}))")
-            return points.withColumn("_cents", lookup).where(F.col("_cents").isNotNull())
-        key_fields = [f for f in self.schema.fields if f.name in self.runs]
-        schema = T.StructType(key_fields + [T.StructField(
-            "_cents", T.ArrayType(T.StructType([T.StructField("j", T.IntegerType()),
-                                                T.StructField("c", T.ArrayType(T.DoubleType()))])))])
-        data = [(*run, [(j, vec) for j, vec in cents]) for run, cents in per_run.items()]
-        return points.join(F.broadcast(self.spark.createDataFrame(data, schema)), self.runs)
+        entries = []
+        for run, cents in per_run.items():
+            key = ", ".join(
+                f"'{c}', CAST({_sql_literal(v)} AS {self.schema[c].dataType.simpleString()})"
+                for c, v in zip(self.runs, run)
+            )
+            entries.append(f"named_struct({key}), {_centroid_sql(cents)}")
+        run_key = ", ".join(f"'{c}', `{c}`" for c in self.runs)
+        lookup = F.expr(f"element_at(map({', '.join(entries)}), named_struct({run_key}))")
+        return points.withColumn("_cents", lookup).where(F.col("_cents").isNotNull())
 
     def _key(self, r) -> tuple:
         return tuple(r[c] for c in self.runs) + (r["cluster"],)
 
-    def _frame(self) -> DataFrame:
-        data = [(*key, vec) for key, vec in self.rows.items()]
-        return self.spark.createDataFrame(data, self.schema)
-
     def update(self, means: DataFrame) -> bool:
-        """Moves centroids to the given member means (empty clusters stay); True if any moved."""
-        if self.local:
-            moved = False
+        """Moves centroids to the given member means (empty clusters stay); True if any members changed."""
+        if self.few:
+            changed = False
             for r in means.collect():
                 key = self._key(r)
-                if key in self.rows and list(self.rows[key]) != list(r["_c"]):
-                    self.rows[key] = r["_c"]
-                    moved = True
-            return moved
-        new = means.withColumnRenamed("_c", "_new")
-        out = self.df.join(new, self.runs + ["cluster"], "left")
-        changed = F.col("_new").isNotNull() & (F.col("_new") != F.col("_c"))
-        out = out.select(*self.runs, "cluster", F.coalesce("_new", "_c").alias("_c"), changed.alias("_moved"))
-        out = cut(out)
-        moved = out.where("_moved").limit(1).count() > 0
-        self._df = out.drop("_moved")
-        return moved
+                if key in self.rows:
+                    changed |= self.rows[key][1] != r["_members"]
+                    self.rows[key] = (r["_c"], r["_members"])
+            return changed
+        new = means.withColumnsRenamed({"_c": "_new", "_members": "_now"})
+        out = self._df.join(new, self.runs + ["cluster"], "left")
+        out = cut(out.select(
+            *self.runs, "cluster", F.coalesce("_new", "_c").alias("_c"), F.coalesce("_now", "_members").alias("_members"),
+            (F.col("_now").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_members"))).alias("_changed"),
+        ))
+        self._df = out.drop("_changed")
+        return not out.where("_changed").isEmpty()
 
     def add(self, extra: DataFrame) -> None:
         """Adds new centroids (used while seeding)."""
-        if self.local:
-            for r in extra.collect():
-                self.rows[self._key(r)] = r["_c"]
+        if self.few:
+            self.rows |= {self._key(r): (r["_c"], None) for r in extra.collect()}
         else:
-            self._df = cut(self._df.unionByName(extra.select(*self.runs, "cluster", "_c")))
+            extra = extra.select(*self.runs, "cluster", "_c", F.lit(None).cast("string").alias("_members"))
+            self._df = cut(self._df.unionByName(extra))
 
 
 def _sql_literal(v) -> str:
@@ -203,40 +173,11 @@ def assign(points: DataFrame, cents, runs: Sequence[str]) -> DataFrame:
     )
 
 
-def _means(assigned: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
-    agg = group(assigned, runs, "cluster").agg(*[F.avg(F.col("_x")[i]).alias(f"_m{i}") for i in range(dims)])
-    return agg.select(*runs, "cluster", F.array(*[F.col(f"_m{i}") for i in range(dims)]).alias("_c"))
-
-
-def _run_positions(points: DataFrame, runs: Sequence[str], order: Sequence[F.Column]) -> DataFrame:
-    """Adds ``_pos`` (0-based rank in ``order`` within the run) and ``_n`` (points of the run).
-
-    No run is ranked inside a single task: the points are range-partitioned on (run
-    keys, order) and sorted, each partition numbers its rows, and per-partition counts
-    (one row per partition) give global offsets. Runs are contiguous in that order, so
-    a point's rank in its run is its global rank minus the run's first global rank
-    (one row per run).
-    """
-    runs = list(runs)
-    spark = points.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    full_order = [F.asc(r) for r in runs] + list(order)
-    ranged = points.repartitionByRange(parts, *full_order).sortWithinPartitions(*full_order)
-    ranged = cut(ranged.withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)
-    )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: the offsets table is bounded by the partition count.
-    offsets = counts.withColumn(
-        "_off", F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
-    out = ranged.join(F.broadcast(offsets), "_pid").withColumn("_gpos", F.col("_off") + F.col("_local"))
-    starts = group(out, runs).agg(F.min("_gpos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    out = attach(out, starts, runs)
-    return out.withColumn("_pos", F.col("_gpos") - F.col("_start")).drop(
-        "_mid", "_pid", "_local", "_off", "_gpos", "_start"
-    )
+def _means(assigned: DataFrame, runs: Sequence[str], dims: int, id_col: str) -> DataFrame:
+    """Per cluster: the mean of its members ``_c`` and a digest of who they are ``_members``."""
+    members = F.concat_ws(":", F.count(F.lit(1)), F.expr(f"bit_xor(xxhash64(`{id_col}`))")).alias("_members")
+    agg = group(assigned, runs, "cluster").agg(*[F.avg(F.col("_x")[i]).alias(f"_m{i}") for i in range(dims)], members)
+    return agg.select(*runs, "cluster", F.array(*[F.col(f"_m{i}") for i in range(dims)]).alias("_c"), "_members")
 
 
 def kmeans_deterministic(
@@ -265,17 +206,18 @@ def kmeans_deterministic(
     dims = len(features)
     kcol = F.lit(k) if isinstance(k, int) else F.col(k)
     pts = points.select(*keys, id_col, order_col, kcol.alias("_k"), vector(features).alias("_x"))
-    pts = _run_positions(pts, keys, [F.desc(order_col), F.asc(id_col)])
+    pts = with_positions(pts, keys, [F.desc(order_col), F.asc(id_col)])
     pts = pts.where(F.col("_n") >= F.col("_k"))
     pts = pts.withColumn("_bucket", F.floor(F.col("_pos") * F.col("_k") / F.col("_n")).cast("int"))
     pts = cut(pts.select(*keys, id_col, "_x", "_bucket"))
-    cents = CentroidTable(_means(pts.withColumnRenamed("_bucket", "cluster"), keys, dims), keys)
+    first = _means(pts.withColumnRenamed("_bucket", "cluster"), keys, dims, id_col)
+    cents = CentroidTable(first, keys, few=all(c == k for c in keys))
     work = pts.drop("_bucket")
     for step in range(1, steps + 1):
         assigned = assign(work, cents, keys)
         if step == steps:
             break
-        cents.update(_means(assigned, keys, dims))
+        cents.update(_means(assigned, keys, dims, id_col))
     return assigned.select(*keys, id_col, F.col("cluster").cast("int"), F.sqrt("_d2").alias("dist"))
 
 
@@ -286,7 +228,7 @@ def _uniform(*parts: F.Column) -> F.Column:
 
 
 def _seed_plusplus(
-    pts: DataFrame, runs: Sequence[str], id_col: str, max_k: int, seed: int
+    pts: DataFrame, runs: Sequence[str], id_col: str, max_k: int, seed: int, few: bool
 ) -> CentroidTable:
     """k-means++ seeding for every run at once."""
     runs = list(runs)
@@ -295,7 +237,7 @@ def _seed_plusplus(
         return _uniform(F.lit(seed), F.col("_restart"), F.lit(s), F.col(id_col))
 
     first = group(pts, runs).agg(F.min_by("_x", draw(0)).alias("_c"))
-    cents = CentroidTable(first.select(*runs, F.lit(0).alias("cluster"), "_c"), runs)
+    cents = CentroidTable(first.select(*runs, F.lit(0).alias("cluster"), "_c"), runs, few)
     for s in range(1, max_k):
         active = pts.where(F.col("_k") > s)
         joined = cents.attach_to(active)
@@ -328,30 +270,23 @@ def kmeans_restarts(
     """
     keys = list(keys)
     dims = len(features)
-    spark = points.sparkSession
     base = points.select(*keys, id_col, vector(features).alias("_x"), *([ks] if isinstance(ks, str) else []))
     n = group(base, keys).agg(F.count(F.lit(1)).alias("_n"))
+    base = cut(attach(base, n, keys))
+    # Each point is fitted once per k and restart. One copy is stored; every step fans it out anew.
+    restarts = range(settings.restarts)
     if isinstance(ks, str):
-        # Each point is fitted by every restart of its run: a fixed fan-out generated per row.
-        restarts = F.explode(F.array(*[F.lit(r) for r in range(settings.restarts)])).alias("_restart")
-        pts = base.select("*", F.col(ks).cast("int").alias("_k"), restarts).drop(ks)
-        max_k = 0
+        max_k = base.where(F.col("_n") > F.col(ks)).agg(F.max(ks)).first()[0] or 2
+        grid = [F.struct(F.col(ks).cast("int").alias("_k"), F.lit(r).alias("_restart")) for r in restarts]
     else:
-        # Each point is fitted once per (k, restart) of the sweep: a fixed fan-out per row.
-        grid = F.explode(F.array(*[
-            F.struct(F.lit(int(kk)).alias("_k"), F.lit(r).alias("_restart"))
-            for kk in ks for r in range(settings.restarts)
-        ])).alias("_g")
-        pts = base.select("*", grid).select(*base.columns, "_g._k", "_g._restart")
         max_k = max(ks)
-    pts = attach(pts, n, keys).where(F.col("_n") > F.col("_k")).drop("_n")
+        grid = [F.struct(F.lit(int(kk)).alias("_k"), F.lit(r).alias("_restart")) for kk in ks for r in restarts]
+    pts = base.select(*keys, id_col, "_x", "_n", F.explode(F.array(*grid)).alias("_g"))
+    pts = pts.select(*keys, id_col, "_x", "_n", "_g.*").where(F.col("_n") > F.col("_k")).drop("_n")
     runs = keys + ["_k", "_restart"]
-    pts = cut(pts)
-    if isinstance(ks, str):
-        max_k = pts.agg(F.max("_k")).first()[0] or 2
-    cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed)
+    cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed, few=not keys)
     for iteration in range(settings.max_iter):
-        if not cents.update(_means(assign(pts, cents, runs), runs, dims)):
+        if not cents.update(_means(assign(pts, cents, runs), runs, dims, id_col)):
             break
     LOG.info("k-means restarts converged after %d steps", iteration + 1)
     assigned = assign(pts, cents, runs)
@@ -383,6 +318,6 @@ def inertia(assigned: DataFrame, points: DataFrame, features: Sequence[str], key
     pts = points.select(*keys, id_col, vector(features).alias("_x")).join(
         assigned.select(*keys, id_col, "cluster"), keys + [id_col]
     )
-    means = _means(pts, keys, dims)
+    means = _means(pts, keys, dims, id_col)
     joined = pts.join(means, keys + ["cluster"])
     return group(joined, keys).agg(F.sum(_squared_distance(F.col("_x"), F.col("_c"))).alias("inertia"))

@@ -69,7 +69,7 @@ def fit(points: DataFrame, features: Sequence[str], keys: Sequence[str] = (), co
 
     def decompose(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for _, r in pdf.iterrows():
+        for r in pdf.to_dict("records"):  # keeps whole numbers whole, so run keys stay as they are
             m = np.zeros((d, d))
             for i in range(d):
                 for j in range(i, d):

@@ -1,14 +1,10 @@
 """Outlier-resistant scaling of the editor features: winsorizing and robust scaling.
 
 Quantiles are linearly interpolated between order statistics (position
-``p * (n - 1)``). Spark's exact ``percentile`` aggregate computes that but keeps
-every distinct value of a run in one task, so it is used only while the largest
-run is below ``ONE_TASK_LIMIT`` values. Larger runs use a distributed exact
-selection: ``percentile_approx`` (rank error at most ``n / accuracy``) brackets
-each wanted order statistic, the values below the bracket are counted, and only
-the values inside it (about ``6 n / accuracy`` per quantile, grouped by value)
-are sorted to pick the exact ones. The ``approx_*`` operators return
-``percentile_approx`` results directly.
+``p * (n - 1)``). The distinct values of all runs and columns are counted and sorted over
+all partitions; running counts then tell which value stands at a wanted position, so no
+task ever holds the values of a whole run. The ``approx_*`` operators return
+``percentile_approx`` results instead.
 """
 
 from __future__ import annotations
@@ -19,12 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT, Settings
-from byline.operators.util import attach, group
-
-# Largest run (values per column) whose exact quantiles are computed in one task.
-ONE_TASK_LIMIT = 2_000_000
-# Rank accuracy of the bracketing pass of the distributed exact selection.
-BRACKET_ACCURACY = 10_000
+from byline.operators.positions import with_positions
+from byline.operators.util import attach, group, is_constant
 
 
 def quantiles(
@@ -42,98 +34,40 @@ def quantiles(
     """
     keys = list(keys)
     if accuracy is None:
-        largest = group(df, keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-        if largest > ONE_TASK_LIMIT:
-            return distributed_quantiles(df, columns, probs, keys)
+        return _exact_quantiles(df, columns, probs, keys)
     ps = F.array(*[F.lit(float(p)) for p in probs])
-    aggs = []
-    for c in columns:
-        if accuracy is None:
-            aggs.append(F.percentile(F.col(c), ps).alias(f"_qs_{c}"))
-        else:
-            aggs.append(F.percentile_approx(F.col(c), ps, accuracy).alias(f"_qs_{c}"))
-    stats = group(df, keys).agg(*aggs)
-    cols = [F.col(k) for k in keys]
-    for c in columns:
-        for i in range(len(probs)):
-            cols.append(F.col(f"_qs_{c}")[i].cast("double").alias(f"_q{i}_{c}"))
-    return stats.select(*cols)
-
-
-def distributed_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    accuracy: int = BRACKET_ACCURACY,
-) -> DataFrame:
-    """Exact interpolated quantiles without holding a run's values in one task.
-
-    Same output as :func:`quantiles`. The rows are viewed as (run, feature, value);
-    for each wanted probability the approximate pass gives a bracket that contains
-    the two order statistics around position ``p * (n - 1)``; counting the values
-    below it and ranking the values inside it gives them exactly.
-    """
-    keys = list(keys)
-    long = df.select(
-        *keys,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
-                            for c in columns])).alias("_kv"),
-    ).select(*keys, "_kv.feature", "_kv.v").where(F.col("v").isNotNull())
-    margin = 3.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
-    bounds = group(long, keys, "feature").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_edges"),
-    )
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p"),
-                 F.lit(edges.index(min(1.0, max(0.0, p - margin)))).alias("_lo_at"),
-                 F.lit(edges.index(min(1.0, max(0.0, p + margin)))).alias("_hi_at"))
-        for i, p in enumerate(probs)
-    ])).alias("_w")
-    # One row per (run, feature, probability).
-    targets = bounds.select("*", wanted).select(*keys, "feature", "_n", "_edges", "_w.*").select(
-        *keys, "feature", "_i", "_n",
-        (F.col("_p") * (F.col("_n") - 1)).alias("_h"),
-        F.when(F.col("_lo_at") == 0, F.lit(float("-inf"))).otherwise(F.col("_edges")[F.col("_lo_at")]).alias("_b_lo"),
-        F.when(F.col("_hi_at") == len(edges) - 1, F.lit(float("inf")))
-        .otherwise(F.col("_edges")[F.col("_hi_at")]).alias("_b_hi"),
-    )
-    joined = long.join(targets, keys + ["feature"])
-    below = group(joined, keys, "feature", "_i").agg(
-        F.count_if(F.col("v") < F.col("_b_lo")).alias("_below")
-    )
-    inside = (
-        joined.where((F.col("v") >= F.col("_b_lo")) & (F.col("v") <= F.col("_b_hi")))
-        .groupBy(*keys, "feature", "_i", "v").agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(*keys, "feature", "_i").agg(F.array_sort(F.collect_list(F.struct("v", "_c"))).alias("_vals"))
-    )
-    picked = targets.join(below, keys + ["feature", "_i"]).join(inside, keys + ["feature", "_i"], "left")
-    lo_rank = F.floor(F.col("_h")).cast("long")
-    hi_rank = F.least(lo_rank + 1, F.col("_n") - 1)
-
-    def at_rank(rank):
-        start = F.struct(F.col("_below").alias("cum"), F.lit(None).cast("double").alias("val"))
-        found = F.aggregate(
-            F.coalesce(F.col("_vals"), F.array().cast("array<struct<v:double,_c:bigint>>")),
-            start,
-            lambda acc, x: F.struct(
-                (acc["cum"] + x["_c"]).alias("cum"),
-                F.when(acc["val"].isNull() & (acc["cum"] + x["_c"] > rank), x["v"]).otherwise(acc["val"]).alias("val"),
-            ),
-        )
-        return found["val"]
-
-    v_lo, v_hi = at_rank(lo_rank), at_rank(hi_rank)
-    frac = F.col("_h") - F.floor(F.col("_h"))
-    q = F.when(frac == 0, v_lo).otherwise(v_lo + frac * (v_hi - v_lo))
-    values = picked.select(*keys, "feature", "_i", q.alias("_q"))
-    cols = []
-    for c in columns:
+    stats = group(df, keys).agg(*[F.percentile_approx(F.col(c), ps, accuracy).alias(f"_qs_{c}") for c in columns])
+    picked = [F.col(f"_qs_{c}")[i].cast("double").alias(f"_q{i}_{c}") for c in columns for i in range(len(probs))]
+    return stats.select(*keys, *picked)
+
+
+def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], keys: list[str]) -> DataFrame:
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_feature"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)
+    ]))
+    values = df.select(*keys, cells.alias("_cell")).select(*keys, "_cell.*").where("_v IS NOT NULL")
+    run = [*keys, "_feature"]
+    counted = values.groupBy(*run, "_v").agg(F.count(F.lit(1)).alias("_count"))
+    placed = with_positions(counted, run, [F.asc("_v")], F.col("_count"))
+
+    def at(position: F.Column) -> F.Column:
+        here = (F.col("_pos") <= position) & (position < F.col("_pos") + F.col("_count"))
+        return F.max(F.when(here, F.col("_v")))
+
+    found = []
+    for i, p in enumerate(probs):
+        wanted = F.lit(float(p)) * (F.col("_n") - 1)
+        low = F.floor(wanted)
+        found += [at(low).alias(f"_low{i}"), at(F.least(low + 1, F.col("_n") - 1)).alias(f"_high{i}"),
+                  F.max(wanted - low).alias(f"_part{i}")]
+    stats = placed.groupBy(*run).agg(*found)
+    out = []
+    for j, c in enumerate(columns):
         for i in range(len(probs)):
-            cols.append(F.max(F.when((F.col("feature") == c) & (F.col("_i") == i), F.col("_q"))).alias(f"_q{i}_{c}"))
-    return group(values, keys).agg(*cols)
+            low, high, part = F.col(f"_low{i}"), F.col(f"_high{i}"), F.col(f"_part{i}")
+            value = F.when(part == 0, low).otherwise(low + part * (high - low))
+            out.append(F.max(F.when(F.col("_feature") == j, value)).alias(f"_q{i}_{c}"))
+    return group(stats, keys).agg(*out)
 
 
 def winsor_bounds(
@@ -206,14 +140,14 @@ def robust_scale(
     out_names: Sequence[str] | None = None,
     accuracy: int | None = None,
 ) -> DataFrame:
-    """Adds ``(x - median) / IQR`` per run for each column; an IQR of 0 divides by 1."""
+    """Adds ``(x - median) / IQR`` per run for each column; an IQR of 0 (up to rounding) divides by 1."""
     keys = list(keys)
     out_names = list(out_names) if out_names else [f"{c}_s" for c in columns]
     q = quantiles(df, columns, (0.25, 0.5, 0.75), keys, accuracy)
     out = attach(df, q, keys)
     for c, name in zip(columns, out_names):
-        iqr = F.col(f"_q2_{c}") - F.col(f"_q0_{c}")
-        iqr = F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
+        q1, q3 = F.col(f"_q0_{c}"), F.col(f"_q2_{c}")
+        iqr = F.when(is_constant(q1, q3), F.lit(1.0)).otherwise(q3 - q1)
         out = out.withColumn(name, (F.col(c) - F.col(f"_q1_{c}")) / iqr)
     return out.drop(*[f"_q{i}_{c}" for c in columns for i in range(3)])
 

@@ -107,7 +107,6 @@ def segment(
     keys: Sequence[str] = (),
     k: int | str = DEFAULT.k,
     deterministic: bool = False,
-    with_sweep: bool = False,
     settings: Settings = DEFAULT,
     points: DataFrame | None = None,
 ) -> Segmentation:
@@ -144,8 +143,5 @@ def segment(
     )
     editors = editors.select(*keys, *SEGMENT_COLUMNS)
     variance = pca.variance_ratios(model, len(cols), keys)
-    result = Segmentation(editors, points, labels, assigned.select(*keys, "editor", "cluster"), variance,
-                          deterministic, settings, tuple(keys))
-    if with_sweep:
-        cut(result.sweep)
-    return result
+    return Segmentation(editors, points, labels, assigned.select(*keys, "editor", "cluster"), variance,
+                        deterministic, settings, tuple(keys))

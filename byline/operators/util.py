@@ -24,3 +24,12 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
 def group(df: DataFrame, keys: Sequence[str], *more: str):
     """``groupBy`` over the run keys plus further columns (a global group when none)."""
     return df.groupBy(*list(keys), *more)
+
+
+# Means of equal numbers may differ in their last bits, depending on the order of summation.
+ROUNDING = 1e-12
+
+
+def is_constant(low: F.Column, high: F.Column) -> F.Column:
+    """Whether two bounds of a column are equal but for rounding."""
+    return high - low <= F.lit(ROUNDING) * F.greatest(F.abs(low), F.abs(high))

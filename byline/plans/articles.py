@@ -11,15 +11,15 @@ from byline.config import METRICS
 from byline.functions import fold_name, parse_publish_date
 from byline.operators import cleaning
 from byline.plans import duckdb_sql as R
-from byline.session import work_dir
+from byline.session import stored, work_dir
 from byline.sources import tables
 
 
 def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean article rows: null tokens, complete rows, folded names, minimum rows, exclusions, numbers."""
-    return cleaning.clean_articles(
+    return stored(cleaning.clean_articles(
         tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir)
-    )
+    ), "clean-articles")
 
 
 CLEAN_ARTICLES_SQL = f"WITH {R.CLEAN_CTES} SELECT * FROM clean"

@@ -11,6 +11,7 @@ writes three files that replace any earlier run's files:
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -25,9 +26,11 @@ from byline.operators import segments as seg
 from byline.operators.cleaning import flagged_rows
 from byline.operators.segmentation import SEGMENT_COLUMNS, Segmentation, segment
 from byline.plans.models import SEGMENTED_EDITORS_CTES
-from byline.session import cut, work_dir
+from byline.session import cut, report_dir
 from byline.sources import csv_files, tables
 
+LOG = logging.getLogger(__name__)
+
 REPORT_FILES = {
     "editors": "resultados_por_editor.csv",
     "segments": "resumen_por_cluster.csv",
@@ -113,6 +116,8 @@ def run_pipeline(
     ).select(F.lit(k).cast("int").alias("k"), "silhouette", "pca_variance_pct")
     files = {}
     if out_dir is not None:
+        model = cut(model)
+        LOG.info("segmentation run: %s", model.first())
         report_headers = dict((field, name) for name, field in REPORT_HEADERS)
         files["editors"] = csv_files.write_csv_file(
             editor_report(editors), os.path.join(out_dir, REPORT_FILES["editors"]), report_headers
@@ -132,7 +137,7 @@ def run_pipeline(
 
 def editor_segmentation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch run over the article table: writes the three reports and returns the editor report rows."""
-    out = work_dir(spark, "batch")
+    out = report_dir(spark, "batch", data_dir)
     result = run_pipeline(
         spark, tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir), out
     )
@@ -146,7 +151,7 @@ def editor_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the reproducible segmentation's editor report as one CSV with BOM and reads it back."""
     features = feat.editor_features(tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir))
     editors = segment(features, deterministic=True).editors
-    path = os.path.join(work_dir(spark, "report"), REPORT_FILES["editors"])
+    path = os.path.join(report_dir(spark, "editors", data_dir), REPORT_FILES["editors"])
     report_headers = dict((field, name) for name, field in REPORT_HEADERS)
     csv_files.write_csv_file(editor_report(editors), path, report_headers)
     return csv_files.read_csv_file(spark, path, REPORT_SCHEMA)

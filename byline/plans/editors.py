@@ -12,6 +12,7 @@ from byline.operators import ranking
 from byline.operators.cleaning import flagged_rows
 from byline.operators.snapshots import latest_snapshots
 from byline.plans import duckdb_sql as R
+from byline.session import stored
 from byline.sources import tables
 
 
@@ -77,8 +78,8 @@ TOPIC_DIVERSITY_SQL = f"WITH {R.FEATURE_CTES} SELECT editor, topic_diversity FRO
 
 
 def editor_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full per-editor feature table with the weighted score."""
-    return _features(spark, data_dir)
+    """The full per-editor feature table with the weighted score, kept for the jobs that reuse it."""
+    return stored(_features(spark, data_dir), "editor-features")
 
 
 EDITOR_FEATURES_SQL = f"""WITH {R.FEATURE_CTES}

@@ -14,14 +14,14 @@ from byline.operators.cleaning import editor_gate, flagged_rows
 from byline.operators.segmentation import scaled_columns, scaled_points, segment, sweep, winsorized
 from byline.operators import silhouette as sil
 from byline.plans import duckdb_sql as R
-from byline.session import cut
+from byline.session import cut, work_dir
 from byline.sources import tables
 
 FEATURES = list(DEFAULT.cluster_features)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.editor_features(tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir))
+    return cut(feat.editor_features(tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir)))
 
 
 def winsorized_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +249,16 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full segmentation (best-of-ten k-means, k = 4) with segments and map coordinates."""
-    return segment(_features(spark, data_dir), with_sweep=False).editors
+    """Full segmentation (best-of-ten k-means, k = 4) with segments and map coordinates.
+
+    The editors, the table of the k sweep and the variance shares of the map are kept side by
+    side in one folder, for the reports on segments.
+    """
+    result = segment(_features(spark, data_dir))
+    folder = work_dir(spark, "segmentation")
+    for name, table in (("editors", result.editors), ("sweep", result.sweep), ("variance", result.variance)):
+        table.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/editors")
 
 
 def segment_editors_deterministic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,34 +352,22 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("feature", F.regexp_replace("feature", "_w$", ""))
 
 
-def approx_editors_by_month(spark: SparkSession, data_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct active editors per publication month: HyperLogLog++ estimates (about 1% error).
+def approx_editors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active editors per publication month.
 
     Clean dated rows are first reduced to distinct (editor, month) pairs by partial
     aggregation; the editor-level cleaning rules (minimum rows, exclusion list) are
-    applied to those pairs, never to article rows. Months whose estimate is under
-    ``exact_below`` are recounted exactly from their pairs.
+    applied to those pairs, never to article rows. Counting the pairs is then exact
+    and costs less than an estimate.
     """
-    articles = tables.articles(spark, data_dir)
-    excluded = tables.excluded_editors(spark, data_dir)
-    flagged = flagged_rows(articles)
-    gate = editor_gate(flagged, excluded).where(F.col("_enough") & ~F.col("_excluded")).select("editor")
+    flagged = flagged_rows(tables.articles(spark, data_dir))
+    gate = editor_gate(flagged, tables.excluded_editors(spark, data_dir))
+    kept = gate.where(F.col("_enough") & ~F.col("_excluded")).select("editor")
     month = F.trunc(F.to_date(parse_publish_date("published_at")), "month")
-    pairs = (
-        flagged.where(F.col("_complete") & F.col("_valid"))
-        .select("editor", month.alias("month"))
-        .where(F.col("month").isNotNull())
-        .groupBy("editor", "month").agg(F.count(F.lit(1)).alias("_rows"))
-        .join(gate, "editor", "left_semi")
-    )
-    approx = pairs.groupBy("month").agg(F.approx_count_distinct("editor", 0.01).alias("editors"))
-    # At most one row per calendar month of the publication span.
-    small = approx.where(F.col("editors") < exact_below).select("month")
-    exact = pairs.join(F.broadcast(small), "month", "left_semi").groupBy("month").agg(
-        F.count(F.lit(1)).alias("_exact")
+    pairs = flagged.where(F.col("_complete") & F.col("_valid")).select("editor", month.alias("month")).distinct()
+    return pairs.where("month IS NOT NULL").join(kept, "editor", "left_semi").groupBy("month").agg(
+        F.count(F.lit(1)).alias("editors")
     )
-    out = approx.join(exact, "month", "left")
-    return out.select("month", F.coalesce("_exact", "editors").cast("long").alias("editors"))
 
 
 SILHOUETTE_SCORE_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},

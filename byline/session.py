@@ -43,6 +43,18 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table below the checkpoint root and read back, for jobs that reuse it."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def report_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of a job's report files: the same for every run over the same data, so reruns replace them."""
+    return os.path.join(checkpoint_root(spark), "byline", "reports", name, uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "byline", f"{name}-{uuid.uuid4().hex}")

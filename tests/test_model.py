@@ -154,23 +154,34 @@ def test_pca_matches_numpy(spark):
     assert ratios.total == pytest.approx((vals[order[0]] + vals[order[1]]) / vals.sum())
 
 
-def test_distributed_quantiles_equal_exact(spark):
+def test_quantiles_equal_numpy_for_every_size(spark):
     rng = np.random.default_rng(4)
-    rows = []
-    for run in range(3):
-        vals = np.concatenate([rng.normal(size=3000), np.zeros(500), rng.integers(0, 5, size=500)])
-        rows += [(run, float(v), float(v * v)) for v in vals]
+    values = {run: np.concatenate([rng.normal(size=run), np.zeros(run // 3)]) for run in (1, 2, 5, 6, 9, 21, 3000)}
+    rows = [(run, float(v), float(v * v)) for run, vals in values.items() for v in vals] + [(5, None, None)]
     df = spark.createDataFrame(rows, "run int, a double, b double")
-    probs = (0.05, 0.25, 0.5, 0.75, 0.95)
-    exact = {r.run: r for r in scaling.quantiles(df, ["a", "b"], probs, ["run"]).collect()}
-    dist = {r.run: r for r in scaling.distributed_quantiles(df, ["a", "b"], probs, ["run"], accuracy=100).collect()}
-    for run in range(3):
-        for c in ("a", "b"):
-            for i in range(len(probs)):
-                assert dist[run][f"_q{i}_{c}"] == pytest.approx(exact[run][f"_q{i}_{c}"], rel=1e-12, abs=1e-12)
-    one = scaling.distributed_quantiles(df.where("run = 0"), ["a"], (0.05, 0.95), accuracy=50).first()
-    ref = scaling.quantiles(df.where("run = 0"), ["a"], (0.05, 0.95)).first()
-    assert one["_q0_a"] == pytest.approx(ref["_q0_a"]) and one["_q1_a"] == pytest.approx(ref["_q1_a"])
+    probs = (0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0)
+    got = {r.run: r for r in scaling.quantiles(df, ["a", "b"], probs, ["run"]).collect()}
+    for run, vals in values.items():
+        for i, p in enumerate(probs):
+            assert got[run][f"_q{i}_a"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
+            assert got[run][f"_q{i}_b"] == pytest.approx(np.quantile(vals * vals, p), rel=1e-12, abs=1e-12)
+    one = scaling.quantiles(df.where("run = 3000"), ["a"], (0.05,)).first()
+    assert one["_q0_a"] == pytest.approx(np.quantile(values[3000], 0.05))
+
+
+def test_kmeans_of_runs_stops_with_the_same_clusters_in_any_partitioning(spark):
+    rng = np.random.default_rng(8)
+    rows = [(run, f"e{run}-{i}", float(10 * (i % 3) + rng.normal()), float(rng.normal())) for run in (1, 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "run int, editor string, a double, b double")
+    found = []
+    for parts in (1, 7):
+        assigned, runs = kmeans.kmeans_restarts(df.repartition(parts), ["a", "b"], ["run"], [3])
+        assert {(r.run, r.clusters) for r in runs.collect()} == {(1, 3), (2, 3)}
+        found.append({(r.run, r.editor): r.cluster for r in assigned.collect()})
+    assert found[0] == found[1]
+    single = kmeans.kmeans_restarts(df.where("run = 1"), ["a", "b"], (), [3])[0].collect()
+    groups = {frozenset(r.editor for r in single if r.cluster == c) for c in range(3)}
+    assert groups == {frozenset(e for (run, e), c in found[0].items() if run == 1 and c == j) for j in range(3)}
 
 
 def test_runs_too_small_for_the_model_keep_their_editors(spark):

@@ -31,12 +31,3 @@ def test_job_matches_duckdb_sql(spark, data_root, folder, module_name, query):
     data_dir = os.path.join(data_root, folder)
     job, sql = _job(module_name, query)
     assert_same(job(spark, data_dir), data_dir, sql)
-
-
-def test_distributed_quantile_path_matches_sql(spark, data_root, monkeypatch):
-    from byline.operators import scaling
-
-    monkeypatch.setattr(scaling, "ONE_TASK_LIMIT", 0)
-    data_dir = os.path.join(data_root, "sf0.001")
-    assert_same(models.robust_scaled_features(spark, data_dir), data_dir, models.ROBUST_SCALED_FEATURES_SQL)
-    assert_same(models.outlier_counts(spark, data_dir), data_dir, models.OUTLIER_COUNTS_SQL)
