@@ -24,3 +24,13 @@ def parse_number(c: str | Column) -> Column:
 def is_valid_number(c: str | Column) -> Column:
     """True when :func:`parse_number` gives a value."""
     return parse_number(c).isNotNull()
+
+
+def round_to_tenth(x: Column) -> Column:
+    """A double rounded to one decimal by its exact binary value (2.45 is above a tie), ties to even."""
+    whole = F.floor(x)
+    one = 1 << 59  # ten times the scaled fraction still fits a long, and every value near a tie is exact
+    scaled = ((x - whole) * F.lit(float(one))).cast("long") * 10
+    tenths, rest = F.shiftright(scaled, 59), scaled.bitwiseAND(F.lit(one - 1))
+    up = (rest > one // 2) | ((rest == one // 2) & (tenths % 2 == 1))
+    return (whole * 10 + tenths + up.cast("long")) / F.lit(10.0)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
+from byline.functions.numbers import round_to_tenth
 from byline.operators.features import minmax_normalize
 from byline.operators.util import group
 
@@ -51,9 +52,9 @@ def segment_overview(editors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Dashboard table: editors, mean score and total pageviews and signups, to one decimal (half to even)."""
     return group(_named(editors), keys, "segment").agg(
         F.count(F.lit(1)).alias("editors"),
-        F.bround(F.avg("score"), 1).alias("score_mean"),
-        F.bround(F.sum("pageviews"), 1).alias("pageviews_total"),
-        F.bround(F.sum("signups"), 1).alias("signups_total"),
+        round_to_tenth(F.avg("score")).alias("score_mean"),
+        round_to_tenth(F.sum("pageviews")).alias("pageviews_total"),
+        round_to_tenth(F.sum("signups")).alias("signups_total"),
     )
 
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from byline.operators import features as feat
 from byline.operators import ranking
@@ -80,3 +81,12 @@ def test_score_laws(spark):
     for c in ("signups_norm", "pageviews_norm", "scroll_norm", "rfv_norm"):
         vals = [getattr(r, c) for r in out]
         assert min(vals) == 0.0 and max(vals) == 1.0
+
+
+def test_rounding_to_a_tenth_uses_the_exact_value(spark):
+    from byline.functions.numbers import round_to_tenth
+
+    values = [0.0, 0.05, 0.15, 0.25, 0.35, 2.45, 2.25, 99.95, 99.99, 3033034.25, 7e11 + 0.75, -0.25, 0.049999999999999996]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select("x", round_to_tenth(F.col("x")).alias("r"))
+    for r in df.collect():
+        assert r.r == round(r.x, 1), r.x
