@@ -14,8 +14,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct pre-tokens a worker remembers before it starts afresh.
+# Distinct pre-tokens, and distinct words, that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+REMEMBERED_WORDS = 500_000
 _MASK = (1 << 64) - 1
 _GONE = (1 << 32) - 1  # marks a byte that was merged into its left neighbour
 
@@ -79,9 +80,11 @@ def hash64(token: bytes) -> int:
 class ByteBpe:
     """Encoder and decoder for one vocabulary of ranked byte strings."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self.whole = PerfectHash(ranks)
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.gap = regex.compile(r"\s\s").search
+        self.words = regex.compile(r"(?<=\S) (?=\S)").split
         self.single = [ranks[bytes([b])] for b in range(256)]
         # The tokens' bytes in a row, with the start and length of each id.
         tokens = {rank: token for token, rank in ranks.items()}
@@ -95,7 +98,8 @@ class ByteBpe:
             ranks[t[:i]] << 32 | ranks[t[i:]]: r
             for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
         }
-        self.seen = _Remembered(self._piece)
+        self.seen = _Remembered(self._piece, REMEMBERED)
+        self.seen_words = _Remembered(lambda word: self._pieces(f" {word}"), REMEMBERED_WORDS)
 
     def _merged(self, piece: bytes) -> tuple[int, ...]:
         """Lowest rank first, leftmost first: a heap of merges over a linked list of bytes.
@@ -138,7 +142,15 @@ class ByteBpe:
         return array("I", (rank,) if rank is not None else self._merged(raw)).tobytes()
 
     def pack(self, text: str) -> bytes:
-        """Token ids of ``text`` as unsigned 32-bit integers in native order; no special tokens."""
+        """Token ids of ``text`` as unsigned 32-bit integers in native order; no special tokens.
+
+        A lone space always starts a pre-token, so the text is cut there and each distinct word
+        is matched with the split pattern once.
+        """
+        first, *words = self.words(text) if self.gap(text) else text.split(" ")
+        return self._pieces(first) + b"".join(map(self.seen_words.__getitem__, words))
+
+    def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.seen.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> list[int]:
@@ -155,16 +167,16 @@ class ByteBpe:
 
 
 class _Remembered(dict):
-    """Packed ids of the pre-tokens met so far; computes those it lacks and stays bounded."""
+    """Packed ids of the strings met so far; computes those it lacks and stays bounded."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.compute(piece)
         if len(piece) < 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.limit:
                 self.clear()
             self[piece] = packed
         return packed
