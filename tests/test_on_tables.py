@@ -68,7 +68,7 @@ def test_pca_matches_numpy_on_tables(spark, data_root):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_approx_editors_by_month_within_bounds(spark, data_root, folder):
+def test_editors_by_month_are_counted_exactly(spark, data_root, folder):
     from byline.plans import duckdb_sql as R
     from tests.duckdb_compare import rows_of_sql
 
@@ -77,7 +77,4 @@ def test_approx_editors_by_month_within_bounds(spark, data_root, folder):
     _, exact = rows_of_sql(data_dir, f"""WITH {R.CLEAN_CTES}
         SELECT CAST(date_trunc('month', published_at) AS DATE), count(DISTINCT editor) FROM clean
         WHERE published_at IS NOT NULL GROUP BY 1""")
-    exact = dict(exact)
-    assert set(got) == set(exact)
-    for month, n in exact.items():
-        assert got[month] == n if n < 100 else abs(got[month] - n) <= 0.05 * n
+    assert got == dict(exact)

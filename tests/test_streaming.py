@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from byline.operators.snapshots import latest_snapshots
-from byline.streaming import exports
+from byline.streaming import common, exports
 from tests.test_cleaning import excluded, frame, rows
 
 
@@ -43,3 +43,28 @@ def test_snapshot_and_editor_streams(spark):
     totals = {r.editor: r.n_articles for r in exports.current_editor_totals(spark, table).collect()}
     # ed.a crosses the 12-row minimum only once both exports have arrived.
     assert totals == {"ed.a": 16, "ed.b": 12}
+
+
+def test_interrupted_batches_and_compactions_lose_and_repeat_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def write(path, numbers, finished=True):
+        spark.createDataFrame([(n,) for n in numbers], "n long").coalesce(1).write.mode("overwrite").parquet(path)
+        if not finished:
+            os.remove(os.path.join(path, "_SUCCESS"))
+
+    def stored():
+        return sorted(r.n for r in common.read_batches(spark, table, schema).collect())
+
+    schema = spark.createDataFrame([], "n long").schema
+    write(common.batch_path(table, 0), [1, 2])
+    write(common.batch_path(table, 1), [3], finished=False)
+    write(common.batch_path(table, 2), [5, 6])
+    write(os.path.join(common.compacted_root(table), "upto=000000000002"), [1], finished=False)
+    assert stored() == [1, 2, 5, 6]
+    # The new base ends before the batch that is still to be replayed.
+    assert common.compact(spark, table, schema, lambda df: df).endswith("upto=000000000000")
+    write(common.batch_path(table, 1), [3, 4])
+    assert stored() == [1, 2, 3, 4, 5, 6]
+    assert common.compact(spark, table, schema, lambda df: df).endswith("upto=000000000002")
+    assert stored() == [1, 2, 3, 4, 5, 6]
