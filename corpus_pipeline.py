@@ -21,8 +21,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near-duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
+    """Keeps the document with the smallest id of each class of texts that are at least 80% alike."""
+    classes = near_duplicates.near_duplicates(docs, similarity=0.8)
     return docs.join(classes.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
