@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from byline.session import cut
@@ -21,6 +21,12 @@ from byline.session import cut
 UNKNOWN = "unknown"
 # Words that every supported notice contains at least one of. A paragraph without any is unknown.
 TERMS = r"licen[cs]\w*|copyright\w*|copyleft|rights|warrant\w*|permission|redistribut\w*|sublicen\w*|domain|spdx"
+TERM = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{TERMS})(?![\p{{L}}\p{{N}}])"
+# A notice may run over line ends: runs of lines are read on until they have this many characters.
+RUN_CHARS = 300
+RUN_LINES = 12
+# Families whose notices contain most of another family's wording.
+VARIANT_OF = {"LGPL": "GPL", "CC-BY-SA": "CC-BY", "CC-BY-NC": "CC-BY"}
 CONFIDENCE = 0.5
 WORDING = 0.5
 FEATURES = 4096
@@ -51,6 +57,7 @@ NOTICES = {
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
     "MPL-2.0": [
@@ -156,31 +163,55 @@ def find_licences(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """(id, n_paragraphs, licences): the licence notices of every whole text.
 
     Paragraphs are lines with text. ``licences`` has (paragraph from 0, family, confidence,
-    wording) for each paragraph that uses a licensing term: ``wording`` is the share of the
-    template's word pairs found in the paragraph, and the family is ``unknown`` when the
-    classifier isn't confident or the wording doesn't confirm it. Null texts have no
-    paragraphs. Every row is returned; rows that repeat an id and a text share the result.
+    wording) for each notice, at the line where it starts; notices may be wrapped over lines.
+    ``wording`` is the share of the template's word pairs found in the notice. Other lines that
+    use a licensing term are listed as ``unknown``: the classifier isn't confident or the wording
+    doesn't confirm it. Null texts have no paragraphs. Every row is returned.
     """
     spark = df.sparkSession
     source = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     paragraphs = F.filter(F.split("text", "\n"), lambda p: p.rlike(r"\S"))
-    term = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{TERMS})(?![\p{{L}}\p{{N}}])"
-    candidates = F.filter(
-        F.transform(paragraphs, lambda p, i: F.when(p.rlike(term), F.struct(i.cast("int").alias("paragraph"), p.alias("text")))),
-        lambda x: x.isNotNull(),
-    )
     read = cut(source.select(
         "id", F.size(paragraphs).cast("long").alias("n_paragraphs"),
-        F.when(F.col("text").rlike(term), candidates).otherwise(F.array().cast("array<struct<paragraph:int,text:string>>")).alias("found"),
+        F.when(F.col("text").rlike(TERM), paragraphs).otherwise(F.array().cast("array<string>")).alias("lines"),
     ).withColumn("row", F.monotonically_increasing_id()))
-    # Equal paragraphs are classified once, however many documents carry them.
-    lines = read.select("row", F.explode("found").alias("p")).select("row", "p.paragraph", "p.text")
-    distinct = lines.select("text").distinct().withColumn("near", _around_terms(words("text"))).where(F.size("near") > 0)
+    runs = cut(_runs(read))
+    # Equal runs are classified once, however many documents carry them.
+    judged = _judge(spark, runs.select("text").distinct())
+    found = cut(runs.join(judged, "text").select("row", "paragraph", "last", "family", "confidence", "wording"))
+    notices_found = _whole_notices(found.where(F.col("family") != UNKNOWN))
+    covered = notices_found.select("row", F.explode(F.sequence("paragraph", "last")).alias("paragraph")).distinct()
+    rest = found.where((F.col("family") == UNKNOWN) & (F.col("paragraph") == F.col("last"))).join(covered, ["row", "paragraph"], "left_anti")
+    entry = ["paragraph", "family", "confidence", "wording"]
+    licences = notices_found.select("row", *entry).unionByName(rest.select("row", *entry)).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct(*entry))).alias("licences")
+    )
+    nothing = F.array().cast("array<struct<paragraph:int,family:string,confidence:double,wording:double>>")
+    return read.select("row", "id", "n_paragraphs").join(licences, "row", "left").select(
+        F.col("id").alias(id_col), "n_paragraphs", F.coalesce("licences", nothing).alias("licences")
+    )
+
+
+def _runs(read: DataFrame) -> DataFrame:
+    """(row, paragraph, last, text): single lines and runs of lines that use a licensing term."""
+    lines = read.select("row", F.posexplode("lines").alias("paragraph", "line"))
+    ahead = Window.partitionBy("row").orderBy("paragraph").rowsBetween(0, RUN_LINES - 1)
+    ahead = lines.select("row", "paragraph", F.collect_list("line").over(ahead).alias("ahead"))
+    sized = ahead.withColumn("more", F.explode(F.sequence(F.lit(0), F.size("ahead") - 1)))
+    before = F.length(F.concat_ws("\n", F.slice("ahead", F.lit(1), F.col("more"))))
+    return sized.where((F.col("more") == 0) | (before < RUN_CHARS)).select(
+        "row", "paragraph", (F.col("paragraph") + F.col("more")).alias("last"),
+        F.concat_ws("\n", F.slice("ahead", F.lit(1), F.col("more") + 1)).alias("text"),
+    ).where(F.col("text").rlike(TERM))
+
 
+def _judge(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """(text, family, confidence, wording) of distinct texts."""
+    near = texts.withColumn("near", _around_terms(words("text"))).where(F.size("near") > 0)
     model, temperature = train(spark)
     families = model.stages[4].labels
     chance = _softmax(vector_to_array("rawPrediction"), F.lit(temperature))
-    scored = model.transform(distinct.withColumn("family", F.lit(UNKNOWN))).select("text", "near", chance.alias("chance"))
+    scored = model.transform(near.withColumn("family", F.lit(UNKNOWN))).select("text", "near", chance.alias("chance"))
     best = F.array_max(F.slice("chance", 1, len(families)))
     scored = scored.select(
         "text", _grams(F.col("near")).alias("own"), best.alias("confidence"),
@@ -191,12 +222,26 @@ def find_licences(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "own")) / F.greatest(F.size(t), F.lit(1))))
     judged = scored.join(F.broadcast(templates), "family", "left").withColumn("wording", F.coalesce(shared, F.lit(0.0)))
     sure = (F.col("confidence") >= CONFIDENCE) & (F.col("wording") >= WORDING)
-    judged = judged.select("text", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "confidence", "wording")
+    return judged.select("text", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "confidence", "wording")
 
-    found = lines.join(judged, "text").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("paragraph", "family", "confidence", "wording"))).alias("licences")
-    )
-    nothing = F.array().cast("array<struct<paragraph:int,family:string,confidence:double,wording:double>>")
-    return read.select("row", "id", "n_paragraphs").join(found, "row", "left").select(
-        F.col("id").alias(id_col), "n_paragraphs", F.coalesce("licences", nothing).alias("licences")
-    )
+
+def _whole_notices(found: DataFrame) -> DataFrame:
+    """One row for each notice among overlapping runs of lines of the same or a kindred family.
+
+    From each first line and to each last line the run with the most wording counts, the shorter
+    one of equals, so lines that add nothing fall away. What still overlaps is one notice.
+    """
+    kin = F.col("family")
+    for variant, base in VARIANT_OF.items():
+        kin = F.when(F.col("family") == variant, base).otherwise(kin)
+    tight = found.withColumn("kin", kin)
+    value = F.struct("wording", (F.col("paragraph") - F.col("last")).alias("shortness"), "confidence", "family", "paragraph", "last")
+    for end in ("paragraph", "last"):
+        tight = tight.groupBy("row", "kin", end).agg(F.max(value).alias("best")).select("row", "kin", "best.*")
+    in_order = Window.partitionBy("row", "kin").orderBy("paragraph", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("paragraph") <= reached, 0).otherwise(1)
+    notice = tight.withColumn("begins", begins).withColumn("notice", F.sum("begins").over(in_order))
+    return notice.groupBy("row", "kin", "notice").agg(
+        F.min("paragraph").alias("paragraph"), F.max("last").alias("last"), F.max(value).alias("best")
+    ).select("row", "paragraph", "last", "best.family", "best.confidence", "best.wording")
