@@ -21,7 +21,10 @@ from byline.session import cut
 UNKNOWN = "unknown"
 # Words that every supported notice contains at least one of. A paragraph without any is unknown.
 TERMS = r"licen[cs]\w*|copyright\w*|copyleft|rights|warrant\w*|permission|redistribut\w*|sublicen\w*|domain|spdx"
-TERM = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{TERMS})(?![\p{{L}}\p{{N}}])"
+# Names of licences also stand without those words.
+TERMS += r"|commons|cc|gnu|[al]?gpl(?:v?\d+)?|mpl|mozilla|apache|bsd|unencumbered"
+# "mit" is a common German word; it names a licence only behind "under".
+TERM = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{TERMS}|under\s+(?:the\s+)?mit)(?![\p{{L}}\p{{N}}])"
 # A notice may run over line ends: runs of lines are read on until they have this many characters.
 RUN_CHARS = 300
 RUN_LINES = 12
@@ -38,43 +41,52 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0",
+        "under Apache 2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "under MIT",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "under BSD",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "under GPL",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: LGPL-2.1-only",
+        "under LGPL",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
+        "under MPL",
     ],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "under Creative Commons Attribution 4.0",
     ],
     "CC-BY-SA": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
+        "under Creative Commons Attribution-ShareAlike 4.0",
     ],
     "CC-BY-NC": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
+        "under Creative Commons Attribution-NonCommercial 4.0",
     ],
     "public-domain": [
         "This work is dedicated to the public domain.",
@@ -99,12 +111,17 @@ OTHER_SENTENCES = [
     "A fishing licence costs twenty euros at the town hall.",
     "Without permission nobody may enter the building site.",
     "The copyright debate in parliament went on for hours.",
+    "The Apache helicopter landed near the village.",
+    "The House of Commons voted against the bill.",
+    "Please put her in cc when you answer.",
+    "A herd of gnu crossed the river at dawn.",
 ]
 
 
 def words(text: Column) -> Column:
-    """Lower-case words; versions and identifiers such as 2.0 or BY-NC come apart."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case words without articles; versions and identifiers such as 2.0, BY-NC or GPLv3 come apart."""
+    apart = F.regexp_replace(F.lower(text), r"gpl(?=v?\d)", "gpl ")
+    return F.filter(F.split(apart, r"[^\p{L}\p{N}]+"), lambda w: ~w.isin("", "a", "an", "the"))
 
 
 def _grams(text_words: Column) -> Column:
@@ -113,9 +130,20 @@ def _grams(text_words: Column) -> Column:
     return F.array_distinct(F.filter(pairs, lambda p: p.contains(" ")))
 
 
-def _around_terms(text_words: Column, reach: int = 8) -> Column:
-    """The words near a licensing term; a long paragraph around a notice doesn't dilute it."""
-    near = F.transform(text_words, lambda w: w.rlike(f"^(?:{TERMS})$"))
+def _terms(text_words: Column) -> Column:
+    """Whether each word is a licensing term."""
+    return F.transform(
+        text_words,
+        lambda w, i: w.rlike(f"^(?:{TERMS})$") | ((w == "mit") & (i > 0) & F.array_contains(F.slice(text_words, F.greatest(i, F.lit(1)), F.lit(1)), "under")),
+    )
+
+
+def _around_terms(text_words: Column, near: Column | None = None, reach: int = 8) -> Column:
+    """The words near a licensing term; a long paragraph around a notice doesn't dilute it.
+
+    ``near`` is a stored column of ``_terms``; without it the terms are sought anew for every word.
+    """
+    near = _terms(text_words) if near is None else near
     return F.filter(
         text_words, lambda w, i: F.exists(F.slice(near, F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)), lambda x: x)
     )
@@ -207,7 +235,9 @@ def _runs(read: DataFrame) -> DataFrame:
 
 def _judge(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """(text, family, confidence, wording) of distinct texts."""
-    near = texts.withColumn("near", _around_terms(words("text"))).where(F.size("near") > 0)
+    split = cut(texts.withColumn("words", words("text")))
+    marked = cut(split.withColumn("terms", _terms(F.col("words"))))
+    near = cut(marked.select("text", _around_terms(F.col("words"), F.col("terms")).alias("near")).where(F.size("near") > 0))
     model, temperature = train(spark)
     families = model.stages[4].labels
     chance = _softmax(vector_to_array("rawPrediction"), F.lit(temperature))
