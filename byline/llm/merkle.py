@@ -15,6 +15,17 @@ LEAF_END = r"(?<=\n)|(?<=[.!?,;:|]\x20)"
 # A boundary at which a section ends: an empty line.
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
+# Runs that texts are compared by: a clause, but at most eight words, or 30 characters without a
+# space. From the fourth word on, a run also ends behind certain letters, so that after an
+# insertion the runs soon fall on the same words again.
+_WORD = r"\S{1,29}+(?!\S)[^\S\n]*+"
+_WIDE = "。！？；：，、"
+RUN = (
+    rf"[^\s{_WIDE}]{{0,29}}+[{_WIDE}]|\S{{30}}"
+    rf"|(?:{_WORD}){{0,2}}?\S{{0,28}}[.!?,;:|](?!\S)[^\S\n]*+"
+    rf"|(?:{_WORD}){{3,7}}?\S{{0,28}}[dgmy.!?,;:|](?!\S)[^\S\n]*+"
+    rf"|(?:{_WORD}){{1,8}}"
+)
 
 
 def _digest(parts: Column) -> Column:
@@ -42,13 +53,14 @@ def root(text: Column) -> Column:
 
 
 def leaves(text: Column) -> Column:
-    """Short 64-bit digests of the leaves in order, for comparing two texts."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), LEAF_END, -1), lambda x: F.xxhash64(x))
+    """Short 64-bit digests of clauses and, within long ones, of short runs of words, for comparing two texts."""
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(RUN), F.lit(0)), lambda x: F.xxhash64(x))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct leaves that two leaf arrays have in common (0 to 1)."""
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    """Share of distinct leaves that two leaf arrays have in common (0 to 1); texts without words are alike."""
+    together = F.size(F.array_union(a, b))
+    return F.when(together == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(together, F.lit(1)))
 
 
 def edited_paragraphs(old: Column, new: Column) -> Column:
