@@ -7,10 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from byline.llm import byte_bpe, licence_scan, near_duplicates, nearest_neighbours, page_text, quality, secret_scan, source_mix, token_counts
+from byline.llm import (
+    byte_bpe,
+    filter_audit,
+    licence_scan,
+    near_duplicates,
+    nearest_neighbours,
+    packing,
+    page_text,
+    quality,
+    secret_scan,
+    source_divergence,
+    source_mix,
+    token_counts,
+)
 
 # Every fiftieth vector is a query of the neighbour search.
 QUERY_CONDITION = "id % 50 = 0"
+# Ends each document in packed sequences.
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +90,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices of every document, paragraph by paragraph."""
     return licence_scan.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order in which they can run."""
+    return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of every document stands in training sequences of 4,096 tokens."""
+    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, pair by pair, and by which terms they stand out."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
