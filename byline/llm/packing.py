@@ -46,7 +46,8 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(".,")
-        if len(core) < len(word) and core.isalpha():  # letters and punctuation never share a token
+        # Letters and punctuation never share a token; further letters may turn into other marks when normalised.
+        if len(core) < len(word) and core.isalpha() and max(core) < "\u0130":
             return self[core] + self[word[len(core):]]
         if word.isascii() and word.isalpha() and not word.islower():
             return self[word.lower()]

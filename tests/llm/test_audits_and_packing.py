@@ -1,6 +1,7 @@
 """Filter audit, source divergence and packing against brute force, on small made-up rows."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -91,7 +92,8 @@ def diverging(rows, min_docs=3, top=200):
         kept = [t for t, n in docs[lang].items() if n >= min_docs]
 
         def shares(c):
-            return [1 + 10**9 * (c[t] + 1) // (sum(c[k] for k in kept) + len(kept)) for t in kept]
+            total = sum(c[t] for t in kept) + len(kept)
+            return [1 + 10**9 * (c[t] + 1) // total for t in kept]
 
         own, all_of_it = shares(counts), shares(of_lang[lang])
         pairs = [(sum((p - q) ** 2 // q for p, q in zip(own, shares(c))), s) for (k, s), c in of_group.items() if k == lang and s != source]
@@ -166,19 +168,13 @@ def test_packing_of_repeated_rows_and_no_rows(spark):
 
 
 def test_words_are_encoded_as_in_their_text():
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
     from tokenizers import Tokenizer
 
     with open(vocabulary(), "rb") as f:
         content = f.read()
     encode, library = packing.word_encoder(content), Tokenizer.from_str(content.decode())
-    odd = st.sampled_from(["it's", "I'LL", "Ñandú.", "ΟΔΟΣ ", "<|endoftext|>", "a\x1cb", "́", " ", "é,", "..", "x1", "İ", "\x85", "ſ.", " ", "K"])
-
-    @settings(max_examples=300, deadline=None)
-    @given(st.lists(st.one_of(odd, st.text(max_size=6)), max_size=12))
-    def check(parts):
-        text = "".join(parts)
-        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
-
-    check()
+    draw = random.Random(5)
+    odd = ["it's", "I'LL", "Ñandú.", "ΟΔΟΣ ", "<|endoftext|>", "a\x1cb", "\u0301", "\u2028", "é,", "..", "x1", "İ", "\x85", "ſ.", "\u00a0", "\u212a", " ", "\n"]
+    for _ in range(5000):
+        text = "".join(draw.choice(odd) if draw.random() < 0.5 else chr(draw.choice((draw.randrange(128), draw.randrange(0xD7FF)))) for _ in range(draw.randrange(14)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
