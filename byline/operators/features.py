@@ -156,10 +156,12 @@ def topic_counts(
     settings: Settings = DEFAULT,
     column: str = "topic",
     stats: DataFrame | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Clean rows per (run, editor, value of ``column``), null values as their own group.
 
     Values are compared exactly as stored. Only editors that pass the cleaning are kept.
+    ``sums`` names totals to carry along (``signups``, ``pageviews``).
     """
     keys = list(keys)
     stats = stats if stats is not None else editor_topic_stats(flagged, excluded, keys, column)
@@ -169,7 +171,7 @@ def topic_counts(
     gate = gate.where(
         (F.col("_n_complete") >= settings.min_articles) & (F.col("_n_valid") > 0)
     ).select(*keys, "editor")
-    counts = stats.where(F.col("n_articles") > 0).select(*keys, "editor", column, "n_articles")
+    counts = stats.where(F.col("n_articles") > 0).select(*keys, "editor", column, "n_articles", *sums)
     return counts.join(gate, keys + ["editor"], "left_semi")
 
 

@@ -150,7 +150,7 @@ def _squared_distance(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda s, x: s + x)
 
 
-def _nearest(x: F.Column, cents: F.Column) -> F.Column:
+def nearest(x: F.Column, cents: F.Column) -> F.Column:
     """(squared distance, cluster) of the nearest centroid; ties go to the lower cluster id."""
     return F.array_min(
         F.transform(cents, lambda c: F.struct(_squared_distance(x, c["c"]).alias("d2"), c["j"].alias("j")))
@@ -167,7 +167,7 @@ def assign(points: DataFrame, cents, runs: Sequence[str]) -> DataFrame:
         joined = cents.attach_to(points)
     else:
         joined = attach(points, _gather(cents, runs), runs)
-    best = _nearest(F.col("_x"), F.col("_cents"))
+    best = nearest(F.col("_x"), F.col("_cents"))
     return joined.withColumn("_best", best).select(
         *points.columns, F.col("_best.j").alias("cluster"), F.col("_best.d2").alias("_d2")
     )
@@ -202,6 +202,19 @@ def kmeans_deterministic(
     Returns the run keys, ``id_col``, ``cluster`` (assignment of the last step) and
     ``dist`` (distance to that step's centroid).
     """
+    return fit_deterministic(points, features, keys, k, steps, id_col, order_col)[0]
+
+
+def fit_deterministic(
+    points: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str] = (),
+    k: int | str = DEFAULT.k,
+    steps: int = DEFAULT.deterministic_steps,
+    id_col: str = "editor",
+    order_col: str = "score",
+) -> tuple[DataFrame, CentroidTable]:
+    """The result of :func:`kmeans_deterministic` and the centroids that its last step used."""
     keys = list(keys)
     dims = len(features)
     kcol = F.lit(k) if isinstance(k, int) else F.col(k)
@@ -218,7 +231,7 @@ def kmeans_deterministic(
         if step == steps:
             break
         cents.update(_means(assigned, keys, dims, id_col))
-    return assigned.select(*keys, id_col, F.col("cluster").cast("int"), F.sqrt("_d2").alias("dist"))
+    return assigned.select(*keys, id_col, F.col("cluster").cast("int"), F.sqrt("_d2").alias("dist")), cents
 
 
 def _uniform(*parts: F.Column) -> F.Column:
@@ -241,7 +254,7 @@ def _seed_plusplus(
     for s in range(1, max_k):
         active = pts.where(F.col("_k") > s)
         joined = cents.attach_to(active)
-        d2 = _nearest(F.col("_x"), F.col("_cents"))["d2"]
+        d2 = nearest(F.col("_x"), F.col("_cents"))["d2"]
         keyed = joined.withColumn("_d2", d2).where(F.col("_d2") > 0)
         # Exponential race: the point with the smallest -ln(u) / d2 is drawn with
         # probability proportional to d2.

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from byline.config import DEFAULT
 from byline.functions import parse_publish_date
 from byline.operators import features as feat
-from byline.operators import ranking
+from byline.operators import ranking, topics
 from byline.operators.cleaning import flagged_rows
 from byline.operators.snapshots import latest_snapshots
 from byline.plans import duckdb_sql as R
-from byline.session import stored
+from byline.session import cut, stored
 from byline.sources import tables
 
 
@@ -139,6 +139,20 @@ SELECT editor, CAST(rank AS INT) AS rank, topic, c AS n_articles, c / total * 10
 FROM r WHERE rank <= {DEFAULT.top_topics}"""
 
 
+def topic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, its signups against what its page views bring at each editor's own rate: topics with a lift above 1 win readers over."""
+    flagged, excluded = _inputs(spark, data_dir)
+    stats = cut(feat.editor_topic_stats(flagged, excluded))
+    return topics.topic_impact(feat.topic_counts(flagged, excluded, stats=stats, sums=("signups", "pageviews")))
+
+
+TOPIC_IMPACT_SQL = f"""WITH {R.FEATURE_CTES}
+SELECT topic, count(DISTINCT editor) AS editors, count(*) AS n_articles, sum(c.signups) AS signups, sum(c.pageviews) AS pageviews,
+  sum(c.pageviews / 1000 * efficiency) AS expected_signups,
+  CASE WHEN sum(c.pageviews / 1000 * efficiency) > 0 THEN sum(c.signups) / sum(c.pageviews / 1000 * efficiency) END AS lift
+FROM clean c JOIN metrics m USING (editor) WHERE topic IS NOT NULL GROUP BY topic"""
+
+
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each editor's ten most frequent main entities with article counts."""
     flagged, excluded = _inputs(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
 from byline.operators import features as feat
-from byline.operators import kmeans, pca, ranking, scaling
+from byline.operators import kmeans, pca, ranking, scaling, topics
 from byline.operators import segments as seg
 from byline.functions import parse_publish_date
 from byline.operators.cleaning import editor_gate, flagged_rows
@@ -92,7 +92,7 @@ def kmeans_deterministic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deterministic(spark, data_dir)[1]
 
 
-def _kmeans_sql(k="4", steps: int = DEFAULT.deterministic_steps, by: tuple = (), source: str = "s") -> str:
+def kmeans_sql(k="4", steps: int = DEFAULT.deterministic_steps, by: tuple = (), source: str = "s") -> str:
     """Unrolled reproducible k-means in DuckDB over points ``source``, per run columns ``by``.
 
     ``k`` is a SQL expression (a number or a column of the points). Produces CTE
@@ -130,7 +130,7 @@ def _kmeans_sql(k="4", steps: int = DEFAULT.deterministic_steps, by: tuple = (),
     return ",\n".join(parts)
 
 
-def _scaled_sql(by: tuple = ()) -> str:
+def scaled_sql(by: tuple = ()) -> str:
     """CTEs ``w`` (winsorized) and ``s`` (robust-scaled) per run columns ``by`` over ``features``."""
     run = "".join(f"{c}, " for c in by)
     on = " AND ".join(f"f.{c} = q.{c}" for c in by) or "TRUE"
@@ -179,7 +179,7 @@ def _silhouette_sql(by: tuple, assigned: str) -> str:
 )"""
 
 
-KMEANS_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()}
+KMEANS_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {scaled_sql()}, {kmeans_sql()}
 SELECT editor, CAST(cluster AS INT) AS cluster, sqrt(d2) AS dist FROM a{DEFAULT.deterministic_steps}"""
 
 
@@ -200,10 +200,10 @@ def k_sweep_deterministic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(scaled_points(_features(spark, data_dir)), deterministic=True)
 
 
-K_SWEEP_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()},
+K_SWEEP_DETERMINISTIC_SQL = f"""WITH {R.FEATURE_CTES}, {scaled_sql()},
 sk AS (SELECT s.*, g.k FROM s CROSS JOIN range({DEFAULT.k_min}, {DEFAULT.k_max + 1}) g(k)
   WHERE g.k < (SELECT count(*) FROM s)),
-{_kmeans_sql(k="k", by=("k",), source="sk")},
+{kmeans_sql(k="k", by=("k",), source="sk")},
 fin AS (SELECT * FROM a{DEFAULT.deterministic_steps}),
 cm AS (SELECT k, cluster, {', '.join(f'avg({c}_s) AS m_{c}' for c in FEATURES)} FROM fin GROUP BY ALL),
 inert AS (SELECT f.k, sum({' + '.join(f'(f.{c}_s - cm.m_{c}) * (f.{c}_s - cm.m_{c})' for c in FEATURES)}) AS inertia
@@ -220,7 +220,7 @@ def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.segment_labels(assigned.join(points.select("editor", "score"), "editor"))
 
 
-SEGMENT_LABELS_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},
+SEGMENT_LABELS_SQL = f"""WITH {R.FEATURE_CTES}, {scaled_sql()}, {kmeans_sql()},
 ms AS (SELECT cluster, avg(score) AS mean_score FROM a{DEFAULT.deterministic_steps} a JOIN features f USING (editor)
   GROUP BY cluster),
 r AS (SELECT *, row_number() OVER (ORDER BY mean_score DESC, cluster) AS rank FROM ms)
@@ -298,7 +298,18 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.segment_profile(_deterministic_editors(spark, data_dir))
 
 
-SEGMENTED_EDITORS_CTES = f"""{R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},
+def topic_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment of the reproducible model, the share of its articles in each topic."""
+    articles, excluded = tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir)
+    flagged = flagged_rows(articles)
+    # One scan of the articles serves both the editor features and the topic counts.
+    stats = cut(feat.editor_topic_stats(flagged, excluded))
+    features = cut(feat.editor_features(articles, excluded, flagged=flagged, stats=stats))
+    counts = feat.topic_counts(flagged, excluded, stats=stats)
+    return topics.topic_segment_mix(counts, segment(features, deterministic=True).editors)
+
+
+SEGMENTED_EDITORS_CTES = f"""{R.FEATURE_CTES}, {scaled_sql()}, {kmeans_sql()},
 ms AS (SELECT cluster, avg(score) AS mean_score FROM a{DEFAULT.deterministic_steps} a JOIN features f USING (editor)
   GROUP BY cluster),
 r AS (SELECT *, row_number() OVER (ORDER BY mean_score DESC, cluster) AS rank FROM ms),
@@ -307,6 +318,11 @@ lab AS (SELECT cluster, CASE rank WHEN 1 THEN '{DEFAULT.segment_names[0]}' WHEN
 segd AS (SELECT f.*, a.cluster, l.segment FROM features f JOIN a{DEFAULT.deterministic_steps} a USING (editor)
   JOIN lab l USING (cluster))"""
 
+TOPIC_SEGMENT_MIX_SQL = f"""WITH {SEGMENTED_EDITORS_CTES},
+st AS (SELECT segment, topic, count(*) AS c FROM clean JOIN segd USING (editor) WHERE segment IS NOT NULL GROUP BY ALL),
+sp AS (SELECT *, c / sum(c) OVER (PARTITION BY segment) * 100 AS pct FROM st)
+SELECT segment, topic, c AS n_articles, pct FROM sp WHERE topic IS NOT NULL"""
+
 SEGMENT_SUMMARY_SQL = f"""WITH {SEGMENTED_EDITORS_CTES}
 SELECT segment, count(*) AS editors, CAST(sum(n_articles) AS BIGINT) AS n_articles_sum, sum(signups) AS signups_sum,
   avg(signups) AS signups_mean, sum(pageviews) AS pageviews_sum, avg(pageviews) AS pageviews_mean,
@@ -370,7 +386,7 @@ def approx_editors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SILHOUETTE_SCORE_SQL = f"""WITH {R.FEATURE_CTES}, {_scaled_sql()}, {_kmeans_sql()},
+SILHOUETTE_SCORE_SQL = f"""WITH {R.FEATURE_CTES}, {scaled_sql()}, {kmeans_sql()},
 fin AS (SELECT * FROM a{DEFAULT.deterministic_steps}), {_silhouette_sql((), "fin")}
 SELECT clusters AS k, CASE WHEN clusters >= 2 AND clusters < n THEN mean_s END AS silhouette FROM sil"""
 
@@ -396,8 +412,8 @@ def segment_editors_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("export_id", "editor", "score", "cluster", "segment")
 
 
-SEGMENT_EDITORS_PER_EXPORT_SQL = f"""WITH {R.feature_ctes(by=("export_id",))}, {_scaled_sql(("export_id",))},
-{_kmeans_sql(by=("export_id",))},
+SEGMENT_EDITORS_PER_EXPORT_SQL = f"""WITH {R.feature_ctes(by=("export_id",))}, {scaled_sql(("export_id",))},
+{kmeans_sql(by=("export_id",))},
 fin AS (SELECT * FROM a{DEFAULT.deterministic_steps}),
 ms AS (SELECT export_id, cluster, avg(score) AS mean_score FROM fin JOIN s USING (export_id, editor) GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY export_id ORDER BY mean_score DESC, cluster) AS rank FROM ms)

@@ -13,6 +13,7 @@ from byline.config import DEFAULT
 from byline.functions import parse_publish_date
 from byline.operators import features as feat
 from byline.operators import ranking
+from byline.operators.cleaning import flagged_rows
 from byline.plans.editors import kpis
 from byline.session import cut
 from byline.sources import tables
@@ -87,3 +88,33 @@ def request_top_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_editors(
         per_request, "_n", keys=["request_id"], columns=("editor", "score", "n_articles")
     )
+
+
+def upload_vs_export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload for a month, its editors' scores beside those of the same editors in the month's export.
+
+    Both sides are cleaned on their own and then scored over the editors that they share, so
+    the scores compare one group. Editors of the upload whom the export lacks have null scores.
+    """
+    excluded = tables.excluded_editors(spark, data_dir)
+    uploads = tables.month_uploads(spark, data_dir)
+    covers = uploads.select("upload_id", "export_id")
+    exported = tables.articles(spark, data_dir).join(covers, "export_id", "left_semi")
+
+    def metrics(rows: DataFrame, key: str) -> DataFrame:
+        return cut(feat.editor_metrics(feat.editor_aggregates(flagged_rows(rows), excluded, [key]), [key]))
+
+    uploaded = metrics(up.parse(uploads), "upload_id")
+    # An export stands once for each upload that covers it.
+    in_export = metrics(exported, "export_id").join(covers, "export_id").drop("export_id")
+    both = KEYS + ["editor"]
+
+    def scores(of: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        shared = of.join(other.select(*both), both, "left_semi")
+        return feat.editor_scores(shared, KEYS).select(*both, F.col("score").alias(name))
+
+    out = uploaded.select(*both).join(covers, "upload_id")
+    out = out.join(scores(uploaded, in_export, "upload_score"), both, "left").join(scores(in_export, uploaded, "export_score"), both, "left")
+    return out.select(
+        "upload_id", "export_id", "editor", "upload_score", "export_score", (F.col("upload_score") - F.col("export_score")).alias("score_diff")
+    )

@@ -34,3 +34,8 @@ def article_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation runs asked for on uploads."""
     return read_table(spark, data_dir, "run_requests")
+
+
+def month_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV files that each cover one monthly export."""
+    return read_table(spark, data_dir, "month_uploads")
