@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from byline.plans import articles, batch, editors, models, quality
+from byline.plans import articles, batch, editors, models, months, quality
 from tests.duckdb_compare import assert_same
 
-MODULES = (articles, batch, editors, models, quality)
+MODULES = (articles, batch, editors, models, months, quality)
 CASES = sorted(
     (mod.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for mod in MODULES
