@@ -24,7 +24,11 @@ SKETCH = 64
 SIMILARITY = 0.85
 # A link whose sketches agree less than this many standard errors below expectation would be missed.
 MARGIN = 4.5
+# Texts, and shingles of all texts, in one block of a family; two blocks are compared at a time.
 BLOCK = 400
+BLOCK_SHINGLES = 1_000_000
+# Retained values that are counted at once when the texts of two blocks are compared.
+COLUMNS = 4096
 
 
 def least_common(size: int, similarity: float) -> int:
@@ -94,9 +98,13 @@ def _links(similarity: float):
         values, column, texts = np.unique(np.concatenate(kept), return_inverse=True, return_counts=True)
         useful = texts[column] > 1
         renumber = np.cumsum(texts > 1) - 1
-        member = np.zeros((len(kept), int((texts > 1).sum())), dtype=np.float32)
-        member[owner[useful], renumber[column[useful]]] = 1
-        shared = member @ member.T
+        owner, column = owner[useful], renumber[column[useful]]
+        shared = np.zeros((len(kept), len(kept)), dtype=np.float32)
+        for low in range(0, int((texts > 1).sum()), COLUMNS):
+            here = (column >= low) & (column < low + COLUMNS)
+            member = np.zeros((len(kept), COLUMNS), dtype=np.float32)
+            member[owner[here], column[here] - low] = 1
+            shared += member @ member.T
         need = np.array([0] + [least_common(s, similarity) for s in range(1, SKETCH + 1)])[np.minimum(size, SKETCH)]
         fits = shared >= np.maximum(need[:, None], need[None, :])
         fits &= 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
@@ -159,7 +167,9 @@ def near_duplicates(
     centre = lists.groupBy("value").agg(F.min("id").alias("centre"), F.count("id").alias("texts")).where("texts > 1")
     family = components(lists.join(centre, "value").select(F.col("centre").alias("a"), F.col("id").alias("b")))
     family = cut(family.withColumnRenamed("component", "family"))
-    blocks = family.groupBy("family").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias("blocks"), F.count("id").alias("texts"))
+    sizes = distinct.select("id", "n").dropDuplicates(["id"])
+    needed = F.ceil(F.greatest(F.count("id") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    blocks = family.join(sizes, "id").groupBy("family").agg(needed.alias("blocks"), F.count("id").alias("texts"))
     placed = family.join(blocks.where("texts > 1"), "family").select(
         "id", "family", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")
     )

@@ -7,7 +7,7 @@ rows kept out of the regression turns its output into probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -192,11 +192,16 @@ def learn(
     Labels with a null id or another value are ignored.
     """
     stats = cut(text_statistics(df, id_col, text_col))
+    return fit_labels(stats, labels, learn_from, id_col), stats
+
+
+def fit_labels(stats: DataFrame, labels: DataFrame, learn_from: Column | None = None, id_col: str = "doc_id") -> Model:
+    """The model learnt from the labelled rows of ``stats`` (id, x); see ``learn``."""
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col("quality").cast("int").alias("y"))
     known = known.where("id IS NOT NULL AND y IN (0, 1)").dropDuplicates(["id"])
     if learn_from is not None:
         known = known.where(learn_from)
-    return fit(cut(stats.join(known, "id"))), stats
+    return fit(cut(stats.join(known, "id")))
 
 
 def score_quality(
@@ -210,11 +215,19 @@ def score_quality(
     return score(stats, model).withColumnRenamed("id", id_col)
 
 
-def text_score(model: Model) -> Callable[[Column], Column]:
-    """A column function that scores whole texts, to filter a table in place."""
-    @F.pandas_udf("double")
+def measured(text: Column) -> Column:
+    """The statistics of whole texts as a column, to keep them beside a table's rows."""
+    @F.pandas_udf("array<double>")
     def of_text(texts: pd.Series) -> pd.Series:
-        x = np.array([statistics(t or "") for t in texts], dtype=float).reshape(-1, len(STATISTICS))
-        return pd.Series(np.clip(model.score(x), 0.0, 1.0))
+        return pd.Series([statistics(t or "") for t in texts], dtype=object)
+
+    return of_text(text)
+
+
+def measured_score(model: Model, x: Column) -> Column:
+    """The score of such statistics."""
+    @F.pandas_udf("double")
+    def of_statistics(x: pd.Series) -> pd.Series:
+        return pd.Series(np.clip(model.score(_column(x, len(STATISTICS))), 0.0, 1.0))
 
-    return of_text
+    return of_statistics(x)
