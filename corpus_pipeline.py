@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from byline.llm import byte_bpe, near_duplicates, quality, secret_scan, source_mix
 from byline.llm.jobs import read_table, tokenizer_file
-from byline.session import work_dir
+from byline.session import cut, work_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
-    model, _ = quality.learn(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(quality.text_score(model)(F.col("text")) >= 0.5)
+    """Drops the documents that the quality classifier rejects; each text is measured once."""
+    measured = cut(docs.withColumn("_x", quality.measured(F.col("text"))))
+    stats = measured.select(F.col("doc_id").alias("id"), F.col("_x").alias("x"))
+    model = quality.fit_labels(stats, read_table(spark, data_dir, "labels"))
+    return measured.where(quality.measured_score(model, F.col("_x")) >= 0.5).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
