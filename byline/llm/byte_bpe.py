@@ -195,7 +195,7 @@ def _codec(name: str, ranks: dict[bytes, int]) -> ByteBpe:
 
 def encode_texts(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids): the token ids of every whole text; a null or empty text has an empty array."""
-    return _apply(df, ranks_path, id_col, text_col, "ids array<int>", lambda codec, text: (codec.encode(text),))
+    return _apply(df, ranks_path, id_col, text_col, "ids array<int>", lambda codec, text: (codec.encode(text),), forget=True)
 
 
 def round_trip(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,7 +212,8 @@ def round_trip(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     return _apply(df, ranks_path, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
 
-def _apply(df: DataFrame, ranks_path: str, id_col: str, text_col: str, fields: str, work) -> DataFrame:
+def _apply(df: DataFrame, ranks_path: str, id_col: str, text_col: str, fields: str, work, forget: bool = False) -> DataFrame:
+    """``work`` on every text. Worker processes outlive their task: with ``forget`` they give the words met back, for jobs that go on."""
     spark = df.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))  # the vocabulary: its size is fixed
     names = [f.split()[0] for f in fields.split(", ")]
@@ -222,6 +223,9 @@ def _apply(df: DataFrame, ranks_path: str, id_col: str, text_col: str, fields: s
         for pdf in batches:
             rows = [work(codec, text or "") for text in pdf["text"]]
             yield pd.DataFrame({"id": pdf["id"], **{n: [r[i] for r in rows] for i, n in enumerate(names)}})
+        if forget:
+            codec.seen.clear()
+            codec.seen_words.clear()
 
     source = df.selectExpr(f"`{id_col}` AS id", f"CAST(`{text_col}` AS STRING) AS text")
     id_type = source.schema["id"].dataType.simpleString()
