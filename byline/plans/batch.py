@@ -126,11 +126,11 @@ def run_pipeline(
             summary.orderBy(F.desc("score_mean")), os.path.join(out_dir, REPORT_FILES["segments"]),
             SUMMARY_HEADERS,
         )
-        if not topics.isEmpty():
+        topics_file = os.path.join(out_dir, REPORT_FILES["topics"])
+        # Without topics there is no such report, but one of an earlier run is replaced by its header.
+        if not topics.isEmpty() or csv_files.file_exists(spark, topics_file):
             files["topics"] = csv_files.write_csv_file(
-                topics.orderBy("editor", "rank").select("editor", "topic", "n_articles", "pct"),
-                os.path.join(out_dir, REPORT_FILES["topics"]),
-                TOPIC_HEADERS,
+                topics.orderBy("editor", "rank").select("editor", "topic", "n_articles", "pct"), topics_file, TOPIC_HEADERS
             )
     return PipelineResult(editors.select(*SEGMENT_COLUMNS), result, topics, summary, model, files)
 

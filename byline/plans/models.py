@@ -10,11 +10,11 @@ from byline.operators import features as feat
 from byline.operators import kmeans, pca, ranking, scaling, topics
 from byline.operators import segments as seg
 from byline.functions import parse_publish_date
-from byline.operators.cleaning import editor_gate, flagged_rows
+from byline.operators.cleaning import clean_articles, editor_gate, flagged_rows
 from byline.operators.segmentation import scaled_columns, scaled_points, segment, sweep, winsorized
 from byline.operators import silhouette as sil
 from byline.plans import duckdb_sql as R
-from byline.session import cut, work_dir
+from byline.session import cut, report_dir, work_dir
 from byline.sources import tables
 
 FEATURES = list(DEFAULT.cluster_features)
@@ -309,6 +309,29 @@ def topic_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_segment_mix(counts, segment(features, deterministic=True).editors)
 
 
+def newsroom_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editors, articles, signups and page views by month, topic and segment with every subtotal, as a table for dashboards.
+
+    The flags ``all_months``, ``all_topics`` and ``all_segments`` tell a subtotal from a null value.
+    The table is stored beside the reports of the data folder; a rerun replaces it.
+    """
+    articles, excluded = tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir)
+    segments = segment(_features(spark, data_dir), deterministic=True).editors.select("editor", "segment")
+    # Articles are counted per editor, month and topic before they are spread over the eight groupings.
+    counts = clean_articles(articles, excluded).groupBy("editor", F.trunc(F.to_date("published_at"), "month").alias("month"), "topic").agg(
+        F.count("*").alias("n_articles"), F.sum("signups").alias("signups"), F.sum("pageviews").alias("pageviews")
+    )
+    levels = {"month": "all_months", "topic": "all_topics", "segment": "all_segments"}
+    cube = counts.join(segments, "editor").cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in levels.items()],
+        F.count_distinct("editor").alias("editors"), *[F.sum(c).alias(c) for c in ("n_articles", "signups", "pageviews")],
+    )
+    path = report_dir(spark, "newsroom-cube", data_dir)
+    cube = cube.select(*levels.values(), *levels, "editors", "n_articles", "signups", "pageviews")
+    cube.write.mode("overwrite").parquet(path)
+    return spark.read.schema(cube.schema).parquet(path)
+
+
 SEGMENTED_EDITORS_CTES = f"""{R.FEATURE_CTES}, {scaled_sql()}, {kmeans_sql()},
 ms AS (SELECT cluster, avg(score) AS mean_score FROM a{DEFAULT.deterministic_steps} a JOIN features f USING (editor)
   GROUP BY cluster),
@@ -323,6 +346,14 @@ st AS (SELECT segment, topic, count(*) AS c FROM clean JOIN segd USING (editor)
 sp AS (SELECT *, c / sum(c) OVER (PARTITION BY segment) * 100 AS pct FROM st)
 SELECT segment, topic, c AS n_articles, pct FROM sp WHERE topic IS NOT NULL"""
 
+NEWSROOM_CUBE_SQL = f"""WITH {SEGMENTED_EDITORS_CTES},
+cells AS (
+  SELECT CAST(date_trunc('month', published_at) AS DATE) AS month, topic, segment, editor, c.signups, c.pageviews FROM clean c JOIN segd USING (editor)
+)
+SELECT grouping(month) = 1 AS all_months, grouping(topic) = 1 AS all_topics, grouping(segment) = 1 AS all_segments,
+  month, topic, segment, count(DISTINCT editor) AS editors, count(*) AS n_articles, sum(signups) AS signups, sum(pageviews) AS pageviews
+FROM cells GROUP BY CUBE (month, topic, segment)"""
+
 SEGMENT_SUMMARY_SQL = f"""WITH {SEGMENTED_EDITORS_CTES}
 SELECT segment, count(*) AS editors, CAST(sum(n_articles) AS BIGINT) AS n_articles_sum, sum(signups) AS signups_sum,
   avg(signups) AS signups_mean, sum(pageviews) AS pageviews_sum, avg(pageviews) AS pageviews_mean,

@@ -99,3 +99,45 @@ def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's score forecast for the coming month, and for the latest known month beside its actual score."""
     months = monthly_features(spark, data_dir)
     return trends.score_forecast(months, DEFAULT.cluster_features)
+
+
+def first_reported(articles: DataFrame, month: F.Column) -> DataFrame:
+    """Every month's articles as they stood when its figures were first reported, with their ``month``.
+
+    A month is first reported on the exports before the first day of the second month after it.
+    Each article counts with its latest snapshot among those, if that is dated in the month.
+    """
+    dated = articles.withColumn("_own", month)
+    candidates = dated.where("_own IS NOT NULL").select("article_id", F.col("_own").alias("month")).distinct()
+    known = dated.join(candidates, "article_id").where(F.to_date("exported_at") < F.add_months("month", 2))
+    others = [c for c in dated.columns if c != "article_id"]
+    latest = known.groupBy("article_id", "month").agg(F.max_by(F.struct(*others), F.struct("exported_at", "export_id")).alias("_row"))
+    return latest.select("article_id", "month", "_row.*").where(F.col("_own") == F.col("month")).select(*articles.columns, "month")
+
+
+def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's scores have moved since they were first reported, through late articles and corrected figures."""
+    articles = tables.articles(spark, data_dir)
+    now = latest_snapshots(articles).select(*articles.columns).withColumn("month", publication_month()).where("month IS NOT NULL")
+    # Both scorings of all months are one job, keyed by scoring and month.
+    rows = first_reported(articles, publication_month()).withColumn("scoring", F.lit("first")).union(now.withColumn("scoring", F.lit("current")))
+    scored = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=["scoring", "month"])
+    figures = [
+        F.max(F.when(F.col("scoring") == scoring, F.col(c))).alias(f"{scoring}_{name}")
+        for scoring in ("first", "current") for c, name in (("n_articles", "articles"), ("score", "score"))
+    ]
+    return scored.groupBy("month", "editor").agg(*figures).withColumn("score_change", F.col("current_score") - F.col("first_score"))
+
+
+SCORE_RESTATEMENTS_SQL = f"""WITH dated AS (
+  SELECT *, CAST(date_trunc('month', {R.date('published_at')}) AS DATE) AS own FROM articles
+), candidates AS (SELECT DISTINCT article_id, own AS month FROM dated WHERE own IS NOT NULL),
+versions AS (
+  SELECT d.*, c.month, s.scoring FROM dated d JOIN candidates c USING (article_id), (VALUES ('first'), ('current')) s(scoring)
+  WHERE s.scoring = 'current' OR d.exported_at < c.month + INTERVAL 2 MONTH
+  QUALIFY row_number() OVER (PARTITION BY article_id, c.month, scoring ORDER BY exported_at DESC, export_id DESC) = 1
+), src AS (SELECT * FROM versions WHERE own = month), {R.feature_ctes(by=("scoring", "month"), source="src")}
+SELECT month, editor, max(n_articles) FILTER (scoring = 'first') AS first_articles, max(score) FILTER (scoring = 'first') AS first_score,
+  max(n_articles) FILTER (scoring = 'current') AS current_articles, max(score) FILTER (scoring = 'current') AS current_score,
+  max(score) FILTER (scoring = 'current') - max(score) FILTER (scoring = 'first') AS score_change
+FROM features GROUP BY month, editor"""

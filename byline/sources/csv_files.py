@@ -63,6 +63,12 @@ def read_export_csv(
     return df.select(*[null_if_token(c, tokens).alias(c) for c in df.columns])
 
 
+def file_exists(spark, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reaches."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_csv_file(df: DataFrame, path: str, headers=None, bom: bool = True) -> str:
     """Writes ``df`` as one headed CSV file at ``path`` (UTF-8, optionally with a byte-order mark).
 
