@@ -116,7 +116,9 @@ def with_neighbour(df: DataFrame, id_col: str, columns: list[str], rows_per_rang
     ids = df.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL")
     total, low, high = ids.agg(F.count("id"), F.min("id"), F.max("id")).first()
     ranges = max(1, total // rows_per_range)
-    part = F.floor((F.lit(high or 0) - F.col("id")) * ranges / F.lit(float((high or 0) - (low or 0) + 1))).cast("long")
+    # As doubles, ids from the whole range of long can't overflow; rounding keeps their order.
+    share = ranges / ((high or 0) - (low or 0) + 1)
+    part = F.floor((F.lit(float(high or 0)) - F.col("id").cast("double")) * share).cast("long")
     heads = ids.groupBy(part.alias("part")).agg(F.max("id").alias("id"))
     visits = _before(heads)
     if ranges < 500_000:  # at most one small row for each range
