@@ -7,8 +7,7 @@ editors needs nothing else, so an editor's segment changes only when the editor
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT, Settings
@@ -17,7 +16,7 @@ from byline.operators.scaling import quantiles, winsor_bounds
 from byline.operators.segmentation import scaled_columns, scaled_points, winsorized
 from byline.operators.segments import segment_labels
 from byline.operators.util import attach, is_constant
-from byline.session import cut
+from byline.session import cut, read_if_stored
 
 MODEL_SCHEMA = (
     "fitted_on string, "
@@ -56,23 +55,13 @@ def fit(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return features.sparkSession.createDataFrame([(editors_digest(features), row["scaling"], clusters)], MODEL_SCHEMA)
 
 
-def saved_model(spark: SparkSession, path: str) -> DataFrame | None:
-    """The model stored at ``path``, if there is one."""
-    try:
-        return spark.read.schema(MODEL_SCHEMA).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def fit_once(features: DataFrame, path: str, settings: Settings = DEFAULT) -> DataFrame:
     """The model stored at ``path``; it is fitted and stored there only if these editors are not those it was fitted on."""
     spark = features.sparkSession
-    model = saved_model(spark, path)
+    model = read_if_stored(spark, path, MODEL_SCHEMA)
     if model is None or model.where(F.col("fitted_on") == editors_digest(features)).isEmpty():
         fit(features, settings).write.mode("overwrite").parquet(path)
-        model = saved_model(spark, path)
+        model = read_if_stored(spark, path, MODEL_SCHEMA)
     return cut(model)
 
 

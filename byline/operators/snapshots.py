@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from byline.session import cut, read_if_stored
+
 ORDER = ("exported_at", "export_id")
+# Parts of the stored table. A merge rewrites whole parts, so large tables need more of them.
+PARTS = 16
 
 
 def latest_snapshots(rows: DataFrame, key: str = "article_id") -> DataFrame:
@@ -26,3 +30,24 @@ def latest_snapshots(rows: DataFrame, key: str = "article_id") -> DataFrame:
 def merge_snapshots(current: DataFrame, batch: DataFrame, key: str = "article_id") -> DataFrame:
     """Upserts a batch of export rows into the current table (a later snapshot wins)."""
     return latest_snapshots(current.unionByName(batch), key)
+
+
+def merge_into(path: str, batch: DataFrame, parts: int = PARTS, key: str = "article_id") -> DataFrame:
+    """Merges export rows into the current table stored at ``path`` and returns the table.
+
+    The table is split by a hash of ``key``; only parts that the batch touches are read and
+    rewritten. A replayed batch, or batches in another order, give the same table. ``parts``
+    must be the same in every call.
+    """
+    spark = batch.sparkSession
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("_part")
+    rows = latest_snapshots(batch).select(*batch.columns, part)
+    held = read_if_stored(spark, path, rows.schema)
+    if held is not None:
+        rows = cut(rows)
+        touched = [r[0] for r in rows.select("_part").distinct().collect()]  # at most ``parts`` numbers
+        # The new parts are complete before any of the old ones is replaced.
+        rows = cut(merge_snapshots(held.where(F.col("_part").isin(touched)), rows, key))
+    writer = rows.hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("_part").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*batch.columns)

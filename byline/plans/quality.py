@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from byline.config import DEFAULT, METRICS
 from byline.functions import fold_name, parse_number, parse_publish_date, strip_edges
 from byline.functions.text import is_present
-from byline.operators.snapshots import latest_snapshots
+from byline.operators.snapshots import merge_into
 from byline.plans import duckdb_sql as R
+from byline.session import work_dir
 from byline.sources import tables
 
 
@@ -51,9 +52,12 @@ FROM articles GROUP BY article_id HAVING count(DISTINCT export_id) >= 2"""
 
 
 def article_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current article table: the latest snapshot of every article, raw columns unchanged."""
-    df = tables.articles(spark, data_dir)
-    return latest_snapshots(df).select(*df.columns)
+    """The current article table: the latest snapshot of every article, raw columns unchanged.
+
+    All exports are merged as one batch into a new stored table; later exports can be merged
+    into it with :func:`byline.operators.snapshots.merge_into`.
+    """
+    return merge_into(work_dir(spark, "current-articles"), tables.articles(spark, data_dir))
 
 
 ARTICLE_EXPORT_MERGE_SQL = """SELECT * FROM articles

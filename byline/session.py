@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime partition
@@ -50,6 +51,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def report_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """The folder of a job's report files: the same for every run over the same data, so reruns replace them."""
     return os.path.join(checkpoint_root(spark), "byline", "reports", name, uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex)
