@@ -40,11 +40,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Samples documents so that sources, languages and topics meet their target weights."""
+    """Samples documents so that sources, languages and topics meet their target weights.
+
+    Documents without an id are drawn together.
+    """
     text = F.col("text")
     weighed = docs.select("doc_id", "source", "lang", source_mix.text_topic(text).alias("topic"), source_mix.n_words(text).alias("n_tokens"))
-    drawn = source_mix.mix(weighed).where("sampled").select("doc_id").distinct()
-    return docs.join(drawn, "doc_id", "left_semi").select(docs.columns)
+    drawn = source_mix.mix(weighed).where("sampled").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
