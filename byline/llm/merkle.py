@@ -1,30 +1,31 @@
-"""Document fingerprints: a Merkle tree over sentences, paragraphs and sections.
+"""Document fingerprints: a Merkle tree over runs of words, paragraphs and sections.
 
-Leaves are sentences and clauses. They make up paragraphs (lines), paragraphs make up sections
-(parted by empty lines), and the root covers the sections. Equal texts have equal roots;
-where roots differ, the differing branches lead to the edits.
+Leaves are short runs of words. They make up paragraphs (lines), paragraphs make up sections
+(parted by empty lines), and the root covers the sections. Equal texts have equal roots; where
+roots differ, the differing branches lead to the edits, and the leaves that two trees share tell
+how alike their texts are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Cuts behind each line end and behind punctuation with the space after it.
-LEAF_END = r"(?<=\n)|(?<=[.!?,;:|]\x20)"
 # A boundary at which a section ends: an empty line.
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
-# Runs that texts are compared by: a clause, but at most eight words, or 30 characters without a
-# space. From the fourth word on, a run also ends behind certain letters, so that after an
-# insertion the runs soon fall on the same words again.
+# Leaves: a clause, but at most eight words, or 30 characters without a space. From the fourth
+# word on, a run also ends behind certain letters, so that after an insertion the runs soon fall
+# on the same words again. White space that no run takes up forms leaves of its own.
 _WORD = r"\S{1,29}+(?!\S)[^\S\n]*+"
 _WIDE = "。！？；：，、"
-RUN = (
+LEAF = (
     rf"[^\s{_WIDE}]{{0,29}}+[{_WIDE}]|\S{{30}}"
     rf"|(?:{_WORD}){{0,2}}?\S{{0,28}}[.!?,;:|](?!\S)[^\S\n]*+"
     rf"|(?:{_WORD}){{3,7}}?\S{{0,28}}[dgmy.!?,;:|](?!\S)[^\S\n]*+"
-    rf"|(?:{_WORD}){{1,8}}"
+    rf"|(?:{_WORD}){{1,8}}|\s+"
 )
 
 
@@ -33,34 +34,49 @@ def _digest(parts: Column) -> Column:
     return F.sha2(F.concat_ws(":", parts), 256)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def tree(text: Column) -> Column:
-    """The tree of a text: root, sections and, within each, the digests of its paragraphs.
+    """The tree of a text; null counts as the empty text.
 
-    ``struct<root, sections: array<struct<digest, paragraphs: array<string>>>>``; null counts
-    as the empty text.
+    ``struct<root, sections: array<struct<digest, paragraphs: array<struct<digest, leaves: array<string>>>>>>``.
+    Leaves are digests of runs of words; white space between them stands for itself.
     """
-    sections = F.transform(
-        F.split(F.coalesce(text, F.lit("")), SECTION_END, -1),
-        lambda s: F.transform(F.split(s, PARAGRAPH_END, -1), lambda p: _digest(F.transform(F.split(p, LEAF_END, -1), lambda x: F.sha2(x, 256)))),
-    )
-    nodes = F.transform(sections, lambda p: F.struct(_digest(p).alias("digest"), p.alias("paragraphs")))
-    return F.struct(_digest(F.transform(nodes, lambda n: n["digest"])).alias("root"), nodes.alias("sections"))
+    def leaves(paragraph: Column) -> Column:
+        runs = F.regexp_extract_all(paragraph, F.lit(LEAF), F.lit(0))
+        return F.transform(runs, lambda x: F.when(x.rlike(r"\A\s"), x).otherwise(F.sha2(x, 256)))
 
+    def paragraphs(section: Column) -> Column:
+        return F.transform(
+            F.transform(F.split(section, PARAGRAPH_END, -1), leaves), lambda x: F.struct(_digest(x).alias("digest"), x.alias("leaves"))
+        )
 
-def root(text: Column) -> Column:
-    """Only the root digest of ``tree``."""
-    return tree(text)["root"]
+    sections = F.transform(
+        F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_END, -1), paragraphs),
+        lambda p: F.struct(_digest(F.transform(p, lambda x: x["digest"])).alias("digest"), p.alias("paragraphs")),
+    )
+    return _once(sections, lambda s: F.struct(_digest(F.transform(s, lambda x: x["digest"])).alias("root"), s.alias("sections")))
 
 
-def leaves(text: Column) -> Column:
-    """Short 64-bit digests of clauses and, within long ones, of short runs of words, for comparing two texts."""
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(RUN), F.lit(0)), lambda x: F.xxhash64(x))
+def _marks(sections: Column) -> Column:
+    """Short marks of the leaves below some sections, without white space."""
+    leaves = F.flatten(F.transform(F.flatten(F.transform(sections, lambda s: s["paragraphs"])), lambda p: p["leaves"]))
+    return F.transform(F.filter(leaves, lambda x: x >= "0"), lambda x: F.xxhash64(x))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct leaves that two leaf arrays have in common (0 to 1); texts without words are alike."""
-    together = F.size(F.array_union(a, b))
-    return F.when(together == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(together, F.lit(1)))
+    """Share of the distinct leaves of two trees that both have (0 to 1); texts without words are alike.
+
+    Trees with equal roots are not opened.
+    """
+    shared = _once(
+        F.struct(_marks(a["sections"]).alias("a"), _marks(b["sections"]).alias("b")),
+        lambda m: F.coalesce(F.try_divide(F.size(F.array_intersect(m["a"], m["b"])), F.size(F.array_union(m["a"], m["b"]))), F.lit(1.0)),
+    )
+    return F.when(a["root"] == b["root"], 1.0).otherwise(shared)
 
 
 def edited_paragraphs(old: Column, new: Column) -> Column:
@@ -69,13 +85,13 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
     Both are ``tree`` columns. Sections with a known digest are skipped whole.
     """
     known_sections = F.transform(old["sections"], lambda s: s["digest"])
-    known = F.flatten(F.transform(old["sections"], lambda s: s["paragraphs"]))
+    known = F.transform(F.flatten(F.transform(old["sections"], lambda s: s["paragraphs"])), lambda p: p["digest"])
     empty = F.array().cast("array<struct<section:int,paragraph:int>>")
 
     def within(section: Column, i: Column) -> Column:
         marked = F.transform(
             section["paragraphs"],
-            lambda p, j: F.when(~F.array_contains(known, p), F.struct(i.cast("int").alias("section"), j.cast("int").alias("paragraph"))),
+            lambda p, j: F.when(~F.array_contains(known, p["digest"]), F.struct(i.cast("int").alias("section"), j.cast("int").alias("paragraph"))),
         )
         return F.when(F.array_contains(known_sections, section["digest"]), empty).otherwise(F.filter(marked, lambda x: x.isNotNull()))
 
