@@ -3,8 +3,9 @@
 A page is read into its sequence of text blocks. Each block becomes a vector of its hashed tag
 path, its hashed words and a few lengths; a bidirectional LSTM reads the whole sequence, so the
 rest of the page is context for every decision. The labeller learns from pages whose markup
-names its parts (``article``, ``nav``, ``footer`` and the like), with names hidden at random so
-that it also learns from words, lengths and order.
+names the article, and from others by the signs of what is no article: named parts such as
+``nav`` or ``footer``, and lists of links. Most training pages have the article's own tag hidden,
+and other names are left out at random, so that words, links, lengths and order count as well.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 TRAINING_PAGES = 400
 TRAINING_BLOCKS = 120
+TRAINING_CHARS = 200_000
 PATH_SLOTS = 48
 WORD_SLOTS = 24
 WIDTH = PATH_SLOTS + WORD_SLOTS + 5
@@ -45,29 +47,41 @@ _OTHER_PARTS = re.compile(
     r"banner|promo|sponsor\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|discussion|share|social|related)$"
 )
 _ARTICLE_PARTS = frozenset({"article", "main"})
+# Stands on the path of a block whose text is mostly links.
+_LINKS = "a"
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The text blocks of a page in order: names on the path to the block, and its text.
 
     Character references are decoded and white space becomes single spaces. Inline markup does
-    not part a block; scripts, styles and comments have no text.
+    not part a block; scripts, styles and comments have no text. The path of a block whose text is
+    mostly links ends with ``a``.
     """
     out: list[tuple[tuple[str, ...], str]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
-    at = 0
+    at = linked = 0
+    in_link = False
 
     def close_block() -> None:
-        words = " ".join(html.unescape("".join(text)).split())
+        nonlocal linked
+        raw = "".join(text)
+        words = " ".join(html.unescape(raw).split())
         if words:
-            out.append((tuple(n for _, names in stack for n in names), words))
+            links = (_LINKS,) if 2 * linked > len(raw) else ()
+            out.append(((*(n for _, names in stack for n in names), *links), words))
         text.clear()
+        linked = 0
 
     for m in _TOKEN.finditer(page):
         text.append(page[at:m.start()])
+        if in_link:
+            linked += m.start() - at
         at = m.end()
         tag = (m[3] or "").lower()
+        if tag == "a":
+            in_link = not m[2]
         if not tag or tag in _INLINE:
             continue
         close_block()
@@ -117,11 +131,20 @@ def vectors(page: list[tuple[tuple[str, ...], str]], hide: np.random.Generator |
     return x
 
 
-def part_labels(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray | None:
-    """1 for blocks within the article, 0 for others; None if the markup doesn't name an article."""
-    if not any(_ARTICLE_PARTS & set(path) for path, _ in page):
-        return None
-    return np.array([float(bool(_ARTICLE_PARTS & set(path)) and not any(map(_OTHER_PARTS.match, path))) for path, _ in page])
+def part_labels(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
+    """1 for blocks of the article, 0 for others, as far as the markup tells.
+
+    Where it names no article, every block counts that is outside other named parts and is not
+    mostly links.
+    """
+    named = any(_ARTICLE_PARTS & set(path) for path, _ in page)
+
+    def is_article(path: tuple[str, ...]) -> bool:
+        if any(map(_OTHER_PARTS.match, path)):
+            return False
+        return bool(_ARTICLE_PARTS & set(path)) if named else _LINKS not in path
+
+    return np.array([float(is_article(path)) for path, _ in page])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -140,6 +163,7 @@ class Labeller:
     def fresh(cls, rng: np.random.Generator) -> Labeller:
         def gates() -> np.ndarray:
             w = rng.normal(size=(WIDTH + HIDDEN, 4 * HIDDEN)) / np.sqrt(WIDTH / 4)
+            w[:PATH_SLOTS] = 0.0  # names that no training page has stay without effect
             w[WIDTH - 1, HIDDEN:2 * HIDDEN] += 1.0  # remember at first
             return w
 
@@ -215,23 +239,21 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def train(pages: list[str]) -> Labeller:
-    """Fits the labeller to pages whose markup names the article, by back-propagation through the blocks.
+def train(pages: list[str]) -> Labeller | None:
+    """Fits the labeller to the ``part_labels`` of some pages, by back-propagation through the blocks.
 
     Parts that real pages often have (notices, forms, sidebars, reader comments) are mixed into
-    the sequences under their usual names.
+    the sequences under their usual names. None if no page has text.
     """
     rng = np.random.default_rng(SEED)
     model = Labeller.fresh(rng)
+    read = [seq for seq in map(blocks, pages) if seq]
+    if not read:
+        return None
     examples = []
-    for page in pages:
-        seq = blocks(page)
+    for seq in read:
         start = int(rng.integers(0, max(1, len(seq) - TRAINING_BLOCKS + 1)))
-        labels = part_labels(seq)
-        if labels is not None:
-            examples.append((seq[start:start + TRAINING_BLOCKS], labels[start:start + TRAINING_BLOCKS]))
-    if not examples:
-        return model
+        examples.append((seq[start:start + TRAINING_BLOCKS], part_labels(seq)[start:start + TRAINING_BLOCKS]))
     others = ["header", "aside", "form", "section comments", "div comment", "div cookie notice", "div sidebar", "div related",
               "div banner", "div newsletter", "div share", "ul menu", "div promo"]
     weights = [model.forward, model.backward, model.decide]
@@ -243,14 +265,17 @@ def train(pages: list[str]) -> Labeller:
             xs, ys = [], []
             for i in order[lo:lo + 32]:
                 seq, labels = list(examples[i][0]), list(examples[i][1])
+                around = "article" if any("article" in path for path, _ in seq) else "div"
                 for _ in range(int(rng.integers(0, 4))):
                     donor = examples[int(rng.integers(len(examples)))][0]
                     part = others[int(rng.integers(len(others)))]
                     inside = rng.random() < 0.3 and 1.0 in labels
                     at = labels.index(1.0) + 1 if inside else int(rng.choice([0, len(seq)]))
-                    path = ("html", "body", *(("article",) if inside else ()), *part.split())
+                    path = ("html", "body", *((around,) if inside else ()), *part.split())
                     seq.insert(at, (path, donor[int(rng.integers(len(donor)))][1]))
                     labels.insert(at, 0.0)
+                if rng.random() < 0.7:
+                    seq = [(tuple("div" if n in _ARTICLE_PARTS else n for n in path), text) for path, text in seq]
                 xs.append(vectors(seq, rng))
                 ys.append(np.array(labels))
             x, mask = _padded(xs)
@@ -277,21 +302,26 @@ def train(pages: list[str]) -> Labeller:
 def extract(df: DataFrame, carry: tuple[str, ...] = ("page_id", "url"), html_col: str = "html", training_pages: int = TRAINING_PAGES) -> DataFrame:
     """(carried columns, text, n_chars): the main text of every whole page, its blocks joined by single spaces.
 
-    The labeller is trained first, on at most ``training_pages`` pages chosen by a hash of their
-    html, of which ``TRAINING_BLOCKS`` blocks each are used. Pages without main text (or null)
-    have an empty text. An empty table gives no rows.
+    The labeller is trained first, on at most ``training_pages`` different pages chosen by a hash
+    of their html; up to ``TRAINING_BLOCKS`` blocks from the first ``TRAINING_CHARS`` characters of
+    each are used. Pages without main text (or null) have an empty text. Further columns are left
+    out, also those named like a result. An empty table gives no rows.
     """
     names = [f"c{i}" for i in range(len(carry))]
     source = df.select(*(F.col(c).alias(n) for c, n in zip(carry, names)), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    sample = source.where(F.length("html").between(1, 200_000)).select("html").orderBy(F.xxhash64("html")).limit(training_pages)
-    model = source.sparkSession.sparkContext.broadcast(train([row[0] for row in sample.collect()]).light())
+    # Only hashes are sorted; the few chosen pages are fetched afterwards.
+    hashed = source.where("html != ''").select(F.xxhash64("html").alias("hash"), "html")
+    chosen = [row[0] for row in hashed.select("hash").distinct().orderBy("hash").limit(training_pages).collect()]
+    sample = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min(F.left("html", F.lit(TRAINING_CHARS))).alias("html"))
+    trained = train([row["html"] for row in sorted(sample.collect())])
+    model = source.sparkSession.sparkContext.broadcast(trained and trained.light())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for lo in range(0, len(pdf), 500):
                 part = pdf.iloc[lo:lo + 500]
                 pages = [blocks(page) for page in part["html"]]
-                chances = model.value.label([vectors(page) for page in pages])
+                chances = model.value.label([vectors(page) for page in pages]) if model.value else map(part_labels, pages)
                 texts = [" ".join(text for (_, text), p in zip(page, ps) if p >= 0.5) for page, ps in zip(pages, chances)]
                 yield part[names].assign(text=texts, n_chars=[len(t) for t in texts])
 
