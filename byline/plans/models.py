@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
 from byline.operators import features as feat
-from byline.operators import kmeans, pca, ranking, scaling, topics
+from byline.operators import kmeans, mentoring, pca, ranking, scaling, topics
 from byline.operators import segments as seg
 from byline.functions import parse_publish_date
 from byline.operators.cleaning import clean_articles, editor_gate, flagged_rows
@@ -298,17 +298,28 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.segment_profile(_deterministic_editors(spark, data_dir))
 
 
-def topic_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment of the reproducible model, the share of its articles in each topic."""
+def _features_and_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Editor features and article counts per (editor, topic), from one scan of the articles."""
     articles, excluded = tables.articles(spark, data_dir), tables.excluded_editors(spark, data_dir)
     flagged = flagged_rows(articles)
-    # One scan of the articles serves both the editor features and the topic counts.
     stats = cut(feat.editor_topic_stats(flagged, excluded))
     features = cut(feat.editor_features(articles, excluded, flagged=flagged, stats=stats))
-    counts = feat.topic_counts(flagged, excluded, stats=stats)
+    return features, feat.topic_counts(flagged, excluded, stats=stats)
+
+
+def topic_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment of the reproducible model, the share of its articles in each topic."""
+    features, counts = _features_and_topics(spark, data_dir)
     return topics.topic_segment_mix(counts, segment(features, deterministic=True).editors)
 
 
+def mentoring_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every editor below the top segment with a mentor from it who writes about the same topics."""
+    features, counts = _features_and_topics(spark, data_dir)
+    segments = segment(features, deterministic=True).editors.select("editor", "segment")
+    return mentoring.mentoring_plan(cut(features.join(segments, "editor")), counts)
+
+
 def newsroom_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editors, articles, signups and page views by month, topic and segment with every subtotal, as a table for dashboards.
 
@@ -346,6 +357,20 @@ st AS (SELECT segment, topic, count(*) AS c FROM clean JOIN segd USING (editor)
 sp AS (SELECT *, c / sum(c) OVER (PARTITION BY segment) * 100 AS pct FROM st)
 SELECT segment, topic, c AS n_articles, pct FROM sp WHERE topic IS NOT NULL"""
 
+MENTORING_PLAN_SQL = f"""WITH {SEGMENTED_EDITORS_CTES},
+written AS (SELECT editor, topic, count(*) AS c FROM clean WHERE topic IS NOT NULL GROUP BY ALL),
+parts AS (SELECT editor, topic, c / sqrt(sum(c * c) OVER (PARTITION BY editor)) AS part FROM written),
+top AS (SELECT * FROM segd WHERE segment = '{DEFAULT.segment_names[0]}'),
+low AS (SELECT * FROM segd WHERE segment IS DISTINCT FROM '{DEFAULT.segment_names[0]}'),
+sims AS (SELECT a.editor, b.editor AS mentor, least(sum(a.part * b.part), 1.0) AS similarity
+  FROM parts a JOIN parts b USING (topic) JOIN low ON low.editor = a.editor JOIN top ON top.editor = b.editor GROUP BY ALL),
+near AS (SELECT * FROM sims QUALIFY similarity > max(similarity) OVER (PARTITION BY editor) - 1e-9),
+best AS (SELECT near.editor, mentor, similarity FROM near JOIN top ON top.editor = mentor
+  QUALIFY row_number() OVER (PARTITION BY near.editor ORDER BY top.score DESC, mentor) = 1)
+SELECT low.editor, low.segment, best.mentor, best.similarity,
+  {", ".join(f"100 * {w} * (top.{m}_norm - low.{m}_norm) AS {m}_gap" for m, w in DEFAULT.score_weights)}
+FROM low LEFT JOIN best ON best.editor = low.editor LEFT JOIN top ON top.editor = best.mentor"""
+
 NEWSROOM_CUBE_SQL = f"""WITH {SEGMENTED_EDITORS_CTES},
 cells AS (
   SELECT CAST(date_trunc('month', published_at) AS DATE) AS month, topic, segment, editor, c.signups, c.pageviews FROM clean c JOIN segd USING (editor)

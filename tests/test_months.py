@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
 from byline.operators import saved_model, trends
+from byline.operators.mentoring import mentoring_plan
 from byline.operators.topics import topic_impact, topic_segment_mix
 from byline.plans import months, uploads
 from byline.session import report_dir
@@ -187,3 +188,18 @@ def test_topic_mix_keeps_articles_without_topic_in_the_denominator(spark):
     topics = spark.createDataFrame([("a", "x", 3), ("b", "x", 1), ("b", None, 4), ("c", "x", 9)], "editor string, topic string, n_articles long")
     segments = spark.createDataFrame([("a", "top"), ("b", "top"), ("c", None)], "editor string, segment string")
     assert [tuple(r) for r in topic_segment_mix(topics, segments).collect()] == [("top", "x", 4, 50.0)]
+
+
+@pytest.mark.parametrize("block", [2000, 2])
+def test_mentors_write_about_the_same_topics(spark, block):
+    metrics = ("signups", "pageviews", "scroll", "rfv", "efficiency")
+    people = [("m1", "top", 60.0), ("m2", "top", 80.0), ("m3", "top", 80.0), ("m4", "top", 90.0), ("a", "low", 10.0), ("b", None, 20.0), ("c", "low", 5.0), ("d", "low", 5.0)]
+    editors = spark.createDataFrame([(*p, *[p[2] / 100] * 5) for p in people], "editor string, segment string, score double, " + ", ".join(f"{m}_norm double" for m in metrics))
+    topics = spark.createDataFrame(
+        [("m1", "x", 3), ("m2", "x", 1), ("m3", "x", 7), ("m4", "x", 1), ("m4", "y", 1), ("a", "x", 9), ("b", "x", 2), ("b", "y", 2), ("c", "z", 4), ("c", None, 3), ("m1", None, 3)],
+        "editor string, topic string, n_articles long",
+    )
+    got = {r.editor: r for r in mentoring_plan(editors, topics, "top", block=block).collect()}
+    assert {e: r.mentor for e, r in got.items()} == {"a": "m2", "b": "m4", "c": None, "d": None}
+    assert got["a"].similarity == pytest.approx(1) and got["c"].similarity is None and got["c"].rfv_gap is None
+    assert sum(got["b"][f"{m}_gap"] for m in metrics) == pytest.approx(70)
