@@ -16,20 +16,11 @@ def parse_publish_date(c: str | Column) -> Column:
     """The text as a timestamp without zone, or null when it is not an existing ISO date-time.
 
     A trailing 'Z' is dropped without shifting the time. Impossible dates such as
-    2024-02-30 or year 0000, and any other layout, give null. One pattern match
-    checks the layout; the fields are then fixed-position substrings.
+    2024-02-30 or year 0000, and any other layout, give null. One pattern match checks the
+    layout before the cast; the expression stays small, because rows are parsed next to many other
+    columns and the JVM leaves very large generated methods uncompiled.
     """
     c = F.col(c) if isinstance(c, str) else c
     t = F.btrim(c, F.lit(ASCII_SPACE))
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).try_cast("int")
-
-    has_time = F.length(t) >= 19
-    year, month, day = part(1, 4), part(6, 2), part(9, 2)
-    hour = F.when(has_time, part(12, 2)).otherwise(0)
-    minute = F.when(has_time, part(15, 2)).otherwise(0)
-    second = F.when(has_time, part(18, 2)).otherwise(0)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    ok = t.rlike(DATE_PATTERN) & (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(ok, ts)
+    ok = t.rlike(DATE_PATTERN) & ~t.startswith("0000")
+    return F.when(ok, F.rtrim(t, F.lit("Z")).try_cast("timestamp_ntz"))

@@ -58,15 +58,16 @@ def _kept_rows(batch: DataFrame, excluded: DataFrame, settings: Settings) -> Dat
     return rows.join(names, rows["editor"] == names["_excluded_name"], "left_anti")
 
 
-def editor_partials(batch: DataFrame, excluded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One micro-batch's additive contribution to every editor's totals."""
+def output_partials(batch: DataFrame, excluded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One micro-batch's additive contribution per (editor, publication month); undated rows have a null month."""
     rows = _kept_rows(batch, excluded, settings)
+    rows = rows.withColumn("month", F.trunc(parse_publish_date("published_at").cast("date"), "month"))
     valid = F.col("_valid")
 
     def clean(c):
         return F.when(valid, F.col(c))
 
-    return rows.groupBy("editor").agg(
+    return rows.groupBy("editor", "month").agg(
         F.count(F.lit(1)).alias("n_complete"),
         F.count_if(valid).alias("n_articles"),
         F.sum(clean("signups")).alias("signups"),
@@ -77,16 +78,15 @@ def editor_partials(batch: DataFrame, excluded: DataFrame, settings: Settings =
     )
 
 
-def month_partials(batch: DataFrame, excluded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One micro-batch's contribution per (editor, publication month) over valid, dated rows."""
-    rows = _kept_rows(batch, excluded, settings).where("_valid")
-    month = F.trunc(F.to_date(parse_publish_date("published_at")), "month")
-    rows = rows.withColumn("month", month).where(F.col("month").isNotNull())
-    return rows.groupBy("editor", "month").agg(
-        F.count(F.lit(1)).alias("n_articles"),
-        F.sum("signups").alias("signups"),
-        F.sum("pageviews").alias("pageviews"),
-    )
+def editor_partials(output: DataFrame) -> DataFrame:
+    """Every editor's totals over the months of :func:`output_partials`."""
+    return _sum_partials(output.drop("month"), ["editor"])
+
+
+def month_partials(output: DataFrame) -> DataFrame:
+    """The dated months of :func:`output_partials` that have valid rows."""
+    dated = output.where(F.col("month").isNotNull() & (F.col("n_articles") > 0))
+    return dated.select(*MONTH_PARTIALS.fieldNames())
 
 
 def current_editor_totals(spark: SparkSession, table_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -143,12 +143,15 @@ def run_editor_stream(
     applied when the tables are read.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # The rows are read and parsed once; both tables come from the few rows per editor and month.
+        # They are written by as many tasks as there are cores, so batches don't leave many tiny files.
+        tasks = spark.sparkContext.defaultParallelism
+        output = output_partials(batch, excluded, settings).coalesce(tasks).persist()
         try:
-            write_batch(editor_partials(batch, excluded, settings), os.path.join(table_dir, "editors"), batch_id)
-            write_batch(month_partials(batch, excluded, settings), os.path.join(table_dir, "months"), batch_id)
+            write_batch(editor_partials(output).coalesce(tasks), os.path.join(table_dir, "editors"), batch_id)
+            write_batch(month_partials(output), os.path.join(table_dir, "months"), batch_id)
         finally:
-            batch.unpersist()
+            output.unpersist()
 
     stream = file_stream(spark, source_dir, ARTICLE_SCHEMA, files_per_batch)
     run_available(stream, handle, checkpoint_dir, None)

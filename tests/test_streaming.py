@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch jobs whatever the batching, and replays change nothing."""
 
 import os
+import re
 import tempfile
 
 from byline.operators.snapshots import latest_snapshots
@@ -68,3 +69,24 @@ def test_interrupted_batches_and_compactions_lose_and_repeat_nothing(spark, tmp_
     assert stored() == [1, 2, 3, 4, 5, 6]
     assert common.compact(spark, table, schema, lambda df: df).endswith("upto=000000000002")
     assert stored() == [1, 2, 3, 4, 5, 6]
+
+
+def test_batches_are_parsed_by_compiled_code(spark, capsys):
+    """The JVM interprets methods above 8,000 bytes, which made every row many times slower."""
+    batch = frame(spark, rows("ed.a", 3))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans generate their code only when they run
+    try:
+        exports.output_partials(batch, excluded(spark, [])).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_output_partials_hold_undated_and_invalid_rows(spark):
+    data = rows("ed.a", 2, published_at="2024-02-03") + rows("ed.a", 1, start=5, published_at="never")
+    data += rows("ed.a", 1, start=8, published_at="2024-03-01", signups="n.d.")
+    output = exports.output_partials(frame(spark, data), excluded(spark, []))
+    (editor,), (month,) = exports.editor_partials(output).collect(), exports.month_partials(output).collect()
+    assert (editor.n_complete, editor.n_articles) == (4, 3)
+    assert (str(month.month), month.n_articles) == ("2024-02-01", 2)
