@@ -9,8 +9,9 @@ The stages, in order, are:
 5. convert the five metrics to numbers and drop rows where any is not a finite number.
 
 An editor can therefore end with fewer than ``min_articles`` rows. Repeated rows
-stay. The per-editor count of stage 3 is an aggregation joined back on the editor,
-so no row-level window over a hot editor ever lands in a single task.
+stay. The per-editor count of stage 3 is an aggregation joined back on the editor. It is
+stored before that join, so Spark knows how small it is and sends it to the rows instead of
+shuffling every row to the task of its editor.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from byline.functions.dates import parse_publish_date
 from byline.functions.numbers import parse_number
 from byline.functions.text import fold_name, is_present, null_if_token, strip_edges
 from byline.operators.util import group
+from byline.session import stored
 
 
 def complete_flag(tokens=DEFAULT.null_tokens) -> F.Column:
@@ -83,6 +85,7 @@ def min_articles_filter(
         .where(F.col("count") >= settings.min_articles)
         .drop("count")
     )
+    counts = stored(counts, "editor-counts")
     return df.join(counts, keys + ["editor"], "left_semi").select(*df.columns)
 
 
@@ -147,12 +150,13 @@ def staged_rows(
 ) -> DataFrame:
     """Every raw row with the stage that removes it (``_stage`` null for clean rows).
 
-    The per-editor gate is joined back on (run keys, editor); a hot editor is split by
-    adaptive skew handling, and a small gate table is broadcast by its measured size.
+    The stored per-editor gate is joined back on (run keys, editor): broadcast by its size, or, when
+    it is too large for that, with a hot editor split by adaptive skew handling.
     """
     keys = list(keys)
     rows = flagged_rows(articles, settings)
     gate = editor_gate(rows, excluded, keys, settings).select(*keys, "editor", "_enough", "_excluded")
+    gate = stored(gate, "editor-gate")
     rows = rows.join(gate, keys + ["editor"], "left")
     stage = (
         F.when(~F.col("_complete"), 1)
@@ -173,9 +177,8 @@ def clean_articles(
     keys = list(keys)
     flagged = flagged_rows(articles, settings)
     gate = editor_gate(flagged, excluded, keys, settings).where(F.col("_enough") & ~F.col("_excluded"))
-    rows = flagged.where(F.col("_complete") & F.col("_valid")).join(
-        gate.select(*keys, "editor"), keys + ["editor"], "left_semi"
-    )
+    gate = stored(gate.select(*keys, "editor"), "editor-gate")
+    rows = flagged.where(F.col("_complete") & F.col("_valid")).join(gate, keys + ["editor"], "left_semi")
     rows = rows.withColumn("published_at", parse_publish_date("published_at"))
     return rows.select(*articles.columns)
 

@@ -106,3 +106,14 @@ def test_quarantine_table_holds_clean_and_rejected_rows(spark):
     expected = cleaning.clean_articles(df, names)
     assert sorted(map(tuple, clean.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     assert sorted(r.stage for r in rejected.collect()) == [3, 3, 3, 5]
+
+
+def test_rows_are_not_shuffled_to_the_task_of_their_editor(spark):
+    """One shared account may hold a tenth of all rows, which would all meet in one task."""
+    df = frame(spark, rows("ed.a", 12))
+    kept = cleaning.min_articles_filter(df), cleaning.clean_articles(df, excluded(spark, []))
+    staged = cleaning.staged_rows(df, excluded(spark, []))
+    for out in (*kept, staged):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert out.count() == 12
