@@ -136,7 +136,8 @@ def write_clean_and_rejects(articles: DataFrame, excluded: DataFrame, out_dir: s
 
     The rows are staged once and written in one pass as a single table partitioned by
     outcome (``clean`` or ``rejected``), so neither a cache nor a second computation is
-    needed; the two tables are the two partitions. An existing table at that path is
+    needed; the two tables are the two partitions. Each writing task sorts its rows by outcome, so
+    the rows are first dealt into parts of bounded size. An existing table at that path is
     replaced, so a rerun never appends.
     """
     staged = cleaning.staged_rows(articles, excluded)
@@ -149,7 +150,7 @@ def write_clean_and_rejects(articles: DataFrame, excluded: DataFrame, out_dir: s
         outcome.alias("outcome"),
     )
     table = os.path.join(out_dir, "staged_articles")
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(table)
+    rows.hint("rebalance").write.mode("overwrite").partitionBy("outcome").parquet(table)
     return {
         "clean_articles": os.path.join(table, "outcome=clean"),
         "cleaning_rejects": os.path.join(table, "outcome=rejected"),
