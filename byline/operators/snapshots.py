@@ -2,8 +2,9 @@
 
 The merge is a per-article ``max_by`` over (exported_at, export_id). That reduction
 is associative, commutative and idempotent, so merging exports in any order, in
-any batches, or replaying a batch gives the same table, and Spark can combine it
-partially on every task before the shuffle on ``article_id``.
+any batches, or replaying a batch gives the same table. Few articles occur twice, so rows
+are shuffled on ``article_id`` first: combining them before that would sort every input task's
+whole rows and save next to nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ PARTS = 16
 def latest_snapshots(rows: DataFrame, key: str = "article_id") -> DataFrame:
     """One row per ``key``: the row with the latest exported_at, then the larger export_id."""
     others = [c for c in rows.columns if c != key]
-    latest = rows.groupBy(key).agg(
+    latest = rows.repartition(key).groupBy(key).agg(
         F.max_by(F.struct(*others), F.struct(*ORDER)).alias("_row")
     )
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
