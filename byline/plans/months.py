@@ -30,7 +30,7 @@ def publication_month() -> F.Column:
 
 def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editor feature table of every publication month, from the current article table."""
-    articles = tables.articles(spark, data_dir)
+    articles = tables.articles(spark, data_dir).drop("entity")  # no feature needs it, so it isn't shuffled
     dated = latest_snapshots(articles).select(*articles.columns).withColumn("month", publication_month()).where("month IS NOT NULL")
     return cut(feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"]))
 
@@ -117,7 +117,7 @@ def first_reported(articles: DataFrame, month: F.Column) -> DataFrame:
 
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's scores have moved since they were first reported, through late articles and corrected figures."""
-    articles = tables.articles(spark, data_dir)
+    articles = tables.articles(spark, data_dir).drop("entity")
     now = latest_snapshots(articles).select(*articles.columns).withColumn("month", publication_month()).where("month IS NOT NULL")
     # Both scorings of all months are one job, keyed by scoring and month.
     rows = first_reported(articles, publication_month()).withColumn("scoring", F.lit("first")).union(now.withColumn("scoring", F.lit("current")))
