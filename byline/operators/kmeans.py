@@ -285,7 +285,9 @@ def kmeans_restarts(
     dims = len(features)
     base = points.select(*keys, id_col, vector(features).alias("_x"), *([ks] if isinstance(ks, str) else []))
     n = group(base, keys).agg(F.count(F.lit(1)).alias("_n"))
-    base = cut(attach(base, n, keys))
+    # Points are few bytes but much work, so they are dealt to all cores whatever their size.
+    tasks = points.sparkSession.sparkContext.defaultParallelism
+    base = cut(attach(base, n, keys).repartition(tasks, *keys, id_col))
     # Each point is fitted once per k and restart. One copy is stored; every step fans it out anew.
     restarts = range(settings.restarts)
     if isinstance(ks, str):
