@@ -96,7 +96,7 @@ def sweep(points: DataFrame, keys: Sequence[str] = (), deterministic: bool = Fal
         assigned, fitted = kmeans.kmeans_restarts(points, cols, keys, ks, settings)
         fitted = fitted.select(*keys, "k", "inertia")
     with_x = assigned.join(points, keys + ["editor"])
-    sil = silhouette(with_x, cols, keys + ["k"])
+    sil = silhouette(with_x, cols, keys, along="k")
     return fitted.join(sil.select(*keys, "k", "silhouette"), keys + ["k"], "left").select(
         *keys, F.col("k").cast("int"), "inertia", "silhouette"
     )

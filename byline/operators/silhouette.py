@@ -7,7 +7,8 @@ and ``b`` the smallest mean distance to the members of another non-empty cluster
 
 The exact score needs every pairwise distance. The points of a run are dealt into
 blocks of bounded size; every pair of blocks is measured in its own vectorised call,
-which returns sums per point and cluster instead of pairs. For very large runs a
+which returns sums per point and cluster instead of pairs. Several clusterings of the same
+points, as in a sweep over k, share each measured distance. For very large runs a
 caller can choose :func:`sampled_silhouette`, which measures every point against a
 bounded, hash-chosen sample of each cluster.
 """
@@ -29,12 +30,17 @@ from byline.session import cut
 
 ship_with_tasks(sys.modules[__name__])
 
-BLOCK = 2048
+BLOCK = 16384
 
 
 def _exact_distances(q: np.ndarray, r: np.ndarray) -> np.ndarray:
-    diff = q[:, None, :] - r[None, :, :]
-    return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    total = np.zeros((len(q), len(r)))
+    diff = np.empty_like(total)
+    for a, b in zip(q.T, r.T):
+        np.subtract(a[:, None], b[None, :], out=diff)
+        np.multiply(diff, diff, out=diff)
+        total += diff
+    return np.sqrt(total, out=total)
 
 
 def silhouette_values(
@@ -83,44 +89,61 @@ def _distance_sums(dims: int):
 
     def run(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(others):
-            return pd.DataFrame({"_p": [], "other": [], "total": []})
+            return pd.DataFrame({"_p": [], "_along": [], "other": [], "total": []})
         q, r = (np.stack(side["_x"].to_numpy()).reshape(-1, dims) for side in (queries, others))
-        names, label = np.unique(others["cluster"].to_numpy(), return_inverse=True)
-        member = np.eye(len(names))[label]
+        along, names, members = [], [], []
+        for k, clusters in zip(others["_alongs"].iloc[0], np.stack(others["_clusters"].to_numpy()).T):
+            found, label = np.unique(clusters, return_inverse=True)
+            along += [k] * len(found)
+            names += found.tolist()
+            members.append(np.eye(len(found))[label])
+        member = np.hstack(members)
         step = max(1, 4_000_000 // max(1, r.size))
         sums = np.concatenate([_exact_distances(q[i:i + step], r) @ member for i in range(0, len(q), step)])
         return pd.DataFrame({
-            "_p": np.repeat(queries["_p"].to_numpy(), len(names)), "other": np.tile(names, len(q)), "total": sums.ravel()
+            "_p": np.repeat(queries["_p"].to_numpy(), len(names)), "_along": np.tile(along, len(q)),
+            "other": np.tile(names, len(q)), "total": sums.ravel(),
         })
 
     return run
 
 
-def silhouette(assigned: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def silhouette(assigned: DataFrame, features: Sequence[str], keys: Sequence[str] = (), along: str | None = None,
+               id_col: str = "editor") -> DataFrame:
     """Mean silhouette per run: ``clusters`` (non-empty ones) and ``silhouette`` (null unless 2 <= clusters < n).
 
-    ``assigned`` holds the run keys, ``cluster`` and the feature columns. Exact at every size:
-    the work grows with the square of a run's points.
+    ``assigned`` holds the run keys, ``cluster`` and the feature columns. With ``along`` (an integer column such
+    as ``k``) every point of a run, named by ``id_col``, occurs once per clustering; each clustering gets
+    its own row, and all share one measuring of the distances. Exact at every size: the work grows with
+    the square of a run's points.
     """
     keys = list(keys)
     x = F.array(*[F.col(c).cast("double") for c in features])
-    pts = assigned.select(*keys, F.col("cluster").cast("int").alias("cluster"), x.alias("_x"))
+    label = F.struct((F.col(along) if along else F.lit(0)).cast("int").alias("_along"), F.col("cluster").cast("int").alias("cluster"))
+    if along:
+        pts = group(assigned.withColumn("_x", x), keys, id_col).agg(
+            F.first("_x").alias("_x"), F.sort_array(F.collect_list(label)).alias("_labels")
+        ).drop(id_col)
+    else:
+        pts = assigned.select(*keys, x.alias("_x"), F.array(label).alias("_labels"))
     pts = cut(pts.withColumn("_p", F.monotonically_increasing_id()))
     blocks = group(pts, keys).agg(F.ceil(F.count("_p") / BLOCK).cast("int").alias("_blocks"))
     dealt = attach(pts, blocks, keys).withColumn("_own", F.pmod(F.xxhash64("_p"), F.col("_blocks")).cast("int"))
     everywhere = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     queries = dealt.select(*keys, "_p", "_x", F.col("_own").alias("_q"), everywhere.alias("_r"))
-    fresh = [F.col(c).alias(c) for c in (*keys, "cluster", "_x")]  # new columns, so both sides can meet again
-    others = dealt.select(*fresh, everywhere.alias("_q"), F.col("_own").alias("_r"))
+    fresh = [F.col(c).alias(c) for c in (*keys, "_x")]  # new columns, so both sides can meet again
+    others = dealt.select(*fresh, F.col("_labels._along").alias("_alongs"), F.col("_labels.cluster").alias("_clusters"),
+                          everywhere.alias("_q"), F.col("_own").alias("_r"))
     met = [*keys, "_q", "_r"]
     sums = queries.groupBy(*met).cogroup(others.groupBy(*met)).applyInPandas(
-        _distance_sums(len(features)), "_p long, other int, total double"
+        _distance_sums(len(features)), "_p long, _along int, other int, total double"
     )
-    sums = sums.groupBy("_p", "other").agg(F.sum("total").alias("total"))
-    sizes = group(pts, keys, "cluster").agg(F.count("_p").alias("_size"))
+    sums = sums.groupBy("_p", "_along", "other").agg(F.sum("total").alias("total"))
+    labelled = pts.select(*keys, "_p", F.explode("_labels").alias("_l")).select(*keys, "_p", "_l.*")
+    keys.append("_along")
+    sizes = group(labelled, keys, "cluster").agg(F.count("_p").alias("_size"))
     to_cluster = (
-        pts.select(*keys, "cluster", "_p").join(sums, "_p")
-        .join(sizes.withColumnRenamed("cluster", "other"), [*keys, "other"])
+        labelled.join(sums, ["_p", "_along"]).join(sizes.withColumnRenamed("cluster", "other"), [*keys, "other"])
     )
     own = F.col("cluster") == F.col("other")
     points = to_cluster.groupBy(*keys, "cluster", "_p").agg(
@@ -130,7 +153,8 @@ def silhouette(assigned: DataFrame, features: Sequence[str], keys: Sequence[str]
     )
     larger = F.greatest("a", "b")
     scored = F.when((F.col("_size") > 1) & F.col("b").isNotNull() & (larger > 0), (F.col("b") - F.col("a")) / larger)
-    return _result(points.withColumn("_s", F.coalesce(scored, F.lit(0.0))), keys)
+    out = _result(points.withColumn("_s", F.coalesce(scored, F.lit(0.0))), keys)
+    return out.withColumnRenamed("_along", along) if along else out.drop("_along")
 
 
 def _against_reference(

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from byline.operators import kmeans, pca, scaling
+from byline.operators import silhouette as silhouette_module
 from byline.operators.silhouette import sampled_silhouette, silhouette, silhouette_values
 
 
@@ -195,3 +196,16 @@ def test_runs_too_small_for_the_model_keep_their_editors(spark):
     features = editor_features(frame(spark, data), excluded(spark, []))
     out = segment(features, k=4).editors.collect()
     assert len(out) == 3 and all(r.cluster is None and r.segment is None for r in out)
+
+
+def test_clusterings_of_the_same_points_share_their_distances(spark, monkeypatch):
+    """A sweep measures every pair of points once, in several blocks, and scores each clustering as if alone."""
+    monkeypatch.setattr(silhouette_module, "BLOCK", 20)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(70, 2))
+    data = [(f"e{i}", k, int(i * 7 % k), float(a), float(b)) for k in (2, 3, 5) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(data, "editor string, k int, cluster int, a double, b double")
+    got = {r.k: (r.clusters, r.silhouette) for r in silhouette(df, ["a", "b"], along="k").collect()}
+    for k in (2, 3, 5):
+        labels = np.arange(70) * 7 % k
+        assert got[k][0] == k and got[k][1] == pytest.approx(brute_silhouette(x, labels), rel=1e-9)
