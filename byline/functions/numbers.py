@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ASCII white space allowed at both ends of a value.
+ASCII_SPACE = r" \t\n\x0b\x0c\r"
 # Optional sign, digits with at most one decimal point (at least one digit) and an
 # optional exponent, with edge spaces allowed. Thousands separators, percent signs,
 # decimal commas, suffixes, hexadecimal and underscores do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# ASCII white space removed from both ends before matching.
-ASCII_SPACE = " \t\n\x0b\x0c\r"
+NUMBER_PATTERN = rf"^[{ASCII_SPACE}]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[{ASCII_SPACE}]*+\z"
 
 
 def parse_number(c: str | Column) -> Column:
-    """The value as a double, or null unless it is a finite decimal number."""
+    """The value as a double, or null unless it is a finite decimal number.
+
+    The cast ignores edge spaces itself, so the text is matched once and never copied.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    text = F.btrim(c, F.lit(ASCII_SPACE))
-    v = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    v = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def is_valid_number(c: str | Column) -> Column:

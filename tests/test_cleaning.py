@@ -2,6 +2,7 @@
 
 from pyspark.sql import Row
 
+from byline.functions import parse_publish_date
 from byline.operators import cleaning
 from byline.operators.features import editor_features
 
@@ -117,3 +118,11 @@ def test_rows_are_not_shuffled_to_the_task_of_their_editor(spark):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
         assert out.count() == 12
+
+
+def test_a_publication_date_is_read_once(spark):
+    """Each mention of the column is parsed anew for every row, so one is enough."""
+    assert str(parse_publish_date("published_at")).count("published_at") == 1
+    odd = [(" 2024-01-02Z\t",), ("2024-01-02T10:11:12Z",), ("0000-01-01",), ("2024-02-30",), ("2024-01-02\u0085",), (None,)]
+    read = spark.createDataFrame(odd, "published_at string").select(parse_publish_date("published_at").cast("string"))
+    assert [r[0] for r in read.collect()] == ["2024-01-02 00:00:00", "2024-01-02 10:11:12", None, None, None, None]
