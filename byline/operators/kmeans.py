@@ -20,22 +20,29 @@ Two variants:
   of the seed, the restart and the point id) and runs Lloyd steps until no
   point changes its cluster, for several restarts at once, keeping the run with the lowest
   inertia. Every value of ``k`` of a sweep and every restart advance together in
-  the same job.
+  the same job, and leave it once they have converged. A restart draws its centroids one after
+  the other, so the values of ``k`` share them.
 """
 
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT, Settings
 from byline.operators.positions import with_positions
+from byline.operators.shipping import ship_with_tasks
 from byline.operators.util import attach, group
 from byline.session import cut
 
+ship_with_tasks(sys.modules[__name__])
+
 
 def vector(columns: Sequence[str]) -> F.Column:
     return F.array(*[F.col(c).cast("double") for c in columns])
@@ -51,7 +58,8 @@ class CentroidTable:
     clustering, whose number the settings bound: the centroids are then kept on the driver and
     enter each step as literals, one job per step. Otherwise each step's table is
     checkpointed. ``_members`` identifies the members of a cluster: the loop is done
-    when no cluster's members change, which no order of summation can upset.
+    when no cluster's members change, which no order of summation can upset. Runs whose members
+    stayed the same in a step are settled, and further steps can leave them out.
     """
 
     def __init__(self, cents: DataFrame, runs: Sequence[str], few: bool):
@@ -61,13 +69,33 @@ class CentroidTable:
         self.schema = cents.schema
         if few:
             self.rows = {self._key(r): (r["_c"], None) for r in cents.collect()}
+            self.settled = set()
         else:
             self._df = cut(cents)
+            self._moving = self._df
 
-    def attach_to(self, points: DataFrame) -> DataFrame:
-        """Adds ``_cents`` (the run's centroids as an array) to every point."""
+    def share(self, ks: Sequence[int]) -> None:
+        """Gives every smaller ``k`` of ``ks`` the first centroids drawn for the largest one, restart by restart."""
+        if self.few:
+            self.rows = {
+                (k, restart, j): v for (most, restart, j), v in self.rows.items() for k in ks if j < k <= most
+            }
+        else:
+            own = F.filter(F.array(*[F.lit(int(k)) for k in ks]), lambda k: (k <= F.col("_k")) & (k > F.col("cluster")))
+            self._df = self._moving = cut(self._df.withColumn("_k", F.explode(own)))
+
+    def moving(self) -> dict[tuple, list]:
+        """The runs kept on the driver that are not settled, each with its (cluster, vector) pairs in order."""
+        out = {}
+        for key, (vec, _) in sorted(self.rows.items()):
+            if key[:-1] not in self.settled:
+                out.setdefault(key[:-1], []).append((key[-1], list(vec)))
+        return out
+
+    def attach_to(self, points: DataFrame, moving: bool = False) -> DataFrame:
+        """Adds ``_cents`` (the run's centroids as an array) to every point; ``moving`` drops points of settled runs."""
         if not self.few:
-            return attach(points, _gather(self._df, self.runs), self.runs)
+            return attach(points, _gather(self._moving if moving else self._df, self.runs), self.runs)
         per_run = {}
         for key, (vec, _) in sorted(self.rows.items(), key=lambda kv: kv[0][-1]):
             per_run.setdefault(key[:-1], []).append((key[-1], list(vec)))
@@ -92,13 +120,15 @@ class CentroidTable:
     def update(self, means: DataFrame) -> bool:
         """Moves centroids to the given member means (empty clusters stay); True if any members changed."""
         if self.few:
-            changed = False
+            changed = set()
             for r in means.collect():
                 key = self._key(r)
                 if key in self.rows:
-                    changed |= self.rows[key][1] != r["_members"]
+                    if self.rows[key][1] != r["_members"]:
+                        changed.add(key[:-1])
                     self.rows[key] = (r["_c"], r["_members"])
-            return changed
+            self.settled = {key[:-1] for key in self.rows} - changed
+            return bool(changed)
         new = means.withColumnsRenamed({"_c": "_new", "_members": "_now"})
         out = self._df.join(new, self.runs + ["cluster"], "left")
         out = cut(out.select(
@@ -106,6 +136,8 @@ class CentroidTable:
             (F.col("_now").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_members"))).alias("_changed"),
         ))
         self._df = out.drop("_changed")
+        changed = out.where("_changed").select(*self.runs).distinct()
+        self._moving = self._df.join(changed, self.runs, "left_semi") if self.runs else self._df
         return not out.where("_changed").isEmpty()
 
     def add(self, extra: DataFrame) -> None:
@@ -114,7 +146,7 @@ class CentroidTable:
             self.rows |= {self._key(r): (r["_c"], None) for r in extra.collect()}
         else:
             extra = extra.select(*self.runs, "cluster", "_c", F.lit(None).cast("string").alias("_members"))
-            self._df = cut(self._df.unionByName(extra))
+            self._df = self._moving = cut(self._df.unionByName(extra))
 
 
 def _sql_literal(v) -> str:
@@ -157,14 +189,14 @@ def nearest(x: F.Column, cents: F.Column) -> F.Column:
     )
 
 
-def assign(points: DataFrame, cents, runs: Sequence[str]) -> DataFrame:
+def assign(points: DataFrame, cents, runs: Sequence[str], moving: bool = False) -> DataFrame:
     """Adds ``cluster`` and ``_d2`` (squared distance to its centroid) to every point.
 
-    ``cents`` is a :class:`CentroidTable` or a centroid DataFrame.
+    ``cents`` is a :class:`CentroidTable` or a centroid DataFrame. ``moving`` drops the points of settled runs.
     """
     runs = list(runs)
     if isinstance(cents, CentroidTable):
-        joined = cents.attach_to(points)
+        joined = cents.attach_to(points, moving)
     else:
         joined = attach(points, _gather(cents, runs), runs)
     best = nearest(F.col("_x"), F.col("_cents"))
@@ -180,6 +212,47 @@ def _means(assigned: DataFrame, runs: Sequence[str], dims: int, id_col: str) ->
     return agg.select(*runs, "cluster", F.array(*[F.col(f"_m{i}") for i in range(dims)]).alias("_c"), "_members")
 
 
+def _cluster_sums(runs: dict[tuple, list], dims: int):
+    """Per batch of points, run and cluster: members, digest of their ids, squared distances and coordinate sums."""
+
+    def measure(batches):
+        for points in batches:
+            if not len(points):
+                continue
+            x, ids = np.stack(points["_x"].to_numpy()), points["_id"].to_numpy()
+            rows = []
+            for run, cents in runs.items():
+                centre = np.array([vec for _, vec in cents])
+                d2 = np.zeros((len(x), len(centre)))
+                for i in range(dims):
+                    d2 += (x[:, i, None] - centre[None, :, i]) ** 2
+                label = d2.argmin(axis=1)
+                near = d2[np.arange(len(x)), label]
+                for c in np.unique(label):
+                    inside = label == c
+                    rows.append((*run, cents[c][0], int(inside.sum()), int(np.bitwise_xor.reduce(ids[inside])),
+                                 float(near[inside].sum()), x[inside].sum(axis=0).tolist()))
+            yield pd.DataFrame(rows, columns=["_k", "_restart", "cluster", "_size", "_ids", "_d2", "_sum"])
+
+    return measure
+
+
+def _measured(points: DataFrame, runs: dict[tuple, list], dims: int, id_col: str) -> DataFrame:
+    """The clusters that the centroids of ``runs`` give: mean ``_c``, ``_members`` and summed squared distance ``_d2``.
+
+    Every point is read once for all cluster counts and restarts; a task returns a few sums per cluster.
+    """
+    sums = points.select("_x", F.xxhash64(id_col).alias("_id")).mapInPandas(
+        _cluster_sums(runs, dims),
+        "_k int, _restart int, cluster int, _size long, _ids long, _d2 double, _sum array<double>",
+    )
+    size = F.sum("_size")
+    return sums.groupBy("_k", "_restart", "cluster").agg(
+        F.array(*[F.sum(F.col("_sum")[i]) / size for i in range(dims)]).alias("_c"),
+        F.concat_ws(":", size, F.bit_xor("_ids")).alias("_members"), F.sum("_d2").alias("_d2"),
+    )
+
+
 def kmeans_deterministic(
     points: DataFrame,
     features: Sequence[str],
@@ -297,17 +370,29 @@ def kmeans_restarts(
         max_k = max(ks)
         grid = [F.struct(F.lit(int(kk)).alias("_k"), F.lit(r).alias("_restart")) for kk in ks for r in restarts]
     pts = base.select(*keys, id_col, "_x", "_n", F.explode(F.array(*grid)).alias("_g"))
-    pts = pts.select(*keys, id_col, "_x", "_n", "_g.*").where(F.col("_n") > F.col("_k")).drop("_n")
+    pts = pts.select(*keys, id_col, "_x", "_n", "_g.*").where(F.col("_n") > F.col("_k"))
     runs = keys + ["_k", "_restart"]
-    cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed, few=not keys)
+    if isinstance(ks, str):
+        cents = _seed_plusplus(pts, runs, id_col, max_k, settings.seed, few=False)
+    else:
+        most = F.array_max(F.filter(F.array(*[F.lit(int(kk)) for kk in ks]), lambda kk: kk < F.col("_n")))
+        cents = _seed_plusplus(pts.where(F.col("_k") == most), runs, id_col, max_k, settings.seed, few=not keys)
+        cents.share(ks)
+    pts = pts.drop("_n")
     for iteration in range(settings.max_iter):
-        if not cents.update(_means(assign(pts, cents, runs), runs, dims, id_col)):
+        if cents.few:
+            means = _measured(base, cents.moving(), dims, id_col)
+        else:
+            means = _means(assign(pts, cents, runs, moving=True), runs, dims, id_col)
+        if not cents.update(means):
             break
     LOG.info("k-means restarts converged after %d steps", iteration + 1)
-    assigned = assign(pts, cents, runs)
-    stats = group(assigned, runs).agg(
-        F.sum("_d2").alias("inertia"), F.count_distinct("cluster").alias("_nonempty")
-    )
+    if cents.few:
+        cents.settled = set()
+        clusters = _measured(base, cents.moving(), dims, id_col)
+    else:
+        clusters = group(assign(pts, cents, runs), runs, "cluster").agg(F.sum("_d2").alias("_d2"))
+    stats = group(clusters, runs).agg(F.sum("_d2").alias("inertia"), F.count("cluster").alias("_nonempty"))
     best = group(stats, keys, "_k").agg(
         F.min_by(
             F.struct("_restart", "inertia", "_nonempty"),
@@ -318,7 +403,7 @@ def kmeans_restarts(
         *keys, "_k", F.col("_b._restart").alias("_restart"), F.col("_b.inertia").alias("inertia"),
         F.col("_b._nonempty").cast("int").alias("clusters"),
     ))
-    kept = assigned.join(best.select(*keys, "_k", "_restart"), keys + ["_k", "_restart"], "left_semi")
+    kept = assign(pts.join(best.select(*runs), runs, "left_semi"), cents, runs)
     # With a per-run k column the runs are already identified by their keys.
     kcols = [] if isinstance(ks, str) else [F.col("_k").alias("k")]
     out = kept.select(*keys, *kcols, id_col, F.col("cluster").cast("int"), F.sqrt("_d2").alias("dist"))

@@ -209,3 +209,14 @@ def test_clusterings_of_the_same_points_share_their_distances(spark, monkeypatch
     for k in (2, 3, 5):
         labels = np.arange(70) * 7 % k
         assert got[k][0] == k and got[k][1] == pytest.approx(brute_silhouette(x, labels), rel=1e-9)
+
+
+def test_settled_restarts_leave_the_steps(spark):
+    points = spark.createDataFrame([("a", 0.0), ("b", 1.0), ("c", 9.0)], "editor string, x double")
+    points = points.select("editor", kmeans.vector(["x"]).alias("_x"))
+    cluster = F.when(F.col("editor") == "a", 0).otherwise(1).alias("cluster")
+    first = points.where("editor <> 'b'").select(F.lit(2).alias("_k"), F.lit(0).alias("_restart"), cluster, F.col("_x").alias("_c"))
+    cents = kmeans.CentroidTable(first, ["_k", "_restart"], few=True)
+    assert cents.update(kmeans._measured(points, cents.moving(), 1, "editor")) and cents.moving()
+    assert not cents.update(kmeans._measured(points, cents.moving(), 1, "editor")) and not cents.moving()
+    assert [c for c, _ in cents.rows.values()] == [[0.5], [9.0]]
