@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from byline.config import DEFAULT
+from byline.config import DEFAULT, METRICS
 from byline.functions import parse_publish_date
 from byline.operators import features as feat
 from byline.operators import saved_model, trends
+from byline.operators.cleaning import flagged_rows
 from byline.operators.snapshots import latest_snapshots
 from byline.plans import duckdb_sql as R
 from byline.plans import models
@@ -30,9 +31,17 @@ def publication_month() -> F.Column:
 
 def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editor feature table of every publication month, from the current article table."""
-    articles = tables.articles(spark, data_dir).drop("entity")  # no feature needs it, so it isn't shuffled
-    dated = latest_snapshots(articles).select(*articles.columns).withColumn("month", publication_month()).where("month IS NOT NULL")
-    return cut(feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"]))
+    # Rows are parsed before they are shuffled by article, and carry only what the features need.
+    flagged = flagged_rows(tables.articles(spark, data_dir).withColumn("month", publication_month()))
+    used = F.col("_complete") & F.col("month").isNotNull()
+    figures = {c: F.when(used & F.col("_valid"), F.col(c)) for c in METRICS}
+    own = F.when(used & (F.col("author") == F.col("editor")), F.col("author"))
+    texts = {"author": own, "editor": F.when(used, F.col("editor")), "topic": F.when(used, F.col("topic"))}
+    slim = flagged.withColumns(figures | texts).select(
+        "article_id", "export_id", "exported_at", "month", "editor", "author", *METRICS, "topic", "_complete", "_valid"
+    )
+    dated = latest_snapshots(slim).where("month IS NOT NULL")
+    return cut(feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"], flagged=dated))
 
 
 MONTHLY_FEATURE_CTES = f"""cur AS (

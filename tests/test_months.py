@@ -203,3 +203,10 @@ def test_mentors_write_about_the_same_topics(spark, block):
     assert {e: r.mentor for e, r in got.items()} == {"a": "m2", "b": "m4", "c": None, "d": None}
     assert got["a"].similarity == pytest.approx(1) and got["c"].similarity is None and got["c"].rfv_gap is None
     assert sum(got["b"][f"{m}_gap"] for m in metrics) == pytest.approx(70)
+
+
+def test_months_shuffle_parsed_figures_only(spark, data_root, monkeypatch):
+    latest, seen = months.latest_snapshots, []
+    monkeypatch.setattr(months, "latest_snapshots", lambda rows: seen.append(dict(rows.dtypes)) or latest(rows))
+    assert months.monthly_features(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert seen[0]["signups"] == "double" and not {"published_at", "entity"} & set(seen[0])
