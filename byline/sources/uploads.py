@@ -69,8 +69,13 @@ def _missing(header: F.Column) -> F.Column:
 
 def validation(uploads: DataFrame) -> DataFrame:
     """Per upload: ``ok``, the required columns its header lacks (in order) and its field count."""
+    return validate_records(records(uploads))
+
+
+def validate_records(split: DataFrame) -> DataFrame:
+    """:func:`validation` of uploads already split by :func:`records`."""
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    heads = records(uploads).select("upload_id", header.alias("header"))
+    heads = split.select("upload_id", header.alias("header"))
     return heads.select(
         "upload_id",
         (F.size(_missing(F.col("header"))) == 0).alias("ok"),
@@ -86,7 +91,12 @@ def parse(uploads: DataFrame, tokens=DEFAULT.null_tokens) -> DataFrame:
     fields are null; extra columns are dropped; null tokens become null. ``line_no``
     numbers the records after the header from 1.
     """
-    valid = records(uploads).where(F.size(_missing(F.col("header"))) == 0)
+    return parse_records(records(uploads), tokens)
+
+
+def parse_records(split: DataFrame, tokens=DEFAULT.null_tokens) -> DataFrame:
+    """:func:`parse` of uploads already split by :func:`records`."""
+    valid = split.where(F.size(_missing(F.col("header"))) == 0)
     lines = valid.select("upload_id", "header", F.posexplode("records").alias("line_no", "record"))
     data = lines.where("line_no > 0").withColumn("fields", _fields(F.col("record")))
     cols = {}

@@ -51,12 +51,12 @@ def run_upload_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        split = up.records(batch).persist()  # the files are split into records once for both tables
         try:
-            write_batch(up.parse(batch), os.path.join(table_dir, "rows"), batch_id)
-            write_batch(up.failed_uploads(up.validation(batch)), os.path.join(table_dir, "quarantine"), batch_id)
+            write_batch(up.parse_records(split), os.path.join(table_dir, "rows"), batch_id)
+            write_batch(up.failed_uploads(up.validate_records(split)), os.path.join(table_dir, "quarantine"), batch_id)
         finally:
-            batch.unpersist()
+            split.unpersist()
 
     stream = file_stream(spark, source_dir, UPLOAD_SCHEMA, files_per_batch)
     run_available(stream, handle, checkpoint_dir)

@@ -85,3 +85,10 @@ def test_long_quoted_fields_parse_without_a_shuffle(spark):
     assert [r.ok for r in up.validation(df).orderBy("upload_id").collect()] == [True, False]
     for result in (up.parse(df), up.validation(df)):
         assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_split_once_serve_rows_and_validation(spark):
+    uploads = uploads_frame(spark)
+    split = up.records(uploads)
+    assert up.parse_records(split).collect() == up.parse(uploads).collect() != []
+    assert up.validate_records(split).collect() == up.validation(uploads).collect() != []
