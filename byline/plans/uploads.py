@@ -34,14 +34,14 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article rows of every valid upload with canonical column names."""
-    return up.parse(tables.article_uploads(spark, data_dir))
+    return up.parse(up.spread(tables.article_uploads(spark, data_dir)))
 
 
 def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid upload: data records, header fields, first and last publication date."""
     uploads = tables.article_uploads(spark, data_dir)
     valid = up.validation(uploads).where("ok").select("upload_id", "n_columns")
-    rows = up.parse(uploads)
+    rows = up.parse(up.spread(uploads))
     day = F.to_date(parse_publish_date("published_at"))
     per = rows.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
@@ -60,7 +60,7 @@ def upload_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """The editor feature table of every valid upload (keyed by ``upload_id``) and the valid uploads."""
     uploads = tables.article_uploads(spark, data_dir)
     valid = up.validation(uploads).where("ok").select("upload_id")
-    rows = up.parse(uploads)
+    rows = up.parse(up.spread(uploads))
     features = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=KEYS)
     return cut(features), valid
 
@@ -104,7 +104,7 @@ def upload_vs_export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def metrics(rows: DataFrame, key: str) -> DataFrame:
         return cut(feat.editor_metrics(feat.editor_aggregates(flagged_rows(rows), excluded, [key]), [key]))
 
-    uploaded = metrics(up.parse(uploads), "upload_id")
+    uploaded = metrics(up.parse(up.spread(uploads)), "upload_id")
     # An export stands once for each upload that covers it.
     in_export = metrics(exported, "export_id").join(covers, "export_id").drop("export_id")
     both = KEYS + ["editor"]

@@ -4,6 +4,8 @@ Each upload is one row holding the file's bytes. Parsing stays in the JVM and in
 the bytes are decoded (as ISO-8859-1 every byte decodes), one regular expression splits
 the text into records and another one splits a record into fields, which are matched to
 the header by name. Only then does the row become one row per record, so no shuffle is needed.
+Filters on the rows can't move below that step, so a file is split once whatever is asked of its rows.
+Splitting is much work for few bytes: callers with many files deal them out with :func:`spread` first.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from byline.functions.text import null_if_token
 
 # One record that isn't empty: it ends at a line break outside quotes.
 RECORD_PATTERN = r'((?:[^"\n]++|"[^"]*+"?+)++)'
+# The first record that holds more than the carriage returns of an empty line.
+HEADER_PATTERN = r"(?!\r\r?(?:\n|\z))" + RECORD_PATTERN
 # One field after a leading comma: a quoted field (commas, line breaks and "" escapes
 # allowed inside) or a run of characters without commas.
 # Possessive repeats keep the matcher from recursing, so fields may be of any length.
@@ -35,13 +39,20 @@ def encoding_check(uploads: DataFrame) -> DataFrame:
     )
 
 
+def spread(uploads: DataFrame) -> DataFrame:
+    """The uploads dealt to all cores; a stored table of them is small and would be read by a task or two."""
+    # A few parts per core even out files of different lengths.
+    return uploads.repartition(4 * uploads.sparkSession.sparkContext.defaultParallelism, "upload_id")
+
+
 def records(uploads: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Per upload ``header`` (canonical names; null without any record) and ``records`` (texts, header first)."""
-    found = F.regexp_extract_all(F.decode(F.col("content"), encoding), F.lit(RECORD_PATTERN), 1)
+    text = F.decode(F.col("content"), encoding)
+    found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
     whole = F.filter(F.transform(found, lambda r: F.regexp_replace(r, "\r$", "")), lambda r: r != "")
-    split = uploads.select("upload_id", whole.alias("records"))
-    head = F.transform(_fields(F.try_element_at("records", F.lit(1))), _canonical)
-    return split.select("upload_id", head.alias("header"), "records")
+    # The header is found on its own, so that checking it doesn't split the whole file.
+    first = F.nullif(F.regexp_replace(F.regexp_extract(text, HEADER_PATTERN, 1), "\r$", ""), F.lit(""))
+    return uploads.select("upload_id", F.transform(_fields(first), _canonical).alias("header"), whole.alias("records"))
 
 
 def _fields(record: F.Column) -> F.Column:
@@ -64,7 +75,7 @@ def _canonical(name: F.Column) -> F.Column:
 
 def _missing(header: F.Column) -> F.Column:
     """The required columns that a header lacks, in order."""
-    return F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(header, c))
+    return F.array_except(F.array(*[F.lit(c) for c in REQUIRED]), header)
 
 
 def validation(uploads: DataFrame) -> DataFrame:
@@ -96,18 +107,21 @@ def parse(uploads: DataFrame, tokens=DEFAULT.null_tokens) -> DataFrame:
 
 def parse_records(split: DataFrame, tokens=DEFAULT.null_tokens) -> DataFrame:
     """:func:`parse` of uploads already split by :func:`records`."""
-    valid = split.where(F.size(_missing(F.col("header"))) == 0)
-    lines = valid.select("upload_id", "header", F.posexplode("records").alias("line_no", "record"))
-    data = lines.where("line_no > 0").withColumn("fields", _fields(F.col("record")))
-    cols = {}
-    for c in ARTICLE_FIELDS:
-        idx = F.array_position(F.col("header"), F.lit(c)).cast("int")
-        value = F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
-        cols[c] = null_if_token(value, tokens)
+    places = F.transform(F.array(*[F.lit(c) for c in ARTICLE_FIELDS]), lambda c: F.array_position("header", c).cast("int"))
+    ok = F.size(_missing(F.col("header"))) == 0
+    files = split.select("upload_id", ok.alias("ok"), places.alias("places"), "records")
+
+    def values(fields: F.Column) -> F.Column:
+        found = F.transform("places", lambda i: F.when(i > 0, F.try_element_at(fields, i)))
+        return F.transform(found, lambda v: null_if_token(v, tokens))
+
+    # Rejected files have no lines. The outer form keeps Spark from splitting files once more to look for empty ones.
+    lines = F.when(F.col("ok"), F.transform(F.transform("records", _fields), values))
+    data = files.select("upload_id", F.posexplode_outer(lines).alias("line_no", "values")).where("line_no > 0")
     return data.select(
         "upload_id",
         F.col("line_no").cast("long").alias("line_no"),
-        *[cols[c].alias(c) for c in ARTICLE_FIELDS],
+        *[F.col("values")[i].alias(c) for i, c in enumerate(ARTICLE_FIELDS)],
     )
 
 

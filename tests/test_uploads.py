@@ -3,6 +3,8 @@
 import csv
 import io
 
+from pyspark.sql import functions as F
+
 from byline.config import ARTICLE_FIELDS, HEADER_NAMES, NULL_TOKENS, REQUIRED
 from byline.sources import uploads as up
 
@@ -92,3 +94,26 @@ def test_files_split_once_serve_rows_and_validation(spark):
     split = up.records(uploads)
     assert up.parse_records(split).collect() == up.parse(uploads).collect() != []
     assert up.validate_records(split).collect() == up.validation(uploads).collect() != []
+
+
+def test_filtered_rows_split_each_file_once(spark):
+    rows = up.parse(uploads_frame(spark)).where("editor IS NOT NULL AND signups IS NOT NULL AND entity <> 'Z'")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The header's fields, the records and their fields.
+    assert plan.count("regexp_extract_all") == 3
+    assert sorted(r.upload_id for r in rows.collect()) == [1, 3]
+
+
+def test_lines_of_carriage_returns_before_the_header_are_skipped(spark):
+    # Made-up uploads that start with empty lines.
+    body = (HEADER + "\r\nana,ana,1,2,3,4,5,2024-01-01,t,X\r\n").encode("latin-1")
+    starts = [b"", b"\n", b"\r\n\r\n", b"\r\r\n\n"]
+    df = spark.createDataFrame([(i, s + body) for i, s in enumerate(starts)], "upload_id bigint, content binary")
+    assert [r.ok for r in up.validation(df).collect()] == [True] * len(starts)
+    assert [(r.line_no, r.editor, r.entity) for r in up.parse(df).collect()] == [(1, "ana", "X")] * len(starts)
+
+
+def test_uploads_of_one_file_are_dealt_to_all_cores(spark):
+    uploads = spark.range(1000).select("id", F.col("id").alias("upload_id")).coalesce(1)
+    sizes = up.spread(uploads).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == 1000
