@@ -1,6 +1,6 @@
 """Current-article table: the latest export snapshot of each article.
 
-The merge is a per-article ``max_by`` over (exported_at, export_id). That reduction
+The merge keeps each article's first row by descending (exported_at, export_id). That reduction
 is associative, commutative and idempotent, so merging exports in any order, in
 any batches, or replaying a batch gives the same table. Few articles occur twice, so rows
 are shuffled on ``article_id`` first: combining them before that would sort every input task's
@@ -9,7 +9,7 @@ whole rows and save next to nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.session import cut, read_if_stored
@@ -21,11 +21,13 @@ PARTS = 16
 
 def latest_snapshots(rows: DataFrame, key: str = "article_id") -> DataFrame:
     """One row per ``key``: the row with the latest exported_at, then the larger export_id."""
-    others = [c for c in rows.columns if c != key]
-    latest = rows.repartition(key).groupBy(key).agg(
-        F.max_by(F.struct(*others), F.struct(*ORDER)).alias("_row")
-    )
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return latest_in_place(rows.repartition(key), key)
+
+
+def latest_in_place(rows: DataFrame, key: str = "article_id") -> DataFrame:
+    """:func:`latest_snapshots` of rows that are already partitioned by ``key``, without shuffling them again."""
+    newest_first = Window.partitionBy(key).orderBy(*[F.desc(c) for c in ORDER])
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def merge_snapshots(current: DataFrame, batch: DataFrame, key: str = "article_id") -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from byline.config import DEFAULT, Settings
 from byline.functions import parse_publish_date
 from byline.operators.cleaning import exclusion_names, flagged_rows
-from byline.operators.snapshots import latest_snapshots
-from byline.streaming.common import compact, file_stream, read_batches, run_available, write_batch
+from byline.operators.snapshots import latest_in_place
+from byline.streaming.common import BUCKETS, compact, file_stream, read_batches, run_available, write_batch
 
 ARTICLE_SCHEMA = T.StructType(
     [
@@ -123,8 +123,8 @@ def current_monthly_output(spark: SparkSession, table_dir: str, settings: Settin
 
 def current_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current article table: the latest snapshot per article over all batches."""
-    rows = read_batches(spark, os.path.join(table_dir, "snapshots"), ARTICLE_SCHEMA)
-    return latest_snapshots(rows).select(*ARTICLE_SCHEMA.fieldNames())
+    rows = read_batches(spark, os.path.join(table_dir, "snapshots"), ARTICLE_SCHEMA, key="article_id")
+    return latest_in_place(rows).select(*ARTICLE_SCHEMA.fieldNames())
 
 
 def run_editor_stream(
@@ -172,8 +172,10 @@ def run_snapshot_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_snapshots(batch).select(*ARTICLE_SCHEMA.fieldNames()),
-                    os.path.join(table_dir, "snapshots"), batch_id)
+        # The batch is shuffled once into the buckets it is stored in; later folds read them without a shuffle.
+        latest = latest_in_place(batch.repartition(BUCKETS, "article_id"))
+        write_batch(latest.select(*ARTICLE_SCHEMA.fieldNames()), os.path.join(table_dir, "snapshots"), batch_id,
+                    "article_id")
 
     stream = file_stream(spark, source_dir, ARTICLE_SCHEMA, files_per_batch)
     run_available(stream, handle, checkpoint_dir, None)
@@ -198,4 +200,4 @@ def compact_editor_tables(spark: SparkSession, table_dir: str) -> None:
 def compact_snapshots(spark: SparkSession, table_dir: str) -> None:
     """Folds the snapshot batches into a base holding one row per article."""
     compact(spark, os.path.join(table_dir, "snapshots"), ARTICLE_SCHEMA,
-            lambda df: latest_snapshots(df).select(*ARTICLE_SCHEMA.fieldNames()))
+            lambda df: latest_in_place(df).select(*ARTICLE_SCHEMA.fieldNames()), "article_id")

@@ -4,6 +4,8 @@ import os
 import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from byline.operators.snapshots import latest_snapshots
 from byline.streaming import common, exports
 from tests.test_cleaning import excluded, frame, rows
@@ -46,6 +48,22 @@ def test_snapshot_and_editor_streams(spark):
     assert totals == {"ed.a": 16, "ed.b": 12}
 
 
+def test_stored_snapshots_are_folded_without_a_shuffle(spark, tmp_path, capsys):
+    landing, table, ckpt = (str(tmp_path / p) for p in ("landing", "table", "ckpt"))
+    day = F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")
+    for export in range(4):
+        data = [dict(r, export_id=export, signups=str(export)) for r in rows("ed.a", 8)]
+        land(frame(spark, data).withColumn("exported_at", day).select(*exports.ARTICLE_SCHEMA.fieldNames()), landing, f"p{export}")
+        exports.run_snapshot_stream(spark, os.path.join(landing, "*"), table, ckpt)
+        if export == 1:
+            exports.compact_snapshots(spark, table)
+    # One base and two batches hold every article: the last export wins although nothing is shuffled.
+    current = exports.current_snapshots(spark, table)
+    assert sorted((r.article_id, r.signups) for r in current.collect()) == [(i, "3") for i in range(8)]
+    current.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_interrupted_batches_and_compactions_lose_and_repeat_nothing(spark, tmp_path):
     table = str(tmp_path / "table")
 
