score_restatements: shuffle the articles once for both scorings

Symptom: score_restatements shuffled twelve times as much as it read.
Evidence: over 3.8 million articles it scanned the export three times and
shuffled whole text rows twice (307 and 302 MB), once for the current and once
for the first scoring, plus 51 MB to find each article's months for a join.
Fix: rows are parsed and cut down before the shuffle. A snapshot is the first
reported one if it came in time and the next one didn't, which a window tells
without the join, so both scorings read one shuffle of the articles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1755 -> 984 s, shuffle 10.16 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.68 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 478 -> 436 MB; at 6 GB of input CPU 7940 -> 4563 s, shuffle 63.43 -> 35.19 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 4.10 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 1608 -> 1005 s, shuffle 9.63 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.68 GB, longest task 17 -> 34 s, peak JVM execution memory of a task 478 -> 386 MB.

@@ -6,7 +6,7 @@ cleaned as a run of its own. All months go through one job keyed by month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT, METRICS
@@ -14,7 +14,7 @@ from byline.functions import parse_publish_date
 from byline.operators import features as feat
 from byline.operators import saved_model, trends
 from byline.operators.cleaning import flagged_rows
-from byline.operators.snapshots import latest_snapshots
+from byline.operators.snapshots import ORDER, latest_snapshots
 from byline.plans import duckdb_sql as R
 from byline.plans import models
 from byline.session import cut, report_dir
@@ -29,18 +29,25 @@ def publication_month() -> F.Column:
     return F.trunc(F.to_date(parse_publish_date("published_at")), "month")
 
 
-def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The editor feature table of every publication month, from the current article table."""
-    # Rows are parsed before they are shuffled by article, and carry only what the features need.
-    flagged = flagged_rows(tables.articles(spark, data_dir).withColumn("month", publication_month()))
+def parsed_rows(articles: DataFrame) -> DataFrame:
+    """Export rows with their publication ``month``, flagged for cleaning and cut down to what monthly features need.
+
+    Made before rows are shuffled by article. Rows that no month counts stay, without figures or texts: as
+    the latest snapshot of an article they still replace an earlier one.
+    """
+    flagged = flagged_rows(articles.withColumn("month", publication_month()))
     used = F.col("_complete") & F.col("month").isNotNull()
     figures = {c: F.when(used & F.col("_valid"), F.col(c)) for c in METRICS}
     own = F.when(used & (F.col("author") == F.col("editor")), F.col("author"))
     texts = {"author": own, "editor": F.when(used, F.col("editor")), "topic": F.when(used, F.col("topic"))}
-    slim = flagged.withColumns(figures | texts).select(
+    return flagged.withColumns(figures | texts).select(
         "article_id", "export_id", "exported_at", "month", "editor", "author", *METRICS, "topic", "_complete", "_valid"
     )
-    dated = latest_snapshots(slim).where("month IS NOT NULL")
+
+
+def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editor feature table of every publication month, from the current article table."""
+    dated = latest_snapshots(parsed_rows(tables.articles(spark, data_dir))).where("month IS NOT NULL")
     return cut(feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"], flagged=dated))
 
 
@@ -110,27 +117,32 @@ def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.score_forecast(months, DEFAULT.cluster_features)
 
 
-def first_reported(articles: DataFrame, month: F.Column) -> DataFrame:
-    """Every month's articles as they stood when its figures were first reported, with their ``month``.
+def first_reported(articles: DataFrame) -> DataFrame:
+    """Every ``month``'s articles as they stood when its figures were first reported.
 
     A month is first reported on the exports before the first day of the second month after it.
-    Each article counts with its latest snapshot among those, if that is dated in the month.
+    Each article counts with its latest snapshot among those, if that is dated in the month: a snapshot
+    exported in time whose next one, if any, came too late.
     """
-    dated = articles.withColumn("_own", month)
-    candidates = dated.where("_own IS NOT NULL").select("article_id", F.col("_own").alias("month")).distinct()
-    known = dated.join(candidates, "article_id").where(F.to_date("exported_at") < F.add_months("month", 2))
-    others = [c for c in dated.columns if c != "article_id"]
-    latest = known.groupBy("article_id", "month").agg(F.max_by(F.struct(*others), F.struct("exported_at", "export_id")).alias("_row"))
-    return latest.select("article_id", "month", "_row.*").where(F.col("_own") == F.col("month")).select(*articles.columns, "month")
+    newest_first = Window.partitionBy("article_id").orderBy(*[F.desc(c) for c in ORDER])
+    exported = F.to_date("exported_at")
+    rows = articles.repartition("article_id").withColumn("_next", F.lag(exported).over(newest_first))
+    # Rows without an article id have no first report. A filter on the id would run before the shuffle and so keep
+    # it from being shared with other reads of the same articles.
+    closed = F.when(F.col("article_id").isNotNull(), F.add_months("month", 2))
+    in_time = (exported < closed) & (F.col("_next").isNull() | (F.col("_next") >= closed))
+    return rows.where(in_time).drop("_next")
 
 
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's scores have moved since they were first reported, through late articles and corrected figures."""
-    articles = tables.articles(spark, data_dir).drop("entity")
-    now = latest_snapshots(articles).select(*articles.columns).withColumn("month", publication_month()).where("month IS NOT NULL")
+    articles = parsed_rows(tables.articles(spark, data_dir))
+    # Both need the same columns by article, so Spark shuffles the rows once for the two.
+    now = latest_snapshots(articles).where("month IS NOT NULL")
+    first = first_reported(articles)
     # Both scorings of all months are one job, keyed by scoring and month.
-    rows = first_reported(articles, publication_month()).withColumn("scoring", F.lit("first")).union(now.withColumn("scoring", F.lit("current")))
-    scored = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=["scoring", "month"])
+    rows = first.withColumn("scoring", F.lit("first")).unionByName(now.withColumn("scoring", F.lit("current")))
+    scored = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=["scoring", "month"], flagged=rows)
     figures = [
         F.max(F.when(F.col("scoring") == scoring, F.col(c))).alias(f"{scoring}_{name}")
         for scoring in ("first", "current") for c, name in (("n_articles", "articles"), ("score", "score"))

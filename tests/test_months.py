@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from byline.config import DEFAULT
-from byline.operators import saved_model, trends
+from byline.operators import features, saved_model, trends
 from byline.operators.mentoring import mentoring_plan
 from byline.operators.topics import topic_impact, topic_segment_mix
 from byline.plans import months, uploads
@@ -210,3 +210,28 @@ def test_months_shuffle_parsed_figures_only(spark, data_root, monkeypatch):
     monkeypatch.setattr(months, "latest_snapshots", lambda rows: seen.append(dict(rows.dtypes)) or latest(rows))
     assert months.monthly_features(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert seen[0]["signups"] == "double" and not {"published_at", "entity"} & set(seen[0])
+
+
+def test_first_reports_keep_the_last_snapshot_in_time(spark):
+    jan, feb = months_of(1, 2)
+    # (article, export, exported in 2024 on, month): January closes on 1 March, February on 1 April. Made up for the test.
+    snapshots = [
+        (1, 1, (2, 1), jan), (1, 2, (2, 29), jan), (1, 3, (3, 1), jan),  # the third comes too late
+        (2, 1, (2, 1), jan), (2, 2, (3, 5), feb),  # moved to February after January was reported: in both
+        (3, 1, (2, 1), jan), (3, 2, (2, 9), None),  # lost its date in time
+        (4, 1, (2, 1), jan), (4, 2, (2, 1), jan), (4, 2, (2, 1), jan),  # the larger export of one day, delivered twice
+        (5, 1, (3, 1), jan), (6, 1, None, jan), (None, 1, (2, 1), jan),
+    ]
+    rows = [(a, e, at and dt.datetime(2024, *at), m) for a, e, at, m in snapshots]
+    articles = spark.createDataFrame(rows, "article_id long, export_id long, exported_at timestamp_ntz, month date")
+    got = sorted((r.article_id, r.export_id, r.month) for r in months.first_reported(articles).collect())
+    assert got == [(1, 2, jan), (2, 1, jan), (2, 2, feb), (4, 2, jan)]
+
+
+def test_restatements_shuffle_the_articles_once(spark, data_root, monkeypatch):
+    stored, seen = features.cut, []
+    monkeypatch.setattr(features, "cut", lambda df: seen.append(df) or stored(df))
+    assert months.score_restatements(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning(article_id" in line]
+    assert len(shuffles) == 2 and sum("ReusedExchange" in line for line in shuffles) == 1
