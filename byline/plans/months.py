@@ -30,24 +30,34 @@ def publication_month() -> F.Column:
 
 
 def parsed_rows(articles: DataFrame) -> DataFrame:
-    """Export rows with their publication ``month``, flagged for cleaning and cut down to what monthly features need.
+    """Export rows with their publication ``month``, parsed and cut down to what monthly features need.
 
-    Made before rows are shuffled by article. Rows that no month counts stay, without figures or texts: as
-    the latest snapshot of an article they still replace an earlier one.
+    Made before rows are shuffled by article; :func:`counted_rows` restores what cleaning adds. Rows that no month
+    counts stay, without figures or texts: as the latest snapshot of an article they still replace an earlier one.
     """
     flagged = flagged_rows(articles.withColumn("month", publication_month()))
     used = F.col("_complete") & F.col("month").isNotNull()
     figures = {c: F.when(used & F.col("_valid"), F.col(c)) for c in METRICS}
-    own = F.when(used & (F.col("author") == F.col("editor")), F.col("author"))
-    texts = {"author": own, "editor": F.when(used, F.col("editor")), "topic": F.when(used, F.col("topic"))}
-    return flagged.withColumns(figures | texts).select(
-        "article_id", "export_id", "exported_at", "month", "editor", "author", *METRICS, "topic", "_complete", "_valid"
+    texts = {c: F.when(used, F.col(c)) for c in ("editor", "topic")}
+    own = {"_own_article": used & (F.col("author") == F.col("editor"))}
+    return flagged.withColumns(figures | texts | own).select(
+        "article_id", "export_id", "exported_at", "month", "editor", "_own_article", *METRICS, "topic"
     )
 
 
+def counted_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of :func:`parsed_rows` as the feature operators take them: flagged, and with the author of editors' own articles."""
+    return parsed.withColumns({
+        "author": F.when(F.col("_own_article"), F.col("editor")),
+        "_complete": F.col("editor").isNotNull(),
+        "_valid": F.col(METRICS[0]).isNotNull(),
+    })
+
+
 def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editor feature table of every publication month, from the current article table."""
-    dated = latest_snapshots(parsed_rows(tables.articles(spark, data_dir))).where("month IS NOT NULL")
+    latest = latest_snapshots(parsed_rows(tables.articles(spark, data_dir)))
+    dated = counted_rows(latest.where("month IS NOT NULL"))
     return cut(feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"], flagged=dated))
 
 
@@ -141,7 +151,7 @@ def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     now = latest_snapshots(articles).where("month IS NOT NULL")
     first = first_reported(articles)
     # Both scorings of all months are one job, keyed by scoring and month.
-    rows = first.withColumn("scoring", F.lit("first")).unionByName(now.withColumn("scoring", F.lit("current")))
+    rows = counted_rows(first.withColumn("scoring", F.lit("first")).unionByName(now.withColumn("scoring", F.lit("current"))))
     scored = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=["scoring", "month"], flagged=rows)
     figures = [
         F.max(F.when(F.col("scoring") == scoring, F.col(c))).alias(f"{scoring}_{name}")

@@ -209,7 +209,7 @@ def test_months_shuffle_parsed_figures_only(spark, data_root, monkeypatch):
     latest, seen = months.latest_snapshots, []
     monkeypatch.setattr(months, "latest_snapshots", lambda rows: seen.append(dict(rows.dtypes)) or latest(rows))
     assert months.monthly_features(spark, os.path.join(data_root, "sf0.001")).count() > 0
-    assert seen[0]["signups"] == "double" and not {"published_at", "entity"} & set(seen[0])
+    assert seen[0]["signups"] == "double" and not {"author", "published_at", "entity"} & set(seen[0])
 
 
 def test_first_reports_keep_the_last_snapshot_in_time(spark):
