@@ -244,15 +244,19 @@ def editor_features(
     settings: Settings = DEFAULT,
     flagged: DataFrame | None = None,
     stats: DataFrame | None = None,
+    store_metrics: bool = False,
 ) -> DataFrame:
     """The full per-editor feature table from raw article rows (one row per clean editor and run).
 
-    ``stats`` may pass in an already computed :func:`editor_topic_stats` table.
+    ``stats`` may pass in an already computed :func:`editor_topic_stats` table. The scores read the metrics twice,
+    for the bounds of each run and for the values; ``store_metrics`` computes them only once, for one more small job.
     """
     keys = list(keys)
     flagged = flagged if flagged is not None else flagged_rows(articles, settings)
     aggregates = editor_aggregates(flagged, excluded, keys, settings, stats)
     metrics = editor_metrics(aggregates, keys)
+    if store_metrics:
+        metrics = cut(metrics)
     scored = editor_scores(metrics, keys, settings)
     return scored.select(*keys, *FEATURE_COLUMNS)
 

@@ -58,7 +58,8 @@ def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editor feature table of every publication month, from the current article table."""
     latest = latest_snapshots(parsed_rows(tables.articles(spark, data_dir)))
     dated = counted_rows(latest.where("month IS NOT NULL"))
-    return cut(feat.editor_features(dated, tables.excluded_editors(spark, data_dir), keys=["month"], flagged=dated))
+    excluded = tables.excluded_editors(spark, data_dir)
+    return cut(feat.editor_features(dated, excluded, keys=["month"], flagged=dated, store_metrics=True))
 
 
 MONTHLY_FEATURE_CTES = f"""cur AS (
@@ -152,7 +153,8 @@ def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_reported(articles)
     # Both scorings of all months are one job, keyed by scoring and month.
     rows = counted_rows(first.withColumn("scoring", F.lit("first")).unionByName(now.withColumn("scoring", F.lit("current"))))
-    scored = feat.editor_features(rows, tables.excluded_editors(spark, data_dir), keys=["scoring", "month"], flagged=rows)
+    excluded = tables.excluded_editors(spark, data_dir)
+    scored = feat.editor_features(rows, excluded, keys=["scoring", "month"], flagged=rows, store_metrics=True)
     figures = [
         F.max(F.when(F.col("scoring") == scoring, F.col(c))).alias(f"{scoring}_{name}")
         for scoring in ("first", "current") for c, name in (("n_articles", "articles"), ("score", "score"))

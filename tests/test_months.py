@@ -212,6 +212,14 @@ def test_months_shuffle_parsed_figures_only(spark, data_root, monkeypatch):
     assert seen[0]["signups"] == "double" and not {"author", "published_at", "entity"} & set(seen[0])
 
 
+def test_monthly_metrics_are_computed_once(spark, data_root, monkeypatch):
+    stored, seen = months.cut, []
+    monkeypatch.setattr(months, "cut", lambda df: seen.append(df) or stored(df))
+    assert months.monthly_features(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    # All that is left to join is each month's bounds.
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_first_reports_keep_the_last_snapshot_in_time(spark):
     jan, feb = months_of(1, 2)
     # (article, export, exported in 2024 on, month): January closes on 1 March, February on 1 April. Made up for the test.
